@@ -43,7 +43,17 @@ def duck_rows(sql: str, folder: str, columns: list[str] | None = None) -> Counte
         p = os.path.join(folder, f"{t}.parquet")
         if os.path.exists(p):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{p}')")
-    res = con.execute(sql)
+    kinds = con.execute(f"DESCRIBE {sql}").fetchall()
+    exprs = []
+    for name, typ, *_ in kinds:
+        q = '"' + name.replace('"', '""') + '"'
+        if typ.startswith("TIMESTAMP"):
+            exprs.append(f"epoch_us({q}) AS {q}")
+        elif typ == "DATE":
+            exprs.append(f"({q} - DATE '1970-01-01') AS {q}")
+        else:
+            exprs.append(q)
+    res = con.execute(f"SELECT {', '.join(exprs)} FROM ({sql})")
     names = [d[0] for d in res.description]
     rows = res.fetchall()
     if columns is not None:
@@ -53,8 +63,21 @@ def duck_rows(sql: str, folder: str, columns: list[str] | None = None) -> Counte
 
 
 def spark_rows(df: DataFrame, columns: list[str] | None = None) -> Counter:
+    """Rows as a multiset; timestamps become epoch microseconds, dates day numbers."""
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
     if columns is not None:
         df = df.select(*columns)
+    conv = []
+    for f in df.schema.fields:
+        if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)):
+            conv.append(F.unix_micros(F.col(f.name).cast("timestamp")).alias(f.name))
+        elif isinstance(f.dataType, T.DateType):
+            conv.append(F.unix_date(F.col(f.name)).alias(f.name))
+        else:
+            conv.append(F.col(f.name))
+    df = df.select(*conv)
     return Counter(tuple(_norm(v) for v in r) for r in df.collect())
 
 
