@@ -101,7 +101,7 @@ def navigate(
     out_cols = list(df.columns)
 
     data, keycols = _keyed(df, key)
-    data = data.withColumn("_b", bucket.cast("long")).where(F.col("_b").isNotNull())
+    data = data.withColumn("_nav_bucket", bucket.cast("long")).where(F.col("_nav_bucket").isNotNull())
     for name, pred in later.items():
         data = data.withColumn(f"_pl_{name}", flag(pred))
     for name, pred in earlier.items():
@@ -109,7 +109,7 @@ def navigate(
     for name, expr in sums.items():
         data = data.withColumn(f"_x_{name}", F.coalesce(expr.cast("long"), F.lit(0)))
 
-    pk = [*keycols, "_b"]
+    pk = [*keycols, "_nav_bucket"]
     w = Window.partitionBy(*pk).orderBy(*order)
     data = data.withColumn("_rn", F.row_number().over(w))
     for name in sums:
@@ -157,7 +157,7 @@ def navigate(
         aggs.append(F.max(F.when(F.col(f"_pe_{name}"), F.col("_loc"))).alias(f"_last_{name}"))
     summary = data.groupBy(*pk).agg(*aggs)
 
-    wk = Window.partitionBy(*keycols).orderBy("_b")
+    wk = Window.partitionBy(*keycols).orderBy("_nav_bucket")
     summary = summary.withColumn("_off", F.coalesce(F.sum("_cnt").over(wk.rowsBetween(_UNB, -1)), F.lit(0)))
     for n in sums:
         summary = summary.withColumn(
@@ -191,7 +191,7 @@ def navigate(
         )
         nav_cols.append("_precede")
     if later:
-        wkr = Window.partitionBy(*keycols).orderBy(F.col("_b").desc())
+        wkr = Window.partitionBy(*keycols).orderBy(F.col("_nav_bucket").desc())
         for name in later:
             summary = summary.withColumn(f"_first_g_{name}", globalize(F.col(f"_first_{name}")))
             summary = summary.withColumn(
