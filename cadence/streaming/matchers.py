@@ -1,0 +1,326 @@
+"""Per-key state machines for detection streams.
+
+Each function below is the body of a ``groupBy(key).applyInPandasWithState``
+call with an event-time timeout. They share one discipline, which makes a
+stream's final output equal the table result whenever the watermark delay
+exceeds the input's disorder:
+
+1. merge the key's new rows into its buffer (rows may arrive out of order);
+2. process, in table order, every buffered row at or below the watermark;
+   later rows cannot precede them, since Spark drops rows that old as late;
+3. resolve attempts whose deadline the watermark has passed;
+4. keep the rest of the buffer and the open attempt in state, with one timer
+   at the earliest time that can make progress (never before the watermark).
+
+Step predicates are computed as columns before rows reach Python; the
+functions only order, compare and emit. Rows flagged as heartbeats move the
+watermark and are then discarded.
+
+The watermark runs on event times clamped to ``limit_us`` (the range pandas
+can hold), so a row stamped beyond it counts as due once the watermark
+reaches the clamp; order among such rows still follows their true times.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState
+
+LOGIN_STATE = T.StructType(
+    [
+        T.StructField("b_id", T.ArrayType(T.LongType())),
+        T.StructField("b_type", T.ArrayType(T.StringType())),
+        T.StructField("b_us", T.ArrayType(T.LongType())),
+        T.StructField("b_f", T.ArrayType(T.BooleanType())),
+        T.StructField("b_s", T.ArrayType(T.BooleanType())),
+        T.StructField("last_id", T.LongType()),
+        T.StructField("last_type", T.StringType()),
+        T.StructField("last_us", T.LongType()),
+        T.StructField("last_open", T.BooleanType()),
+    ]
+)
+
+LOGIN_OUT = T.StructType(
+    [
+        T.StructField("pattern", T.StringType()),
+        T.StructField("outcome", T.StringType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("login_id", T.LongType()),
+        T.StructField("begin_login_id", T.LongType()),
+        T.StructField("event_type", T.StringType()),
+        T.StructField("event_us", T.LongType()),
+        T.StructField("deadline_us", T.LongType()),
+    ]
+)
+
+ORDER_STATE = T.StructType(
+    [
+        T.StructField("b_ms", T.ArrayType(T.LongType())),
+        T.StructField("b_pay", T.ArrayType(T.BooleanType())),
+        T.StructField("pending", T.ArrayType(T.LongType())),
+    ]
+)
+
+ORDER_OUT = T.StructType(
+    [
+        T.StructField("label", T.StringType()),
+        T.StructField("order_id", T.StringType()),
+        T.StructField("create_ms", T.LongType()),
+        T.StructField("end_ms", T.LongType()),
+        T.StructField("outcome", T.StringType()),
+    ]
+)
+
+TICK_STATE = T.StructType(
+    [
+        T.StructField("b_id", T.ArrayType(T.LongType())),
+        T.StructField("b_price", T.ArrayType(T.LongType())),
+        T.StructField("b_us", T.ArrayType(T.LongType())),
+        T.StructField("s_id", T.ArrayType(T.LongType())),
+        T.StructField("s_us", T.ArrayType(T.LongType())),
+        T.StructField("s_sum", T.ArrayType(T.LongType())),
+        T.StructField("s_cnt", T.ArrayType(T.LongType())),
+        T.StructField("run_sum", T.LongType()),
+        T.StructField("run_cnt", T.LongType()),
+    ]
+)
+
+TICK_OUT = T.StructType(
+    [
+        T.StructField("symbol", T.StringType()),
+        T.StructField("id", T.LongType()),
+        T.StructField("avgPrice", T.LongType()),
+        T.StructField("start_us", T.LongType()),
+        T.StructField("end_us", T.LongType()),
+    ]
+)
+
+
+def _rows(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame | None:
+    frames = [p for p in pdfs if len(p)]
+    return pd.concat(frames, ignore_index=True) if frames else None
+
+
+def _set_timer(state: GroupState, wm_ms: int, at_ms: int | None) -> None:
+    if at_ms is not None:
+        state.setTimeoutTimestamp(max(int(at_ms), wm_ms + 1))
+
+
+def _ceil_ms(us: int) -> int:
+    return -((-us) // 1000)
+
+
+def _due(us: int, limit_us: int) -> int:
+    return min(us, limit_us)
+
+
+def _trunc_div(a: int, b: int) -> int:
+    q = abs(a) // b
+    return q if a >= 0 else -q
+
+
+def login_monitor(bound_us: int, limit_us: int):
+    """State machine for both login patterns of one user.
+
+    Input rows: user_id, login_id, event_type, event_us, is_fail, is_success,
+    heartbeat. Emits failed-twice warnings and timeouts and fail-then-success
+    warnings, as the table job does.
+    """
+
+    def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        user_id, heartbeat = key
+        new = _rows(pdfs)
+        if heartbeat:
+            return
+        wm_ms = state.getCurrentWatermarkMs()
+        wm_us = wm_ms * 1000
+        if state.exists:
+            s = state.get
+            buf = list(zip(s[0] or [], s[1] or [], s[2] or [], s[3] or [], s[4] or []))
+            last = (s[5], s[6], s[7]) if s[5] is not None else None
+            open_ = bool(s[8])
+        else:
+            buf, last, open_ = [], None, False
+        if new is not None:
+            buf += list(
+                zip(
+                    new["login_id"].tolist(),
+                    new["event_type"].tolist(),
+                    new["event_us"].tolist(),
+                    new["is_fail"].tolist(),
+                    new["is_success"].tolist(),
+                )
+            )
+        buf.sort(key=lambda r: (r[2], r[0]))
+        ready = [r for r in buf if _due(r[2], limit_us) <= wm_us]
+        rest = [r for r in buf if _due(r[2], limit_us) > wm_us]
+        out = []
+        for lid, etype, us, is_f, is_s in ready:
+            if last is not None:
+                if open_:
+                    if us - last[2] < bound_us:
+                        if is_f:
+                            out.append(("failed_twice", "warning", user_id, lid, last[0], etype, us, None))
+                    else:
+                        out.append(("failed_twice", "timeout", user_id, last[0], None, last[1], last[2], last[2] + bound_us))
+                if is_s:
+                    out.append(("fail_then_success", "warning", user_id, lid, last[0], etype, us, None))
+            last = (lid, etype, us) if is_f else None
+            open_ = bool(is_f)
+        if last is not None and open_ and _due(last[2] + bound_us, limit_us) <= wm_us:
+            out.append(("failed_twice", "timeout", user_id, last[0], None, last[1], last[2], last[2] + bound_us))
+            open_ = False
+        if not rest and last is None:
+            state.remove()
+        else:
+            state.update(
+                (
+                    [r[0] for r in rest],
+                    [r[1] for r in rest],
+                    [r[2] for r in rest],
+                    [bool(r[3]) for r in rest],
+                    [bool(r[4]) for r in rest],
+                    last[0] if last else None,
+                    last[1] if last else None,
+                    last[2] if last else None,
+                    open_,
+                )
+            )
+            times = [_due(r[2], limit_us) for r in rest]
+            if last is not None and open_:
+                times.append(_due(last[2] + bound_us, limit_us))
+            _set_timer(state, wm_ms, _ceil_ms(min(times)) if times else None)
+        if out:
+            yield pd.DataFrame(out, columns=LOGIN_OUT.fieldNames())
+
+    return fn
+
+
+def order_matcher(bound_ms: int, limit_us: int):
+    """State machine for creation-then-payment of one order.
+
+    Input rows: order_id, event_ms, is_create, is_pay, heartbeat. Each
+    creation waits for the first later payment; it is paid if that comes
+    under the bound, else it times out at creation + bound.
+    """
+
+    def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        order_id, heartbeat = key
+        new = _rows(pdfs)
+        if heartbeat:
+            return
+        wm_ms = state.getCurrentWatermarkMs()
+        if state.exists:
+            s = state.get
+            buf = list(zip(s[0] or [], s[1] or []))
+            pending = list(s[2] or [])
+        else:
+            buf, pending = [], []
+        if new is not None:
+            rel = new[new["is_create"] | new["is_pay"]]
+            buf += list(zip(rel["event_ms"].tolist(), rel["is_pay"].tolist()))
+        limit_ms = limit_us // 1000
+        buf.sort(key=lambda r: (r[0], bool(r[1])))
+        ready = [r for r in buf if min(r[0], limit_ms) <= wm_ms]
+        rest = [r for r in buf if min(r[0], limit_ms) > wm_ms]
+        out = []
+
+        def timeout(c: int) -> None:
+            end = c + bound_ms
+            out.append(("timeout", order_id, c, end, f"timeout: {end}"))
+
+        for ms, is_pay in ready:
+            if not is_pay:
+                pending.append(ms)
+                continue
+            for c in pending:
+                if ms - c < bound_ms:
+                    out.append(("pay", order_id, c, ms, "payed"))
+                else:
+                    timeout(c)
+            pending = []
+        still = []
+        for c in pending:
+            if min(c + bound_ms, limit_ms) <= wm_ms:
+                timeout(c)
+            else:
+                still.append(c)
+        if not rest and not still:
+            state.remove()
+        else:
+            state.update(([r[0] for r in rest], [bool(r[1]) for r in rest], still))
+            times = [min(r[0], limit_ms) for r in rest] + [min(c + bound_ms, limit_ms) for c in still]
+            _set_timer(state, wm_ms, min(times))
+        if out:
+            yield pd.DataFrame(out, columns=ORDER_OUT.fieldNames())
+
+    return fn
+
+
+def run_matcher(threshold: int, bound_us: int, limit_us: int):
+    """State machine for ``e1+ e2`` price runs of one symbol.
+
+    Input rows: symbol, id, price, event_us, heartbeat. ``e1`` is a price
+    below the threshold, ``e2`` at or above it; NULL breaks a run. Each start
+    still able to close in time is kept with the run sum and count before
+    it, so a closing row yields every start's match and mean at once.
+    """
+
+    def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        symbol, heartbeat = key
+        new = _rows(pdfs)
+        if heartbeat:
+            return
+        wm_ms = state.getCurrentWatermarkMs()
+        wm_us = wm_ms * 1000
+        if state.exists:
+            s = state.get
+            buf = list(zip(s[0] or [], s[1] or [], s[2] or []))
+            starts = list(zip(s[3] or [], s[4] or [], s[5] or [], s[6] or []))
+            run_sum, run_cnt = int(s[7] or 0), int(s[8] or 0)
+        else:
+            buf, starts, run_sum, run_cnt = [], [], 0, 0
+        if new is not None:
+            prices = [None if pd.isna(p) else int(p) for p in new["price"].tolist()]
+            buf += list(zip(new["id"].tolist(), prices, new["event_us"].tolist()))
+        buf.sort(key=lambda r: (r[2], r[0]))
+        ready = [r for r in buf if _due(r[2], limit_us) <= wm_us]
+        rest = [r for r in buf if _due(r[2], limit_us) > wm_us]
+        out = []
+        for tid, price, us in ready:
+            if price is not None and price < threshold:
+                starts = [st for st in starts if us - st[1] < bound_us]
+                starts.append((tid, us, run_sum, run_cnt))
+                run_sum += price
+                run_cnt += 1
+            else:
+                if price is not None:
+                    for sid, sus, before_sum, before_cnt in starts:
+                        if us - sus < bound_us:
+                            avg = _trunc_div(run_sum - before_sum, run_cnt - before_cnt)
+                            out.append((symbol, sid, avg, sus, us))
+                starts, run_sum, run_cnt = [], 0, 0
+        if not rest and not starts:
+            state.remove()
+        else:
+            state.update(
+                (
+                    [r[0] for r in rest],
+                    [r[1] for r in rest],
+                    [r[2] for r in rest],
+                    [st[0] for st in starts],
+                    [st[1] for st in starts],
+                    [st[2] for st in starts],
+                    [st[3] for st in starts],
+                    run_sum,
+                    run_cnt,
+                )
+            )
+            _set_timer(state, wm_ms, _ceil_ms(min(_due(r[2], limit_us) for r in rest)) if rest else None)
+        if out:
+            yield pd.DataFrame(out, columns=TICK_OUT.fieldNames())
+
+    return fn

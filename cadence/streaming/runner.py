@@ -1,0 +1,149 @@
+"""Running detection streams: sources, checkpointed sinks and bounded replays.
+
+A detection stream reads files as they arrive, matches per key under an
+event-time watermark and appends results to a Parquet sink. The file sink and
+the checkpoint together give exactly-once output across stops and restarts.
+
+Live jobs run with a processing-time trigger (every 10 s by default, which is
+also the checkpoint interval). A *bounded replay* of finished input runs with
+``availableNow`` and then closes attempts that are still open: it restarts
+from the checkpoint with a heartbeat row stamped far in the future, which
+lifts the watermark past every deadline, and restarts once more so that the
+raised watermark fires the remaining timers. Each restart is a stop and a
+resume from the checkpoint.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+
+# 2262-01-01 UTC: event times are clamped here for the watermark (pandas holds
+# nanosecond timestamps only up to April 2262); heartbeat rows carry it.
+CLAMP_EPOCH_S = 9_183_110_400
+HEARTBEAT_EPOCH_S = [CLAMP_EPOCH_S, CLAMP_EPOCH_S]
+
+
+def clamped(ts):
+    """The event time the watermark runs on: the true time, at most the clamp."""
+    from pyspark.sql import functions as F
+
+    return F.least(ts, F.timestamp_seconds(F.lit(CLAMP_EPOCH_S)))
+
+
+def due_limit_us(delay_us: int) -> int:
+    """Times beyond this count as due once the watermark reaches the clamp."""
+    return CLAMP_EPOCH_S * 1_000_000 - delay_us - 1
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def stream_path(spark: SparkSession, path: str) -> str:
+    """A path a file stream source accepts: folders as they are, a single
+    file as a one-file glob (the file source needs a folder or a pattern)."""
+    p, fs = _fs(spark, path)
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        return path[:-1] + f"[{path[-1]}]"
+    return path
+
+
+def make_dir(spark: SparkSession, path: str) -> str:
+    p, fs = _fs(spark, path)
+    fs.mkdirs(p)
+    return path
+
+
+def write_text_file(spark: SparkSession, path: str, lines: list[str]) -> None:
+    """Create one small text file (used for heartbeat rows)."""
+    p, fs = _fs(spark, path)
+    out = fs.create(p, False)
+    try:
+        out.write(bytearray("\n".join(lines) + "\n", "utf-8"))
+    finally:
+        out.close()
+
+
+def text_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of the text files in ``path`` as a stream (column ``line``)."""
+    return spark.readStream.text(path).withColumnRenamed("value", "line")
+
+
+def parquet_stream(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Rows of Parquet files at ``path`` (a folder or one file) as a stream."""
+    return spark.readStream.schema(schema).parquet(stream_path(spark, path))
+
+
+@dataclass
+class ReplayResult:
+    """Where a replay wrote, and how many rows the watermark dropped as late."""
+
+    output: str
+    checkpoint: str
+    dropped_late: int
+    batches: int
+
+
+def _dropped(q: StreamingQuery) -> int:
+    total = 0
+    for prog in q.recentProgress:
+        for op in prog.get("stateOperators", []) if isinstance(prog, dict) else prog.stateOperators:
+            v = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
+            total += int(v or 0)
+    return total
+
+
+def run_sink(
+    results: DataFrame,
+    output: str,
+    checkpoint: str,
+    available_now: bool = True,
+    interval: str = "10 seconds",
+    name: str | None = None,
+) -> StreamingQuery:
+    """Append ``results`` to a Parquet sink with a checkpoint.
+
+    With ``available_now`` the query processes what is there and stops;
+    otherwise it runs every ``interval`` until stopped.
+    """
+    w = results.writeStream.format("parquet").outputMode("append")
+    w = w.option("path", output).option("checkpointLocation", checkpoint)
+    if name:
+        w = w.queryName(name)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=interval)
+    return w.start()
+
+
+def bounded_replay(
+    spark: SparkSession,
+    build: Callable[[str], DataFrame],
+    heartbeat_line: Callable[[int], str],
+    work_dir: str,
+) -> ReplayResult:
+    """Replay finished input through a detection stream and close it.
+
+    ``build(heartbeat_dir)`` returns the result stream; it must union the
+    data stream with the text lines of ``heartbeat_dir`` and let its stateful
+    function discard heartbeat rows after they moved the watermark.
+    ``heartbeat_line(epoch_s)`` renders a heartbeat line.
+    """
+    hb = make_dir(spark, f"{work_dir}/heartbeat")
+    output = f"{work_dir}/output"
+    checkpoint = f"{work_dir}/checkpoint"
+    dropped = 0
+    batches = 0
+    for phase in range(3):
+        if phase > 0:
+            write_text_file(spark, f"{hb}/heartbeat-{phase}.txt", [heartbeat_line(HEARTBEAT_EPOCH_S[phase - 1])])
+        q = run_sink(build(hb), output, checkpoint)
+        q.awaitTermination()
+        dropped += _dropped(q)
+        batches += len(q.recentProgress)
+    return ReplayResult(output=output, checkpoint=checkpoint, dropped_late=dropped, batches=batches)
