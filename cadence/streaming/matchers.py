@@ -25,6 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState
@@ -101,7 +102,19 @@ TICK_OUT = T.StructType(
 
 def _rows(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame | None:
     frames = [p for p in pdfs if len(p)]
-    return pd.concat(frames, ignore_index=True) if frames else None
+    if not frames:
+        return None
+    return frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+
+
+def _col(df: pd.DataFrame, name: str) -> list:
+    return df[name].to_numpy().tolist()
+
+
+def _frame(rows: list[tuple], names: list[str]) -> pd.DataFrame:
+    # One object array per key is the cheapest pandas frame to build; Arrow
+    # casts each column to its declared Spark type on the way out.
+    return pd.DataFrame(np.array(rows, dtype=object), columns=names, copy=False)
 
 
 def _set_timer(state: GroupState, wm_ms: int, at_ms: int | None) -> None:
@@ -147,11 +160,11 @@ def login_monitor(bound_us: int, limit_us: int):
         if new is not None:
             buf += list(
                 zip(
-                    new["login_id"].tolist(),
-                    new["event_type"].tolist(),
-                    new["event_us"].tolist(),
-                    new["is_fail"].tolist(),
-                    new["is_success"].tolist(),
+                    _col(new, "login_id"),
+                    _col(new, "event_type"),
+                    _col(new, "event_us"),
+                    _col(new, "is_fail"),
+                    _col(new, "is_success"),
                 )
             )
         buf.sort(key=lambda r: (r[2], r[0]))
@@ -194,7 +207,7 @@ def login_monitor(bound_us: int, limit_us: int):
                 times.append(_due(last[2] + bound_us, limit_us))
             _set_timer(state, wm_ms, _ceil_ms(min(times)) if times else None)
         if out:
-            yield pd.DataFrame(out, columns=LOGIN_OUT.fieldNames())
+            yield _frame(out, LOGIN_OUT.fieldNames())
 
     return fn
 
@@ -220,8 +233,11 @@ def order_matcher(bound_ms: int, limit_us: int):
         else:
             buf, pending = [], []
         if new is not None:
-            rel = new[new["is_create"] | new["is_pay"]]
-            buf += list(zip(rel["event_ms"].tolist(), rel["is_pay"].tolist()))
+            buf += [
+                (ms, p)
+                for ms, c, p in zip(_col(new, "event_ms"), _col(new, "is_create"), _col(new, "is_pay"))
+                if c or p
+            ]
         limit_ms = limit_us // 1000
         buf.sort(key=lambda r: (r[0], bool(r[1])))
         ready = [r for r in buf if min(r[0], limit_ms) <= wm_ms]
@@ -255,7 +271,7 @@ def order_matcher(bound_ms: int, limit_us: int):
             times = [min(r[0], limit_ms) for r in rest] + [min(c + bound_ms, limit_ms) for c in still]
             _set_timer(state, wm_ms, min(times))
         if out:
-            yield pd.DataFrame(out, columns=ORDER_OUT.fieldNames())
+            yield _frame(out, ORDER_OUT.fieldNames())
 
     return fn
 
@@ -284,8 +300,8 @@ def run_matcher(threshold: int, bound_us: int, limit_us: int):
         else:
             buf, starts, run_sum, run_cnt = [], [], 0, 0
         if new is not None:
-            prices = [None if pd.isna(p) else int(p) for p in new["price"].tolist()]
-            buf += list(zip(new["id"].tolist(), prices, new["event_us"].tolist()))
+            prices = [None if pd.isna(p) else int(p) for p in _col(new, "price")]
+            buf += list(zip(_col(new, "id"), prices, _col(new, "event_us")))
         buf.sort(key=lambda r: (r[2], r[0]))
         ready = [r for r in buf if _due(r[2], limit_us) <= wm_us]
         rest = [r for r in buf if _due(r[2], limit_us) > wm_us]
@@ -321,6 +337,6 @@ def run_matcher(threshold: int, bound_us: int, limit_us: int):
             )
             _set_timer(state, wm_ms, _ceil_ms(min(_due(r[2], limit_us) for r in rest)) if rest else None)
         if out:
-            yield pd.DataFrame(out, columns=TICK_OUT.fieldNames())
+            yield _frame(out, TICK_OUT.fieldNames())
 
     return fn
