@@ -1,4 +1,4 @@
-"""Exact per-key sequence navigation that does not put a key in one task.
+"""Exact per-key sequence navigation that does not put a hot key in one task.
 
 Pattern operators need, for each event of a key in order, a few neighbours:
 the next or previous events, the first later event meeting a predicate, the
@@ -9,15 +9,19 @@ one task, and one account or symbol may hold a third of all rows.
 :func:`navigate` partitions by key *and* time bucket instead. Within each
 (key, bucket) a window computes the neighbours it can see. A per-bucket
 summary (row count, sums, first and last few rows, first and last qualifying
-row) is then small: one row per non-empty bucket. A second window runs over
-the summaries of each key and hands every bucket what lies beyond its edges:
-its position and sum offsets, the head rows of the following buckets, the
-tail rows of the preceding ones and the nearest qualifying rows outside it.
-A join on (key, bucket) attaches that to the rows, so every answer is exact
+row) is small: one row per non-empty bucket. A second window runs over the
+summaries of each key and hands every bucket what lies beyond its edges:
+position and sum offsets, the head rows of the following buckets, the tail
+rows of the preceding ones and the nearest qualifying rows outside it. A
+join on (key, bucket) attaches that to the rows, so every answer is exact
 however far apart events are, and no task holds more than one bucket.
 
-Plan shape: one shuffle of the events by (key, bucket), one of the summaries
-by key, and a join whose large side is already partitioned by (key, bucket).
+Only keys that are big enough to need it are split (:func:`split_keys`):
+every other key is one bucket, needs no summary, and costs one shuffle and
+one sort like a plain window. The summary pipeline reads only the rows of
+split keys, and the set of split keys has a proven size bound, so it is
+broadcast.
+
 Everything stays in the JVM; nothing is collected to the driver.
 """
 
@@ -56,6 +60,33 @@ def _keyed(df: DataFrame, key: Sequence[str]) -> tuple[DataFrame, list[str]]:
     return df, cols
 
 
+def split_keys(df: DataFrame, key: Sequence[str], min_rows: int = 100_000, max_keys: int = 100_000) -> DataFrame:
+    """Keys with at least ``max(min_rows, total / max_keys)`` rows.
+
+    At most ``max_keys`` keys can reach the second bound, so the result is
+    small enough to broadcast at any data size. Counting combines map-side,
+    so a hot key costs no more than any other.
+    """
+    counts = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_cnt"))
+    total = counts.agg(F.sum("_cnt")).scalar()
+    bound = F.greatest(F.lit(min_rows).cast("double"), total / F.lit(max_keys))
+    return counts.where(F.col("_cnt") >= bound).select(*key)
+
+
+def mark_split(df: DataFrame, key: Sequence[str], min_rows: int = 100_000, max_keys: int = 100_000) -> DataFrame:
+    """Add ``_split``: whether the row's key is spread over time buckets."""
+    hot = split_keys(df, key, min_rows, max_keys)
+    hot = hot.select(*[F.col(k).alias(f"_sk{i}") for i, k in enumerate(key)], F.lit(True).alias("_split"))
+    cond = None
+    for i, k in enumerate(key):
+        c = df[k].eqNullSafe(hot[f"_sk{i}"])
+        cond = c if cond is None else cond & c
+    out = df.join(F.broadcast(hot), on=cond, how="left")
+    return out.drop(*[f"_sk{i}" for i in range(len(key))]).withColumn(
+        "_split", F.coalesce(F.col("_split"), F.lit(False))
+    )
+
+
 def navigate(
     df: DataFrame,
     key: Sequence[str],
@@ -67,6 +98,7 @@ def navigate(
     later: Mapping[str, Column] | None = None,
     earlier: Mapping[str, Column] | None = None,
     sums: Mapping[str, Column] | None = None,
+    split: Column | None = None,
 ) -> DataFrame:
     """Attach exact neighbours to every event of each key.
 
@@ -88,6 +120,10 @@ def navigate(
             before this one whose predicate holds.
         sums: name -> long expression; ``name`` becomes its running sum over
             the key up to and including this event (NULL adds 0).
+        split: optional boolean column, constant per key: false promises that
+            all rows of the key share one bucket, so only keys marked true
+            enter the cross-bucket summary. Omitted: every key may span
+            buckets.
 
     Returns:
         ``df``'s columns plus ``pos`` (1-based position in the key), the
@@ -98,7 +134,7 @@ def navigate(
     later = dict(later or {})
     earlier = dict(earlier or {})
     sums = dict(sums or {})
-    out_cols = list(df.columns)
+    out_cols = [c for c in df.columns if c != "_split"]
 
     data, keycols = _keyed(df, key)
     data = data.withColumn("_nav_bucket", bucket.cast("long")).where(F.col("_nav_bucket").isNotNull())
@@ -111,9 +147,6 @@ def navigate(
 
     pk = [*keycols, "_nav_bucket"]
     w = Window.partitionBy(*pk).orderBy(*order)
-    data = data.withColumn("_rn", F.row_number().over(w))
-    for name in sums:
-        data = data.withColumn(f"_ls_{name}", F.sum(f"_x_{name}").over(w.rowsBetween(_UNB, 0)))
 
     def local_struct() -> Column:
         return F.struct(
@@ -122,29 +155,41 @@ def navigate(
             *[F.col(f"_ls_{n}").alias(n) for n in sums],
         )
 
-    data = data.withColumn("_loc", local_struct())
-    for j in range(1, lead + 1):
-        data = data.withColumn(f"_lead{j}", F.lead("_loc", j).over(w))
-    for j in range(1, lag + 1):
-        data = data.withColumn(f"_lag{j}", F.lag("_loc", j).over(w))
-    for name in earlier:
-        data = data.withColumn(
-            f"_ein_{name}",
-            F.last(F.when(F.col(f"_pe_{name}"), F.col("_loc")), ignorenulls=True).over(w.rowsBetween(_UNB, -1)),
-        )
-    data = data.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*pk)))
-    data = data.withColumn("_rd", F.col("_n") - F.col("_rn") + 1)
-    if later:
-        # Scanning backwards with a running frame is linear; a forward
-        # "rest of the partition" frame would be quadratic.
-        wr = Window.partitionBy(*pk).orderBy(F.col("_rn").desc())
-        for name in later:
-            data = data.withColumn(
-                f"_lin_{name}",
-                F.last(F.when(F.col(f"_pl_{name}"), F.col("_loc")), ignorenulls=True).over(wr.rowsBetween(_UNB, -1)),
+    def windowed(rows: DataFrame, neighbours: bool) -> DataFrame:
+        rows = rows.withColumn("_rn", F.row_number().over(w))
+        for name in sums:
+            rows = rows.withColumn(f"_ls_{name}", F.sum(f"_x_{name}").over(w.rowsBetween(_UNB, 0)))
+        rows = rows.withColumn("_loc", local_struct())
+        rows = rows.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*pk)))
+        rows = rows.withColumn("_rd", F.col("_n") - F.col("_rn") + 1)
+        if not neighbours:
+            return rows
+        for j in range(1, lead + 1):
+            rows = rows.withColumn(f"_lead{j}", F.lead("_loc", j).over(w))
+        for j in range(1, lag + 1):
+            rows = rows.withColumn(f"_lag{j}", F.lag("_loc", j).over(w))
+        for name in earlier:
+            rows = rows.withColumn(
+                f"_ein_{name}",
+                F.last(F.when(F.col(f"_pe_{name}"), F.col("_loc")), ignorenulls=True).over(w.rowsBetween(_UNB, -1)),
             )
+        if later:
+            # Scanning backwards with a running frame is linear; a forward
+            # "rest of the partition" frame would be quadratic.
+            wr = Window.partitionBy(*pk).orderBy(F.col("_rn").desc())
+            for name in later:
+                rows = rows.withColumn(
+                    f"_lin_{name}",
+                    F.last(F.when(F.col(f"_pl_{name}"), F.col("_loc")), ignorenulls=True).over(
+                        wr.rowsBetween(_UNB, -1)
+                    ),
+                )
+        return rows
+
+    main = windowed(data, neighbours=True)
+    spread = main if split is None else windowed(data.where(split), neighbours=False)
 
-    # One summary row per (key, bucket).
+    # One summary row per (key, bucket) of the keys that span buckets.
     aggs = [F.count(F.lit(1)).alias("_cnt")]
     aggs += [F.sum(f"_x_{n}").alias(f"_S_{n}") for n in sums]
     if lead:
@@ -155,7 +200,7 @@ def navigate(
         aggs.append(F.min(F.when(F.col(f"_pl_{name}"), F.col("_loc"))).alias(f"_first_{name}"))
     for name in earlier:
         aggs.append(F.max(F.when(F.col(f"_pe_{name}"), F.col("_loc"))).alias(f"_last_{name}"))
-    summary = data.groupBy(*pk).agg(*aggs)
+    summary = spread.groupBy(*pk).agg(*aggs)
 
     wk = Window.partitionBy(*keycols).orderBy("_nav_bucket")
     summary = summary.withColumn("_off", F.coalesce(F.sum("_cnt").over(wk.rowsBetween(_UNB, -1)), F.lit(0)))
@@ -208,7 +253,8 @@ def navigate(
         nav_cols.append(f"_eprev_{name}")
     nav = summary.select(*nav_cols)
 
-    joined = data.join(nav, on=pk, how="inner")
+    how = "inner" if split is None else "left"
+    joined = main.join(nav, on=pk, how=how).fillna(0, subset=["_off", *[f"_soff_{n}" for n in sums]])
 
     result = [F.col(c) for c in out_cols]
     result.append((F.col("_rn") + F.col("_off")).alias("pos"))

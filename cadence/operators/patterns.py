@@ -28,16 +28,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadence.functions.time import duration_us, micros, time_bucket
-from cadence.operators.navigate import navigate
+from cadence.operators.navigate import mark_split, navigate
+
+# Keys with fewer rows than this stay whole (one task each); larger keys are
+# spread over time buckets. Tune to what one task sorts comfortably.
+SPLIT_ROWS = 100_000
+# Upper bound on how many keys are spread, which bounds the broadcast key set.
+MAX_SPLIT_KEYS = 100_000
 
 
 @dataclass(frozen=True)
 class Keyed:
     """How events form sequences: key columns, time column, tie-break columns.
 
-    ``bucket`` is the width of the time slices that spread one key's events
-    over tasks. It changes parallelism, never results: pick it so that a
-    slice of the busiest key fits comfortably in one task.
+    ``bucket`` is the width of the time slices that spread a big key's events
+    over tasks; keys with fewer than ``split_rows`` rows (default
+    :data:`SPLIT_ROWS`) stay whole. Both change parallelism, never results.
     """
 
     key: tuple[str, ...]
@@ -45,6 +51,7 @@ class Keyed:
     tiebreak: tuple[str, ...] = ()
     bucket: str = "1 hour"
     order_extra: tuple[Column, ...] = field(default=())
+    split_rows: int | None = None
 
     def order(self) -> list[Column]:
         return [F.col(self.time), *self.order_extra, *[F.col(c) for c in self.tiebreak]]
@@ -53,6 +60,27 @@ class Keyed:
         return time_bucket(self.time, self.bucket)
 
 
+def spread_navigate(
+    data: DataFrame,
+    key: Sequence[str],
+    order: Sequence[Column],
+    bucket: Column,
+    fields: Sequence[str],
+    split_rows: int | None = None,
+    **nav,
+) -> DataFrame:
+    """:func:`navigate` with only the big keys spread over ``bucket``.
+
+    Keys below the split size form one bucket each (bucket 0), so they need
+    no cross-bucket summary; big keys, a broadcast set of bounded size, are
+    sliced by ``bucket``.
+    """
+    rows = SPLIT_ROWS if split_rows is None else split_rows
+    marked = mark_split(data, list(key), rows, MAX_SPLIT_KEYS)
+    b = F.when(F.col("_split"), bucket).otherwise(F.lit(0).cast("long"))
+    return navigate(marked, key=list(key), order=order, bucket=b, fields=fields, split=F.col("_split"), **nav)
+
+
 def walk(
     events: DataFrame,
     seq: Keyed,
@@ -66,12 +94,13 @@ def walk(
     """Navigate the events of each key in ``seq`` order; rows with a NULL time are ignored."""
     data = events.where(F.col(seq.time).isNotNull())
     wanted = list(dict.fromkeys([*fields, seq.time]))
-    return navigate(
+    return spread_navigate(
         data,
         key=list(seq.key),
         order=seq.order(),
         bucket=seq.bucket_col(),
         fields=wanted,
+        split_rows=seq.split_rows,
         lead=lead,
         lag=lag,
         later=later,

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from cadence.functions.predicates import is_exactly
 from cadence.functions.render import order_outcome_text
 from cadence.functions.time import duration_us
-from cadence.operators.navigate import navigate
+from cadence.operators.patterns import spread_navigate
 from cadence.operators.outputs import write_labelled, write_table, write_text
 from cadence.session import fresh_dir
 from cadence.sources.order_log import order_events, order_rejects, parse_lines, read_order_log
@@ -47,7 +47,7 @@ def order_sequence(
 ) -> DataFrame:
     """Navigate each order's events by (event_ms, create before pay)."""
     rank = F.when(F.col("event_type") == "create", 0).when(F.col("event_type") == "pay", 1).otherwise(2)
-    return navigate(
+    return spread_navigate(
         events.where(F.col("event_ms").isNotNull()),
         key=["order_id"],
         order=[F.col("event_ms"), rank, F.col("event_type"), F.col("tx_id")],

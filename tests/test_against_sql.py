@@ -1,11 +1,14 @@
 """Every table job equals its reference SQL, run by DuckDB over the same files.
 
 Runs on the smallest scale and on the copy with NULLs, repeated rows and
-repeated keys.
+repeated keys; on that copy also with every key spread over time buckets, so
+the cross-bucket path of the navigator is exercised by every job.
 """
 
 import pytest
 
+import cadence.operators.patterns as patterns
+
 from cadence.plans import logins as L
 from cadence.plans import orders as O
 from cadence.plans import prices as P
@@ -55,9 +58,11 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("scale,split", [("sf0.001", None), ("odd", None), ("odd", 0)], ids=["sf0.001", "odd", "odd-split"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_equals_sql(spark, job, sql, scale):
+def test_job_equals_sql(spark, monkeypatch, job, sql, scale, split):
+    if split is not None:
+        monkeypatch.setattr(patterns, "SPLIT_ROWS", split)
     folder = tables_dir(scale)
     df = job(spark, folder)
     got = spark_rows(df)
