@@ -19,14 +19,13 @@ Each ``*_query`` function takes ``(spark, tables_dir)`` and reads
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.functions.predicates import flag
 from cadence.functions.render import flink_row_text
-from cadence.functions.time import duration_us, micros, time_bucket, utc_date
+from cadence.functions.time import duration_us, micros, utc_date
 from cadence.operators.lateness import high_mark
-from cadence.operators.navigate import navigate
 from cadence.operators.outputs import write_text
 from cadence.operators.patterns import Keyed, runs_closed_by, walk
 from cadence.operators.skipping import first_and_last_per_close, first_per_close
