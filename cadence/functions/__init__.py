@@ -5,6 +5,7 @@ from cadence.functions.render import flink_row_text, login_event_text, order_out
 from cadence.functions.time import (
     duration_us,
     micros,
+    parse_utc_datetime,
     time_bucket,
     utc_date,
     utc_text,
@@ -18,6 +19,7 @@ __all__ = [
     "login_event_text",
     "micros",
     "order_outcome_text",
+    "parse_utc_datetime",
     "starts_with",
     "time_bucket",
     "utc_date",

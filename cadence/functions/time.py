@@ -78,3 +78,12 @@ def utc_text(ts: str | Column, pattern: str) -> Column:
     """
     c = F.col(ts) if isinstance(ts, str) else ts
     return F.date_format(F.to_utc_timestamp(c, F.current_timezone()), pattern)
+
+
+def parse_utc_datetime(text: str | Column, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
+    """Parse local date-time text as a UTC instant, whatever the session zone.
+
+    NULL when the text does not match the pattern.
+    """
+    c = F.col(text) if isinstance(text, str) else text
+    return F.from_utc_timestamp(F.try_to_timestamp(c, F.lit(pattern)), F.current_timezone())

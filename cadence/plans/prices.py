@@ -29,7 +29,7 @@ from cadence.operators.lateness import high_mark
 from cadence.operators.outputs import write_text
 from cadence.operators.patterns import Keyed, runs_closed_by, walk
 from cadence.operators.skipping import first_and_last_per_close, first_per_close
-from cadence.session import fresh_dir
+from cadence.session import fresh_dir, work_root
 from cadence.sources.ticker import read_ticker, with_view
 
 THRESHOLD = 19
@@ -404,7 +404,10 @@ def abc_past_last_row(ticks: DataFrame, bucket: str = "1 hour") -> DataFrame:
     that do not fit, kept and skipped alternate from the last island that
     fits. Two navigations over one row per island compute this exactly.
     """
-    c = abc_candidates(ticks, bucket=bucket)
+    # The candidates feed both the island chain and the final lookup; a
+    # reliable checkpoint in the shared checkpoint folder computes them once.
+    work_root(ticks.sparkSession)
+    c = abc_candidates(ticks, bucket=bucket).checkpoint(eager=True)
     islands = c.where(F.col("s") == F.col("lo")).select("symbol", "x_pos", "x_time", "q", "lo", "hi")
     seq = Keyed(key=("symbol",), time="x_time", tiebreak=("x_pos",), bucket=bucket)
     nav1 = walk(islands, seq, ["q"], lag=1)

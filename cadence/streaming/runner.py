@@ -15,6 +15,7 @@ resume from the checkpoint.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -22,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+log = logging.getLogger("cadence.streaming")
+
 # 2262-01-01 UTC: event times are clamped here for the watermark (pandas holds
 # nanosecond timestamps only up to April 2262); heartbeat rows carry it.
 CLAMP_EPOCH_S = 9_183_110_400
@@ -146,4 +149,5 @@ def bounded_replay(
         q.awaitTermination()
         dropped += _dropped(q)
         batches += len(q.recentProgress)
+    log.info("replay into %s: %d batches, %d rows dropped as late", output, batches, dropped)
     return ReplayResult(output=output, checkpoint=checkpoint, dropped_late=dropped, batches=batches)

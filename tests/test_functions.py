@@ -91,6 +91,20 @@ def test_rendering_and_dates_ignore_session_zone(spark, zone):
         spark.conf.set("spark.sql.session.timeZone", old)
 
 
+@pytest.mark.parametrize("zone", ["UTC", "Asia/Kolkata"])
+def test_parse_utc_datetime(spark, zone):
+    from cadence.functions.time import parse_utc_datetime
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        df = spark.createDataFrame([("2021-12-10 10:00:01",), ("not a time",)], "s string")
+        got = [r[0] for r in df.select(F.unix_micros(parse_utc_datetime("s"))).collect()]
+        assert got == [1639130401000000, None]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+
+
 def test_durations():
     assert duration_us("10 seconds") == 10_000_000
     assert duration_us("2 minutes") == 120_000_000
