@@ -75,3 +75,21 @@ def test_zero_delay_drops_late_payment_and_times_out(spark, tmp_path):
     assert ("A", "timeout", epoch * 1000 + 60_000) in rows
     assert not any(r[0] == "A" and r[1] == "pay" for r in rows)
     assert dropped >= 1
+
+
+def test_ingest_stream_restarts_without_loss_or_repeats(spark, tmp_path):
+    # Made-up log lines, some malformed, arriving as three files.
+    src, work = tmp_path / "log", str(tmp_path / "work")
+    files = [
+        ["1,create,,1704067200", "1,create,,1704067200", "bad line"],
+        ["1,pay,tok,1704067205", "2,create,,n/a"],
+        ["3,create,,1704067300", ""],
+    ]
+    for i, lines in enumerate(files):
+        spark.createDataFrame([(x,) for x in lines], "line string").coalesce(1).write.parquet(str(src / f"f{i}"))
+        paths = S.ingest_stream(spark, str(src / "*"), work)
+        S.ingest_stream(spark, str(src / "*"), work)  # an immediate restart adds nothing
+    events = sorted((r.order_id, r.event_type) for r in spark.read.parquet(paths["events"]).collect())
+    assert events == [("1", "create"), ("1", "create"), ("1", "pay"), ("3", "create")]
+    rejects = sorted(r.reason for r in spark.read.parquet(paths["rejects"]).collect())
+    assert rejects == ["bad_time", "too_few_fields", "too_few_fields"]
