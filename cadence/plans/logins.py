@@ -687,7 +687,7 @@ FROM e WHERE epoch_us(event_time) < epoch_us(high_mark)
 """
 
 
-def late_arrivals(logins: DataFrame, delay: str = "0 seconds", chunk: str = "10 minutes") -> DataFrame:
+def late_arrivals(logins: DataFrame, delay: str = "0 seconds", chunk: str = "10 seconds") -> DataFrame:
     """Rows that arrive behind an event-time watermark trailing by ``delay``.
 
     Arrival order is (received_at, login_id); a row is late when its event
@@ -706,7 +706,7 @@ def late_arrivals_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_arrivals(_table(spark, tables_dir))
 
 
-def lateness_quantiles(logins: DataFrame, accuracy: int = 100_000, chunk: str = "10 minutes") -> DataFrame:
+def lateness_quantiles(logins: DataFrame, accuracy: int = 100_000, chunk: str = "10 seconds") -> DataFrame:
     """How far rows arrive behind the event-time high mark, in microseconds.
 
     Counts and the maximum are exact; the quantiles come from Spark's
