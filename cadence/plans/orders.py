@@ -320,3 +320,61 @@ def paid_twice(events: DataFrame) -> DataFrame:
 def paid_twice_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders paid more than once."""
     return paid_twice(events_of(spark, tables_dir))
+
+
+# --- daily funnel ----------------------------------------------------------
+
+FUNNEL_DAILY_SQL = f"""
+WITH fp AS ({FIRST_PAYMENT_SQL}),
+c AS (
+  SELECT CAST(make_timestamp(create_ms * 1000) AS DATE) AS day,
+         count(*) AS n_created,
+         count(*) FILTER (WHERE delay_ms < 60000) AS n_paid_in_time,
+         count(*) FILTER (WHERE delay_ms >= 60000) AS n_paid_late,
+         count(*) FILTER (WHERE delay_ms IS NULL) AS n_never_paid
+  FROM fp GROUP BY 1
+),
+o AS (
+  SELECT CAST(make_timestamp(pay_ms * 1000) AS DATE) AS day, count(*) AS n_orphan_payments
+  FROM ({WITHOUT_ORDER_SQL}) GROUP BY 1
+)
+SELECT coalesce(c.day, o.day) AS day,
+       coalesce(n_created, 0)::BIGINT AS n_created,
+       coalesce(n_paid_in_time, 0)::BIGINT AS n_paid_in_time,
+       coalesce(n_paid_late, 0)::BIGINT AS n_paid_late,
+       coalesce(n_never_paid, 0)::BIGINT AS n_never_paid,
+       coalesce(n_orphan_payments, 0)::BIGINT AS n_orphan_payments
+FROM c FULL OUTER JOIN o ON c.day = o.day
+"""
+
+
+def funnel_daily(events: DataFrame, within: str = "1 minute") -> DataFrame:
+    """Per UTC day: creations, paid in time, paid late, never paid, orphan payments.
+
+    Creations count on their creation day, orphan payments on their payment
+    day. Both sides are mergeable aggregates; the join is on one row per day.
+    """
+    bound_ms = duration_us(within) // 1000
+
+    def day(ms: str) -> Column:
+        return F.date_from_unix_date(F.floor(F.col(ms) / F.lit(86_400_000)).cast("int"))
+
+    fp = first_payment(events)
+    created = fp.groupBy(day("create_ms").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_created"),
+        F.count(F.when(F.col("delay_ms") < bound_ms, 1)).alias("n_paid_in_time"),
+        F.count(F.when(F.col("delay_ms") >= bound_ms, 1)).alias("n_paid_late"),
+        F.count(F.when(F.col("delay_ms").isNull(), 1)).alias("n_never_paid"),
+    )
+    orphans = payments_without_order(events).groupBy(day("pay_ms").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_orphan_payments")
+    )
+    counts = ["n_created", "n_paid_in_time", "n_paid_late", "n_never_paid", "n_orphan_payments"]
+    return created.join(orphans, on="day", how="full").select(
+        "day", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts]
+    )
+
+
+def funnel_daily_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily order payment funnel."""
+    return funnel_daily(events_of(spark, tables_dir))
