@@ -60,31 +60,59 @@ def _keyed(df: DataFrame, key: Sequence[str]) -> tuple[DataFrame, list[str]]:
     return df, cols
 
 
-def split_keys(df: DataFrame, key: Sequence[str], min_rows: int = 100_000, max_keys: int = 100_000) -> DataFrame:
-    """Keys with at least ``max(min_rows, total / max_keys)`` rows.
-
-    At most ``max_keys`` keys can reach the second bound, so the result is
-    small enough to broadcast at any data size. Counting combines map-side,
-    so a hot key costs no more than any other.
+def split_keys(
+    df: DataFrame,
+    key: Sequence[str],
+    time_value: Column,
+    min_rows: int = 100_000,
+    max_keys: int = 100_000,
+    target_rows: int = 1_000_000,
+) -> DataFrame:
+    """Keys big enough to spread, with the bucket width that spreads them.
+
+    A key is spread when it has at least ``max(min_rows, total / max_keys)``
+    rows; at most ``max_keys`` keys can reach that, so the result is small
+    enough to broadcast at any data size. Its time range (of the long
+    ``time_value``) is cut into ``ceil(rows / target_rows)`` equal slices,
+    so a bucket holds about ``target_rows`` rows when arrivals are even.
+    Columns: the key columns, ``_t0`` (first time) and ``_width``.
+    Counting combines map-side, so a hot key costs no more than any other.
     """
-    counts = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_cnt"))
-    total = counts.agg(F.sum("_cnt")).scalar()
+    stats = df.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("_cnt"), F.min(time_value).alias("_t0"), F.max(time_value).alias("_t1")
+    )
+    total = stats.agg(F.sum("_cnt")).scalar()
     bound = F.greatest(F.lit(min_rows).cast("double"), total / F.lit(max_keys))
-    return counts.where(F.col("_cnt") >= bound).select(*key)
+    slices = F.ceil(F.col("_cnt") / F.lit(max(target_rows, 1)))
+    # Doubles cannot overflow on extreme times; the slice index only has to
+    # be non-decreasing in time, which rounding preserves.
+    span = F.col("_t1").cast("double") - F.col("_t0").cast("double") + 1
+    width = F.greatest(F.lit(1.0), F.ceil(span / slices).cast("double"))
+    return stats.where(F.col("_cnt") >= bound).select(*key, "_t0", width.alias("_width"))
 
 
-def mark_split(df: DataFrame, key: Sequence[str], min_rows: int = 100_000, max_keys: int = 100_000) -> DataFrame:
-    """Add ``_split``: whether the row's key is spread over time buckets."""
-    hot = split_keys(df, key, min_rows, max_keys)
-    hot = hot.select(*[F.col(k).alias(f"_sk{i}") for i, k in enumerate(key)], F.lit(True).alias("_split"))
+def mark_split(
+    df: DataFrame,
+    key: Sequence[str],
+    time_value: Column,
+    min_rows: int = 100_000,
+    max_keys: int = 100_000,
+    target_rows: int = 1_000_000,
+) -> DataFrame:
+    """Add ``_split`` (the key is spread) and ``_bucket`` (the row's time slice, 0 if not)."""
+    hot = split_keys(df, key, time_value, min_rows, max_keys, target_rows)
+    hot = hot.select(
+        *[F.col(k).alias(f"_sk{i}") for i, k in enumerate(key)], "_t0", "_width", F.lit(True).alias("_split")
+    )
     cond = None
     for i, k in enumerate(key):
         c = df[k].eqNullSafe(hot[f"_sk{i}"])
         cond = c if cond is None else cond & c
     out = df.join(F.broadcast(hot), on=cond, how="left")
-    return out.drop(*[f"_sk{i}" for i in range(len(key))]).withColumn(
-        "_split", F.coalesce(F.col("_split"), F.lit(False))
-    )
+    out = out.withColumn("_split", F.coalesce(F.col("_split"), F.lit(False)))
+    offset = time_value.cast("double") - F.col("_t0").cast("double")
+    bucket = F.when(F.col("_split"), F.floor(offset / F.col("_width"))).otherwise(F.lit(0))
+    return out.withColumn("_bucket", bucket.cast("long")).drop(*[f"_sk{i}" for i in range(len(key))], "_t0", "_width")
 
 
 def navigate(
@@ -107,10 +135,10 @@ def navigate(
         key: key columns; NULL is a key of its own.
         order: ascending sort columns giving each key's event order. Ties
             must only occur between rows that are equal in every field read.
-        bucket: a long column, non-decreasing in ``order`` (usually
-            :func:`cadence.functions.time.time_bucket` of the event time).
-            Rows with a NULL bucket are dropped. Bucket width only tunes
-            parallelism; results do not depend on it.
+        bucket: a long column, non-decreasing in ``order`` within each key
+            (a time slice; see :func:`mark_split`). Rows with a NULL bucket
+            are dropped. Buckets only tune parallelism; results do not
+            depend on them.
         fields: columns copied into every neighbour struct.
         lead / lag: how many following / preceding events to attach, as
             ``next_1 .. next_<lead>`` and ``prev_1 .. prev_<lag>``.
@@ -134,7 +162,7 @@ def navigate(
     later = dict(later or {})
     earlier = dict(earlier or {})
     sums = dict(sums or {})
-    out_cols = [c for c in df.columns if c != "_split"]
+    out_cols = [c for c in df.columns if c not in ("_split", "_bucket")]
 
     data, keycols = _keyed(df, key)
     data = data.withColumn("_nav_bucket", bucket.cast("long")).where(F.col("_nav_bucket").isNotNull())

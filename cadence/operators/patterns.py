@@ -27,12 +27,14 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadence.functions.time import duration_us, micros, time_bucket
+from cadence.functions.time import duration_us, micros
 from cadence.operators.navigate import mark_split, navigate
 
 # Keys with fewer rows than this stay whole (one task each); larger keys are
 # spread over time buckets. Tune to what one task sorts comfortably.
 SPLIT_ROWS = 100_000
+# Rows per bucket aimed at when a key is spread.
+TARGET_ROWS = 1_000_000
 # Upper bound on how many keys are spread, which bounds the broadcast key set.
 MAX_SPLIT_KEYS = 100_000
 
@@ -41,44 +43,42 @@ MAX_SPLIT_KEYS = 100_000
 class Keyed:
     """How events form sequences: key columns, time column, tie-break columns.
 
-    ``bucket`` is the width of the time slices that spread a big key's events
-    over tasks; keys with fewer than ``split_rows`` rows (default
-    :data:`SPLIT_ROWS`) stay whole. Both change parallelism, never results.
+    Keys with at least :data:`SPLIT_ROWS` rows are spread over time slices
+    of about :data:`TARGET_ROWS` rows each; smaller keys stay whole. That
+    changes parallelism, never results.
     """
 
     key: tuple[str, ...]
     time: str
     tiebreak: tuple[str, ...] = ()
-    bucket: str = "1 hour"
     order_extra: tuple[Column, ...] = field(default=())
-    split_rows: int | None = None
 
     def order(self) -> list[Column]:
         return [F.col(self.time), *self.order_extra, *[F.col(c) for c in self.tiebreak]]
 
-    def bucket_col(self) -> Column:
-        return time_bucket(self.time, self.bucket)
+    def time_value(self) -> Column:
+        return micros(self.time)
 
 
 def spread_navigate(
     data: DataFrame,
     key: Sequence[str],
     order: Sequence[Column],
-    bucket: Column,
+    time_value: Column,
     fields: Sequence[str],
-    split_rows: int | None = None,
     **nav,
 ) -> DataFrame:
-    """:func:`navigate` with only the big keys spread over ``bucket``.
+    """:func:`navigate` with only the big keys spread over time slices.
 
-    Keys below the split size form one bucket each (bucket 0), so they need
-    no cross-bucket summary; big keys, a broadcast set of bounded size, are
-    sliced by ``bucket``.
+    ``time_value`` is a long that orders like ``order`` (epoch microseconds
+    or milliseconds). Keys below the split size form one bucket each, so they
+    need no cross-bucket summary; big keys, a broadcast set of bounded size,
+    are cut into slices sized from their own row count and time range.
     """
-    rows = SPLIT_ROWS if split_rows is None else split_rows
-    marked = mark_split(data, list(key), rows, MAX_SPLIT_KEYS)
-    b = F.when(F.col("_split"), bucket).otherwise(F.lit(0).cast("long"))
-    return navigate(marked, key=list(key), order=order, bucket=b, fields=fields, split=F.col("_split"), **nav)
+    marked = mark_split(data, list(key), time_value, SPLIT_ROWS, MAX_SPLIT_KEYS, TARGET_ROWS)
+    return navigate(
+        marked, key=list(key), order=order, bucket=F.col("_bucket"), fields=fields, split=F.col("_split"), **nav
+    )
 
 
 def walk(
@@ -98,9 +98,8 @@ def walk(
         data,
         key=list(seq.key),
         order=seq.order(),
-        bucket=seq.bucket_col(),
+        time_value=seq.time_value(),
         fields=wanted,
-        split_rows=seq.split_rows,
         lead=lead,
         lag=lag,
         later=later,

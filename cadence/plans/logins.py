@@ -32,9 +32,9 @@ WARNING_FAIL_THEN_SUCCESS = "Login failed, then succeeded"
 BOUND = "10 seconds"
 
 
-def logins_keyed(bucket: str = "1 hour") -> Keyed:
+def logins_keyed() -> Keyed:
     """Login sequences: per user, by event time, ties by login id."""
-    return Keyed(key=("user_id",), time="event_time", tiebreak=("login_id",), bucket=bucket)
+    return Keyed(key=("user_id",), time="event_time", tiebreak=("login_id",))
 
 
 def _failure(pred: Column | None) -> Column:
@@ -71,14 +71,13 @@ def failed_twice(
     failure: Column | None = None,
     within: str = BOUND,
     warning: str = WARNING_FAILED_TWICE,
-    bucket: str = "1 hour",
 ) -> DataFrame:
     """Warn when a failure is directly followed by another under ``within``.
 
     Any event in between breaks the pair; three adjacent failures give two
     warnings. The warning carries the second event, and the first event's id.
     """
-    seq = logins_keyed(bucket)
+    seq = logins_keyed()
     f = _failure(failure)
     m = strict_chain(logins, seq, [f, f], ["login_id", "event_type"], within=within)
     n = F.col("next_1")
@@ -125,10 +124,10 @@ WHERE event_type = 'fail' AND next_type = 'fail'
 """
 
 
-def strict_fail_pairs(logins: DataFrame, failure: Column | None = None, bucket: str = "1 hour") -> DataFrame:
+def strict_fail_pairs(logins: DataFrame, failure: Column | None = None) -> DataFrame:
     """Every pair of adjacent failures of a user, however far apart."""
     f = _failure(failure)
-    m = strict_chain(logins, logins_keyed(bucket), [f, f], ["login_id"])
+    m = strict_chain(logins, logins_keyed(), [f, f], ["login_id"])
     return m.select(
         "user_id",
         F.col("login_id").alias("begin_login_id"),
@@ -163,11 +162,11 @@ WHERE event_type = 'fail' AND t1 = 'fail' AND t2 = 'fail'
 
 
 def failed_three_times(
-    logins: DataFrame, failure: Column | None = None, within: str = BOUND, bucket: str = "1 hour"
+    logins: DataFrame, failure: Column | None = None, within: str = BOUND
 ) -> DataFrame:
     """Three adjacent failures whose first and last are under ``within`` apart."""
     f = _failure(failure)
-    m = strict_chain(logins, logins_keyed(bucket), [f, f, f], ["login_id"], within=within)
+    m = strict_chain(logins, logins_keyed(), [f, f, f], ["login_id"], within=within)
     return m.select(
         "user_id",
         F.col("login_id").alias("begin_login_id"),
@@ -202,7 +201,7 @@ WHERE event_type = 'fail'
 
 
 def failure_timeouts(
-    logins: DataFrame, failure: Column | None = None, within: str = BOUND, bucket: str = "1 hour"
+    logins: DataFrame, failure: Column | None = None, within: str = BOUND
 ) -> DataFrame:
     """Failures whose two-failure attempt is still open ``within`` later.
 
@@ -210,7 +209,7 @@ def failure_timeouts(
     The end of the table closes open attempts, so a user's last failure
     times out; the deadline is the failure's time plus the bound.
     """
-    t = strict_timeouts(logins, logins_keyed(bucket), _failure(failure), within, ["login_id"])
+    t = strict_timeouts(logins, logins_keyed(), _failure(failure), within, ["login_id"])
     return t.select("login_id", "user_id", "event_type", "event_time", "deadline")
 
 
@@ -244,11 +243,10 @@ def fail_then_success(
     failure: Column | None = None,
     success: Column | None = None,
     warning: str = WARNING_FAIL_THEN_SUCCESS,
-    bucket: str = "1 hour",
 ) -> DataFrame:
     """A failure directly followed by a success, with no time bound."""
     s = success if success is not None else is_exactly("event_type", "success")
-    m = strict_chain(logins, logins_keyed(bucket), [_failure(failure), s], ["login_id", "event_type"])
+    m = strict_chain(logins, logins_keyed(), [_failure(failure), s], ["login_id", "event_type"])
     n = F.col("next_1")
     return m.select(
         "user_id",
@@ -291,7 +289,6 @@ def fail_followed_by_success(
     failure: Column | None = None,
     success: Column | None = None,
     within: str = BOUND,
-    bucket: str = "1 hour",
 ) -> DataFrame:
     """Each failure with the user's first later success, if under ``within``.
 
@@ -299,7 +296,7 @@ def fail_followed_by_success(
     """
     s = success if success is not None else is_exactly("event_type", "success")
     data = logins.withColumn("_f", F.coalesce(_failure(failure), F.lit(False)))
-    nav = walk(data, logins_keyed(bucket), ["login_id"], later={"succ": s})
+    nav = walk(data, logins_keyed(), ["login_id"], later={"succ": s})
     m = nav.where(F.col("_f") & F.col("succ").isNotNull() & gap_under(F.col("event_time"), F.col("succ.event_time"), within))
     return m.select(
         "user_id",
@@ -341,7 +338,7 @@ HAVING count(*) >= 2
 """
 
 
-def failure_streaks(logins: DataFrame, failure: Column | None = None, bucket: str = "1 hour") -> DataFrame:
+def failure_streaks(logins: DataFrame, failure: Column | None = None) -> DataFrame:
     """Every maximal run of two or more adjacent failures of a user.
 
     Gaps and islands: a running count of non-failures labels each streak, and
@@ -351,7 +348,7 @@ def failure_streaks(logins: DataFrame, failure: Column | None = None, bucket: st
     f = F.coalesce(_failure(failure), F.lit(False))
     succ = is_exactly("event_type", "success")
     data = logins.withColumn("_f", f).withColumn("_succ", succ)
-    nav = walk(data, logins_keyed(bucket), ["login_id", "_succ"], lead=1, sums={"_grp": ~F.col("_f")})
+    nav = walk(data, logins_keyed(), ["login_id", "_succ"], lead=1, sums={"_grp": ~F.col("_f")})
     fails = nav.where(F.col("_f"))
     streaks = fails.groupBy("user_id", "_grp").agg(
         F.count(F.lit(1)).alias("n_fails"),
@@ -417,7 +414,6 @@ def fail_runs_then_success(
     failure: Column | None = None,
     success: Column | None = None,
     within: str = "2 minutes",
-    bucket: str = "1 hour",
 ) -> DataFrame:
     """Runs of failures directly closed by a success within ``within``.
 
@@ -426,7 +422,7 @@ def fail_runs_then_success(
     one match per run, from its earliest valid start.
     """
     s = success if success is not None else is_exactly("event_type", "success")
-    cands = runs_closed_by(logins, logins_keyed(bucket), _failure(failure), s, ["login_id"], within=within)
+    cands = runs_closed_by(logins, logins_keyed(), _failure(failure), s, ["login_id"], within=within)
     cands = cands.withColumn("_close_pos", F.col("end.pos"))
     kept = first_per_close(cands, ["user_id"], "_close_pos")
     return kept.select(
@@ -468,10 +464,10 @@ SELECT next_id AS match_id, 'next' AS step, next_id AS login_id, user_id, next_t
 """
 
 
-def match_events(logins: DataFrame, failure: Column | None = None, within: str = BOUND, bucket: str = "1 hour") -> DataFrame:
+def match_events(logins: DataFrame, failure: Column | None = None, within: str = BOUND) -> DataFrame:
     """Every event bound in each two-failure match, one row per event and step."""
     f = _failure(failure)
-    m = strict_chain(logins, logins_keyed(bucket), [f, f], ["login_id", "event_type", "user_id"], within=within)
+    m = strict_chain(logins, logins_keyed(), [f, f], ["login_id", "event_type", "user_id"], within=within)
     n = F.col("next_1")
     begin = F.struct(
         F.lit("begin").alias("step"),
@@ -518,7 +514,6 @@ def monitor(
     failure: Column | None = None,
     success: Column | None = None,
     within: str = BOUND,
-    bucket: str = "1 hour",
 ) -> DataFrame:
     """Both login patterns over one keyed pass, as labelled rows.
 
@@ -530,7 +525,7 @@ def monitor(
     f = F.coalesce(_failure(failure), F.lit(False))
     s = F.coalesce(success if success is not None else is_exactly("event_type", "success"), F.lit(False))
     data = logins.withColumn("_f", f).withColumn("_s", s)
-    nav = walk(data, logins_keyed(bucket), ["login_id", "event_type", "_f", "_s"], lead=1)
+    nav = walk(data, logins_keyed(), ["login_id", "event_type", "_f", "_s"], lead=1)
     n = F.col("next_1")
     under = n.isNotNull() & gap_under(F.col("event_time"), n["event_time"], within)
     null_ts = F.lit(None).cast("timestamp")
@@ -570,14 +565,14 @@ def monitor(
     return nav.where(F.col("_f")).select(F.inline(outs))
 
 
-def run_monitoring(logins: DataFrame, out_dir: str, bucket: str = "1 hour") -> dict[str, str]:
+def run_monitoring(logins: DataFrame, out_dir: str) -> dict[str, str]:
     """The monitoring job on a table: quarantine, match, write labelled outputs.
 
     Writes ``quarantine`` (rows without an event time) and ``matches``
     partitioned by pattern and outcome, one folder per labelled output.
     """
     write_table(quarantine(logins), f"{out_dir}/quarantine")
-    write_labelled(monitor(orderable(logins), bucket=bucket), f"{out_dir}/matches", ["pattern", "outcome"])
+    write_labelled(monitor(orderable(logins)), f"{out_dir}/matches", ["pattern", "outcome"])
     return {"quarantine": f"{out_dir}/quarantine", "matches": f"{out_dir}/matches"}
 
 
@@ -603,9 +598,9 @@ FROM w GROUP BY user_id, day
 """
 
 
-def warnings_per_user_day(logins: DataFrame, bucket: str = "1 hour") -> DataFrame:
+def warnings_per_user_day(logins: DataFrame) -> DataFrame:
     """Two-failure warnings and expired failures per user and UTC day."""
-    rows = monitor(logins, bucket=bucket).where(F.col("pattern") == "failed_twice")
+    rows = monitor(logins).where(F.col("pattern") == "failed_twice")
     return (
         rows.groupBy("user_id", utc_date("event_time").alias("day"))
         .agg(
@@ -630,14 +625,14 @@ GROUP BY 1
 """
 
 
-def daily_warned_accounts(logins: DataFrame, bucket: str = "1 hour") -> DataFrame:
+def daily_warned_accounts(logins: DataFrame) -> DataFrame:
     """Distinct accounts warned per UTC day.
 
     The count is exact: (day, account) pairs are de-duplicated by a
     map-side-combined aggregation, then counted, which is as cheap as a
     sketch here because warnings are few compared with events.
     """
-    w = failed_twice(logins, bucket=bucket).where(F.col("user_id").isNotNull())
+    w = failed_twice(logins).where(F.col("user_id").isNotNull())
     pairs = w.select(utc_date("event_time").alias("day"), "user_id").distinct()
     return pairs.groupBy("day").agg(F.count(F.lit(1)).alias("warned_accounts"))
 

@@ -43,7 +43,6 @@ def order_sequence(
     fields: list[str],
     later: dict[str, Column] | None = None,
     earlier: dict[str, Column] | None = None,
-    bucket_ms: int = 3_600_000,
 ) -> DataFrame:
     """Navigate each order's events by (event_ms, create before pay)."""
     rank = F.when(F.col("event_type") == "create", 0).when(F.col("event_type") == "pay", 1).otherwise(2)
@@ -51,7 +50,7 @@ def order_sequence(
         events.where(F.col("event_ms").isNotNull()),
         key=["order_id"],
         order=[F.col("event_ms"), rank, F.col("event_type"), F.col("tx_id")],
-        bucket=F.floor(F.col("event_ms") / F.lit(bucket_ms)),
+        time_value=F.col("event_ms"),
         fields=fields,
         later=later,
         earlier=earlier,
@@ -125,9 +124,9 @@ SELECT order_id, create_ms, pay_ms, pay_ms - create_ms AS delay_ms FROM m
 """
 
 
-def first_payment(events: DataFrame, bucket_ms: int = 3_600_000) -> DataFrame:
+def first_payment(events: DataFrame) -> DataFrame:
     """Every creation with its order's first later payment (no bound) and the delay."""
-    nav = order_sequence(events, ["event_ms"], later={"pay": is_exactly("event_type", "pay")}, bucket_ms=bucket_ms)
+    nav = order_sequence(events, ["event_ms"], later={"pay": is_exactly("event_type", "pay")})
     creates = nav.where(is_exactly("event_type", "create"))
     return creates.select(
         "order_id",
@@ -142,10 +141,10 @@ def first_payment_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return first_payment(events_of(spark, tables_dir))
 
 
-def outcomes(events: DataFrame, within: str = "1 minute", bucket_ms: int = 3_600_000) -> DataFrame:
+def outcomes(events: DataFrame, within: str = "1 minute") -> DataFrame:
     """Paid (label ``pay``) and timed-out (label ``timeout``) creations."""
     bound_ms = duration_us(within) // 1000
-    fp = first_payment(events, bucket_ms)
+    fp = first_payment(events)
     paid = F.col("delay_ms").isNotNull() & (F.col("delay_ms") < bound_ms)
     end_ms = F.when(paid, F.col("pay_ms")).otherwise(F.col("create_ms") + F.lit(bound_ms))
     return fp.select(
@@ -275,10 +274,10 @@ WHERE p.event_type = 'pay'
 """
 
 
-def payments_without_order(events: DataFrame, bucket_ms: int = 3_600_000) -> DataFrame:
+def payments_without_order(events: DataFrame) -> DataFrame:
     """Payments with no creation of their order at or before them."""
     nav = order_sequence(
-        events, ["event_ms"], earlier={"created": is_exactly("event_type", "create")}, bucket_ms=bucket_ms
+        events, ["event_ms"], earlier={"created": is_exactly("event_type", "create")}
     )
     return nav.where(is_exactly("event_type", "pay") & F.col("created").isNull()).select(
         "order_id", "tx_id", F.col("event_ms").alias("pay_ms")

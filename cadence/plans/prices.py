@@ -37,9 +37,9 @@ RUN_COLUMNS = ["symbol", "id", "avgPrice", "e1_start_tstamp", "e2_fast_tstamp"]
 ABC_COLUMNS = ["symbol", "start_id", "start_time", "n_b", "c_id", "end_time"]
 
 
-def ticks_keyed(bucket: str = "1 hour") -> Keyed:
+def ticks_keyed() -> Keyed:
     """Tick sequences: per symbol, by rowtime, ties by id."""
-    return Keyed(key=("symbol",), time="rowtime", tiebreak=("id",), bucket=bucket)
+    return Keyed(key=("symbol",), time="rowtime", tiebreak=("id",))
 
 
 def _ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,12 +118,12 @@ FROM ({THRESHOLD_RUNS_SQL}) GROUP BY 1, 2
 
 
 def run_candidates(
-    ticks: DataFrame, threshold: int = THRESHOLD, within: str = "2 minutes", bucket: str = "1 hour"
+    ticks: DataFrame, threshold: int = THRESHOLD, within: str = "2 minutes"
 ) -> DataFrame:
     """All ``e1+ e2`` candidates, one per start tick, with their measures."""
     c = runs_closed_by(
         ticks,
-        ticks_keyed(bucket),
+        ticks_keyed(),
         loop=F.col("price") < threshold,
         close=F.col("price") >= threshold,
         fields=["id"],
@@ -143,9 +143,9 @@ def run_candidates(
     )
 
 
-def threshold_runs(ticks: DataFrame, threshold: int = THRESHOLD, within: str = "2 minutes", bucket: str = "1 hour") -> DataFrame:
+def threshold_runs(ticks: DataFrame, threshold: int = THRESHOLD, within: str = "2 minutes") -> DataFrame:
     """One row per start tick whose run of low prices closes in time."""
-    return run_candidates(ticks, threshold, within, bucket).select(*RUN_COLUMNS)
+    return run_candidates(ticks, threshold, within).select(*RUN_COLUMNS)
 
 
 def threshold_runs_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -325,7 +325,7 @@ ABC_TO_FIRST_B_SQL = _ABC_FOLD_SQL.replace("RESUME", "a.s + 2")
 ABC_TO_LAST_B_SQL = _ABC_FOLD_SQL.replace("RESUME", "greatest(a.t, a.s + 1)")
 
 
-def abc_candidates(ticks: DataFrame, threshold: int = THRESHOLD, bucket: str = "1 hour") -> DataFrame:
+def abc_candidates(ticks: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     """Candidates of ``a{2} b+ c``, one per start position, with their island.
 
     A candidate starting at s takes rows s and s+1 (any price), the maximal
@@ -340,7 +340,7 @@ def abc_candidates(ticks: DataFrame, threshold: int = THRESHOLD, bucket: str = "
     data = ticks.withColumn("_b", b).withColumn("_c", flag(F.col("price") >= threshold))
     nav = walk(
         data,
-        ticks_keyed(bucket),
+        ticks_keyed(),
         ["id", "_c"],
         lag=2,
         later={"close": ~F.col("_b")},
@@ -393,7 +393,7 @@ def abc_to_first_b(ticks: DataFrame) -> DataFrame:
     return c.where(F.pmod(F.col("s") - F.col("lo"), F.lit(2)) == 0).select(*ABC_COLUMNS)
 
 
-def abc_past_last_row(ticks: DataFrame, bucket: str = "1 hour") -> DataFrame:
+def abc_past_last_row(ticks: DataFrame) -> DataFrame:
     """Skip past the last row (resume at t+2).
 
     An island keeps at most one candidate and resumes at q+2 (q its last
@@ -407,9 +407,9 @@ def abc_past_last_row(ticks: DataFrame, bucket: str = "1 hour") -> DataFrame:
     # The candidates feed both the island chain and the final lookup; a
     # reliable checkpoint in the shared checkpoint folder computes them once.
     work_root(ticks.sparkSession)
-    c = abc_candidates(ticks, bucket=bucket).checkpoint(eager=True)
+    c = abc_candidates(ticks).checkpoint(eager=True)
     islands = c.where(F.col("s") == F.col("lo")).select("symbol", "x_pos", "x_time", "q", "lo", "hi")
-    seq = Keyed(key=("symbol",), time="x_time", tiebreak=("x_pos",), bucket=bucket)
+    seq = Keyed(key=("symbol",), time="x_time", tiebreak=("x_pos",))
     nav1 = walk(islands, seq, ["q"], lag=1)
     fits = F.col("prev_1").isNull() | (F.greatest(F.col("lo"), F.col("prev_1.q") + 2) <= F.col("hi"))
     step1 = nav1.select("symbol", "x_pos", "x_time", "q", "lo", "hi", F.col("prev_1.q").alias("prev_q"), fits.alias("fits"))

@@ -63,7 +63,9 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_equals_sql(spark, monkeypatch, job, sql, scale, split):
     if split is not None:
+        # Spread every key into slices of about 20 rows.
         monkeypatch.setattr(patterns, "SPLIT_ROWS", split)
+        monkeypatch.setattr(patterns, "TARGET_ROWS", 20)
     folder = tables_dir(scale)
     df = job(spark, folder)
     got = spark_rows(df)

@@ -113,14 +113,14 @@ def test_abc_skip_modes_equal_literal_fold(spark, seed):
     )
     cands = [
         {"s": r.s, "t": r.q}
-        for r in P.abc_candidates(df, bucket="1 minute").select("s", "q").collect()
+        for r in P.abc_candidates(df).select("s", "q").collect()
     ]
     pos_of = {i + 1: i for i in range(len(prices))}
 
     def start_ids(kept):
         return sorted(pos_of[s] for s in kept)
 
-    assert ids_of(P.abc_past_last_row(df, bucket="1 minute")) == start_ids(literal_fold(cands, lambda c: c["t"] + 2))
+    assert ids_of(P.abc_past_last_row(df)) == start_ids(literal_fold(cands, lambda c: c["t"] + 2))
     assert ids_of(P.abc_to_first_b(df)) == start_ids(literal_fold(cands, lambda c: c["s"] + 2))
     assert ids_of(P.abc_to_last_b(df)) == start_ids(literal_fold(cands, lambda c: c["t"]))
 

@@ -1,5 +1,7 @@
 """One account holding a third of all rows: only it is spread over buckets, results stay exact."""
 
+from pyspark.sql import functions as F
+
 import cadence.operators.patterns as patterns
 from cadence.operators.navigate import split_keys
 from cadence.plans import logins as L
@@ -14,8 +16,11 @@ def test_hot_account_is_split_and_results_exact(spark, tmp_path, monkeypatch):
     logins = spark.read.parquet(f"{folder}/login_events.parquet")
 
     monkeypatch.setattr(patterns, "SPLIT_ROWS", 2_000)
-    hot = [r.user_id for r in split_keys(logins, ["user_id"], 2_000).collect()]
-    assert hot == [424242]
+    monkeypatch.setattr(patterns, "TARGET_ROWS", 500)
+    hot = split_keys(logins, ["user_id"], F.unix_micros("event_time"), 2_000, target_rows=500).collect()
+    assert [r.user_id for r in hot] == [424242]
+    span = 30_000 * 40 * 1000
+    assert 15 <= span / hot[0]._width <= 25
 
     for job, sql in [
         (L.failed_twice_query, L.FAILED_TWICE_SQL),
