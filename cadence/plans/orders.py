@@ -70,7 +70,7 @@ WITH parsed AS (
 )
 SELECT f[1] AS order_id, f[2] AS event_type, f[3] AS tx_id,
        CAST(v AS BIGINT) AS epoch_s, CAST(v * 1000 AS BIGINT) AS event_ms,
-       make_timestamp(CAST(v * 1000 AS BIGINT) * 1000) AS event_time
+       make_timestamptz(CAST(v * 1000 AS BIGINT) * 1000) AS event_time
 FROM typed
 WHERE nf >= 4 AND v IS NOT NULL AND v * 1000 BETWEEN -9223372036854775808 AND 9223372036854775807
 """
