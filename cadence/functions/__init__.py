@@ -1,7 +1,7 @@
 """Column-level helpers: predicates, time arithmetic and text rendering."""
 
 from cadence.functions.predicates import flag, is_exactly, starts_with
-from cadence.functions.render import flink_row_text, login_event_text, order_outcome_text
+from cadence.functions.render import inserted_row_text, login_event_text, order_outcome_text
 from cadence.functions.time import (
     duration_us,
     micros,
@@ -14,7 +14,7 @@ from cadence.functions.time import (
 __all__ = [
     "duration_us",
     "flag",
-    "flink_row_text",
+    "inserted_row_text",
     "is_exactly",
     "login_event_text",
     "micros",

@@ -59,7 +59,7 @@ def local_datetime_text(ts: str | Column) -> Column:
     )
 
 
-def flink_row_text(*fields: str | Column, timestamps: tuple[str, ...] = ()) -> Column:
+def inserted_row_text(*fields: str | Column, timestamps: tuple[str, ...] = ()) -> Column:
     """``+I[v1, v2, ...]``: an inserted result row as a row printer shows it.
 
     Fields named in ``timestamps`` render as ISO local date-times in UTC.

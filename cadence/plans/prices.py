@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.functions.predicates import flag
-from cadence.functions.render import flink_row_text
+from cadence.functions.render import inserted_row_text
 from cadence.functions.time import duration_us, micros, utc_date
 from cadence.operators.lateness import high_mark
 from cadence.operators.outputs import write_text
@@ -188,7 +188,7 @@ def to_last_e1_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 def runs_text(ticks: DataFrame) -> DataFrame:
     """Each run match as the printed row ``+I[symbol, id, avg, start, end]``."""
     r = threshold_runs(ticks)
-    line = flink_row_text(*RUN_COLUMNS, timestamps=("e1_start_tstamp", "e2_fast_tstamp"))
+    line = inserted_row_text(*RUN_COLUMNS, timestamps=("e1_start_tstamp", "e2_fast_tstamp"))
     return r.select("symbol", "id", line.alias("line"))
 
 

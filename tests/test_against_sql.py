@@ -1,4 +1,4 @@
-"""Every table job equals its reference SQL, run by DuckDB over the same files.
+"""Every table job equals its SQL oracle, run by DuckDB over the same files.
 
 Runs on the smallest scale and on the copy with NULLs, repeated rows and
 repeated keys; on that copy also with every key spread over time buckets, so

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from cadence.functions.render import flink_row_text, login_event_text, order_outcome_text
+from cadence.functions.render import inserted_row_text, login_event_text, order_outcome_text
 from cadence.functions.time import duration_us, utc_date
 from cadence.sources.order_log import order_events, order_rejects, parse_lines
 
@@ -84,7 +84,7 @@ def test_rendering_and_dates_ignore_session_zone(spark, zone):
             "SELECT CAST(NULL AS STRING) AS s, 7L AS id, 13L AS a, "
             "timestamp_micros(1709287201000000) AS t1, timestamp_micros(1709287260000000) AS t2"
         )
-        line = df.select(flink_row_text("s", "id", "a", "t1", "t2", timestamps=("t1", "t2"))).first()[0]
+        line = df.select(inserted_row_text("s", "id", "a", "t1", "t2", timestamps=("t1", "t2"))).first()[0]
         assert line == "+I[null, 7, 13, 2024-03-01T10:00:01, 2024-03-01T10:01]"
         assert df.select(utc_date(F.col("t1"))).first()[0] == dt.date(2024, 3, 1)
     finally:

@@ -209,7 +209,7 @@ REF_PRICES = [11, 16, 13, 15, 14, 19, 23, 22, 25, 11, 15, 19, 25, 19, 15, 19, 15
 REF_SECS = [1, 2, 3, 4, 5, 6, 7, 8, 9, 11, 12, 13, 14, 15, 16, 17, 18]
 
 
-def test_reference_ticker_runs(spark):
+def test_example_ticker_runs(spark):
     df = ticks(spark, REF_PRICES, REF_SECS)
     got = sorted((r.id, r.avgPrice, r.e1_start_tstamp, r.e2_fast_tstamp) for r in P.threshold_runs(df).collect())
     assert got == [
