@@ -12,11 +12,13 @@ above the table's disorder their result equals the table job's.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cadence.functions.predicates import is_exactly
 from cadence.functions.time import duration_us, micros
+from cadence.plans.logins import MONITOR_COLUMNS
 from cadence.session import fresh_dir
 from cadence.sources.logins import LOGIN_TYPES
 from cadence.sources.order_log import order_events, order_rejects, parse_lines
@@ -105,13 +107,13 @@ def replay_login_monitoring(spark: SparkSession, path: str, work_dir: str, delay
         src = parquet_stream(spark, path, _schema(LOGIN_TYPES))
         return login_monitoring_stream(src, _heartbeats(spark, hb_dir), delay)
 
-    return bounded_replay(spark, build, str, work_dir)
+    return bounded_replay(spark, build, str, work_dir, labels=("pattern", "outcome"))
 
 
 def login_monitoring_streaming_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming login monitoring over the login table, read back from its sink."""
     res = replay_login_monitoring(spark, f"{tables_dir}/login_events.parquet", fresh_dir(spark, "login_stream"))
-    return spark.read.parquet(res.output)
+    return spark.read.parquet(res.output).select(*MONITOR_COLUMNS)
 
 
 # --- orders ----------------------------------------------------------------
@@ -160,7 +162,7 @@ def replay_order_outcomes(spark: SparkSession, path: str, work_dir: str, delay:
     def build(hb_dir: str) -> DataFrame:
         return order_outcomes_stream(parquet_stream(spark, path, LINE_SCHEMA), _heartbeats(spark, hb_dir), delay)
 
-    return bounded_replay(spark, build, str, work_dir)
+    return bounded_replay(spark, build, str, work_dir, labels=("label",))
 
 
 def order_outcomes_streaming_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -251,3 +253,44 @@ def threshold_runs_streaming_query(spark: SparkSession, tables_dir: str) -> Data
     """Streaming price runs over the tick table, read back from the sink."""
     res = replay_threshold_runs(spark, f"{tables_dir}/ticker.parquet", fresh_dir(spark, "ticker_stream"))
     return spark.read.parquet(res.output)
+
+
+# --- live jobs ---------------------------------------------------------------
+
+
+def start_login_monitoring(
+    spark: SparkSession, source: str, work_dir: str, delay: str = "0 seconds", interval: str = "10 seconds"
+) -> StreamingQuery:
+    """Run login monitoring continuously over Parquet files arriving in ``source``.
+
+    Warnings and timeouts append to ``<work_dir>/output``, one folder per
+    pattern and outcome; progress is checkpointed every ``interval`` to
+    ``<work_dir>/checkpoint``, and a restart resumes from there.
+    """
+    stream = login_monitoring_stream(parquet_stream(spark, source, _schema(LOGIN_TYPES)), None, delay)
+    return run_sink(
+        stream,
+        f"{work_dir}/output",
+        f"{work_dir}/checkpoint",
+        available_now=False,
+        interval=interval,
+        labels=("pattern", "outcome"),
+    )
+
+
+def start_order_outcomes(
+    spark: SparkSession, source: str, work_dir: str, delay: str = "0 seconds", interval: str = "10 seconds"
+) -> StreamingQuery:
+    """Run the order job continuously over raw log text files arriving in ``source``."""
+    stream = order_outcomes_stream(text_stream(spark, source), None, delay)
+    return run_sink(
+        stream, f"{work_dir}/output", f"{work_dir}/checkpoint", available_now=False, interval=interval, labels=("label",)
+    )
+
+
+def start_threshold_runs(
+    spark: SparkSession, source: str, work_dir: str, delay: str = "1 second", interval: str = "10 seconds"
+) -> StreamingQuery:
+    """Run the price-run job continuously over Parquet tick files arriving in ``source``."""
+    stream = threshold_runs_stream(parquet_stream(spark, source, _schema(TICK_TYPES)), None, delay)
+    return run_sink(stream, f"{work_dir}/output", f"{work_dir}/checkpoint", available_now=False, interval=interval)

@@ -110,14 +110,19 @@ def run_sink(
     available_now: bool = True,
     interval: str = "10 seconds",
     name: str | None = None,
+    labels: tuple[str, ...] = (),
 ) -> StreamingQuery:
     """Append ``results`` to a Parquet sink with a checkpoint.
 
     With ``available_now`` the query processes what is there and stops;
-    otherwise it runs every ``interval`` until stopped.
+    otherwise it runs every ``interval`` until stopped, which is also how
+    often progress is checkpointed. ``labels`` gives each labelled output its
+    own folder.
     """
     w = results.writeStream.format("parquet").outputMode("append")
     w = w.option("path", output).option("checkpointLocation", checkpoint)
+    if labels:
+        w = w.partitionBy(*labels)
     if name:
         w = w.queryName(name)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=interval)
@@ -129,6 +134,7 @@ def bounded_replay(
     build: Callable[[str], DataFrame],
     heartbeat_line: Callable[[int], str],
     work_dir: str,
+    labels: tuple[str, ...] = (),
 ) -> ReplayResult:
     """Replay finished input through a detection stream and close it.
 
@@ -145,7 +151,7 @@ def bounded_replay(
     for phase in range(3):
         if phase > 0:
             write_text_file(spark, f"{hb}/heartbeat-{phase}.txt", [heartbeat_line(HEARTBEAT_EPOCH_S[phase - 1])])
-        q = run_sink(build(hb), output, checkpoint)
+        q = run_sink(build(hb), output, checkpoint, labels=labels)
         q.awaitTermination()
         dropped += _dropped(q)
         batches += len(q.recentProgress)

@@ -93,3 +93,21 @@ def test_ingest_stream_restarts_without_loss_or_repeats(spark, tmp_path):
     assert events == [("1", "create"), ("1", "create"), ("1", "pay"), ("3", "create")]
     rejects = sorted(r.reason for r in spark.read.parquet(paths["rejects"]).collect())
     assert rejects == ["bad_time", "too_few_fields", "too_few_fields"]
+
+
+def test_live_order_job_stops_and_resumes(spark, tmp_path):
+    # Made-up log lines arriving as text files while the job runs.
+    src = tmp_path / "incoming"
+    src.mkdir()
+    work = str(tmp_path / "live")
+    (src / "a.txt").write_text("1,create,,1704067200\n1,pay,tok,1704067201\n2,create,,1704067300\n")
+    q = S.start_order_outcomes(spark, str(src), work, delay="0 seconds", interval="1 second")
+    q.processAllAvailable()
+    q.stop()
+    (src / "b.txt").write_text("3,create,,1704070000\n")
+    q = S.start_order_outcomes(spark, str(src), work, delay="0 seconds", interval="1 second")
+    q.processAllAvailable()
+    q.stop()
+    rows = sorted((r.label, r.order_id) for r in spark.read.parquet(f"{work}/output").collect())
+    # Order 2 times out once the watermark (from order 3) passes its deadline; 3 is still open.
+    assert rows == [("pay", "1"), ("timeout", "2")]
