@@ -127,3 +127,54 @@ def test_abc_skip_modes_equal_literal_fold(spark, seed):
 
 def ids_of(df):
     return sorted(r.start_id for r in df.collect())
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+import cadence.operators.patterns as patterns
+
+EVENTS = st.lists(
+    st.tuples(st.sampled_from([1, 2, None]), st.sampled_from(["a", "b", None]), st.integers(0, 40)),
+    min_size=0,
+    max_size=40,
+)
+
+
+@settings(max_examples=6, deadline=None)
+@given(events=EVENTS, target=st.sampled_from([1, 3, 1000]))
+def test_results_do_not_depend_on_slicing(spark, events, target):
+    rows = [(i, k, typ, t * 1_000_000, 1) for i, (k, typ, t) in enumerate(events)]
+    df = spark.createDataFrame(rows, SCHEMA).withColumn("ts", F.timestamp_micros("t")).repartition(3)
+    old = (patterns.SPLIT_ROWS, patterns.TARGET_ROWS)
+    patterns.SPLIT_ROWS, patterns.TARGET_ROWS = 0, target
+    try:
+        out = patterns.spread_navigate(
+            df,
+            ["k"],
+            [F.col("ts"), F.col("id")],
+            F.col("t"),
+            ["id"],
+            lead=2,
+            lag=2,
+            later={"nb": F.col("typ") == "b"},
+            earlier={"pa": F.col("typ") == "a"},
+            sums={"sv": F.col("v")},
+        )
+        got = {
+            r.id: (r.pos, r.sv, r.n1, r.n2, r.p1, r.p2, r.nb, r.pa)
+            for r in out.select(
+                "id",
+                "pos",
+                "sv",
+                F.col("next_1.id").alias("n1"),
+                F.col("next_2.id").alias("n2"),
+                F.col("prev_1.id").alias("p1"),
+                F.col("prev_2.id").alias("p2"),
+                F.col("nb.id").alias("nb"),
+                F.col("pa.id").alias("pa"),
+            ).collect()
+        }
+    finally:
+        patterns.SPLIT_ROWS, patterns.TARGET_ROWS = old
+    assert got == brute(pd.DataFrame(rows, columns=["id", "k", "typ", "t", "v"]))
