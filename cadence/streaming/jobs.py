@@ -12,9 +12,9 @@ above the table's disorder their result equals the table job's.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from cadence.functions.predicates import is_exactly
 from cadence.functions.time import duration_us, micros
@@ -47,8 +47,9 @@ from cadence.streaming.runner import (
 LINE_SCHEMA = T.StructType([T.StructField("line", T.StringType())])
 
 
-def _schema(types: dict[str, str]) -> T.StructType:
-    return T.StructType([T.StructField(c, T._parse_datatype_string(t)) for c, t in types.items()])
+def _schema(types: dict[str, str]) -> str:
+    """The declared column types as a DDL schema string."""
+    return ", ".join(f"{c} {t}" for c, t in types.items())
 
 
 def _heartbeats(spark: SparkSession, hb_dir: str) -> DataFrame:

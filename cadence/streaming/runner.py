@@ -79,7 +79,7 @@ def text_stream(spark: SparkSession, path: str) -> DataFrame:
     return spark.readStream.text(path).withColumnRenamed("value", "line")
 
 
-def parquet_stream(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def parquet_stream(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Rows of Parquet files at ``path`` (a folder or one file) as a stream."""
     return spark.readStream.schema(schema).parquet(stream_path(spark, path))
 
