@@ -81,7 +81,7 @@ def split_keys(
     stats = df.groupBy(*key).agg(
         F.count(F.lit(1)).alias("_cnt"), F.min(time_value).alias("_t0"), F.max(time_value).alias("_t1")
     )
-    total = stats.agg(F.sum("_cnt")).scalar()
+    total = df.agg(F.count(F.lit(1))).scalar()
     bound = F.greatest(F.lit(min_rows).cast("double"), total / F.lit(max_keys))
     slices = F.ceil(F.col("_cnt") / F.lit(max(target_rows, 1)))
     # Doubles cannot overflow on extreme times; the slice index only has to
