@@ -19,6 +19,8 @@ Each ``*_query`` function takes ``(spark, tables_dir)`` and reads
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -150,7 +152,8 @@ def threshold_runs(ticks: DataFrame, threshold: int = THRESHOLD, within: str = "
 
 def threshold_runs_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The price-run job: ticks exposed as a typed view, matched, view dropped."""
-    return with_view(spark, _ticks(spark, tables_dir), "ticks", threshold_runs)
+    name = f"ticks_{uuid.uuid4().hex[:12]}"
+    return with_view(spark, _ticks(spark, tables_dir), name, threshold_runs)
 
 
 def exact_mean(ticks: DataFrame, threshold: int = THRESHOLD, within: str = "2 minutes") -> DataFrame:
