@@ -494,6 +494,10 @@ def match_events_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- the monitoring job ----------------------------------------------------
 
 MONITOR_COLUMNS = ["pattern", "outcome", "user_id", "login_id", "begin_login_id", "event_type", "event_time", "deadline"]
+MONITOR_SCHEMA = (
+    "pattern string, outcome string, user_id bigint, login_id bigint, begin_login_id bigint, "
+    "event_type string, event_time timestamp, deadline timestamp"
+)
 
 MONITORING_SQL = f"""
 SELECT 'failed_twice' AS pattern, 'warning' AS outcome, user_id, login_id, begin_login_id,
@@ -582,7 +586,8 @@ def monitoring_query(spark: SparkSession, tables_dir: str) -> DataFrame:
         "login_id", "user_id", "event_type", "event_time", "received_at"
     )
     paths = run_monitoring(logins, fresh_dir(spark, "login_monitoring"))
-    return spark.read.parquet(paths["matches"]).select(*MONITOR_COLUMNS)
+    # The declared schema keeps an empty result readable: it has no label folders.
+    return spark.read.schema(MONITOR_SCHEMA).parquet(paths["matches"]).select(*MONITOR_COLUMNS)
 
 
 # --- per-day rollups -------------------------------------------------------

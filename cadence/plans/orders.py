@@ -27,6 +27,7 @@ from cadence.sources.order_log import order_events, order_rejects, parse_lines,
 
 PAY_BOUND_MS = 60_000
 OUTCOME_COLUMNS = ["label", "order_id", "create_ms", "end_ms", "outcome"]
+OUTCOME_SCHEMA = "label string, order_id string, create_ms bigint, end_ms bigint, outcome string"
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -197,7 +198,8 @@ def run_order_job(lines: DataFrame, out_dir: str, within: str = "1 minute") -> d
 def outcomes_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the order job and return both labelled outputs."""
     paths = run_order_job(_lines(spark, tables_dir), fresh_dir(spark, "order_outcomes"))
-    return spark.read.parquet(paths["outcomes"]).select(*OUTCOME_COLUMNS)
+    # The declared schema keeps an empty result readable: it has no label folders.
+    return spark.read.schema(OUTCOME_SCHEMA).parquet(paths["outcomes"]).select(*OUTCOME_COLUMNS)
 
 
 PRINTED_SQL = f"""

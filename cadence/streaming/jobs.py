@@ -18,7 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cadence.functions.predicates import is_exactly
 from cadence.functions.time import duration_us, micros
-from cadence.plans.logins import MONITOR_COLUMNS
+from cadence.plans.logins import MONITOR_COLUMNS, MONITOR_SCHEMA
+from cadence.plans.orders import OUTCOME_COLUMNS, OUTCOME_SCHEMA
 from cadence.session import fresh_dir
 from cadence.sources.logins import LOGIN_TYPES
 from cadence.sources.order_log import order_events, order_rejects, parse_lines
@@ -114,7 +115,7 @@ def replay_login_monitoring(spark: SparkSession, path: str, work_dir: str, delay
 def login_monitoring_streaming_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming login monitoring over the login table, read back from its sink."""
     res = replay_login_monitoring(spark, f"{tables_dir}/login_events.parquet", fresh_dir(spark, "login_stream"))
-    return spark.read.parquet(res.output).select(*MONITOR_COLUMNS)
+    return spark.read.schema(MONITOR_SCHEMA).parquet(res.output).select(*MONITOR_COLUMNS)
 
 
 # --- orders ----------------------------------------------------------------
@@ -169,7 +170,7 @@ def replay_order_outcomes(spark: SparkSession, path: str, work_dir: str, delay:
 def order_outcomes_streaming_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming order job over the order log, read back from its sink."""
     res = replay_order_outcomes(spark, f"{tables_dir}/order_log.parquet", fresh_dir(spark, "order_stream"))
-    return spark.read.parquet(res.output).select("label", "order_id", "create_ms", "end_ms", "outcome")
+    return spark.read.schema(OUTCOME_SCHEMA).parquet(res.output).select(*OUTCOME_COLUMNS)
 
 
 def ingest_stream(spark: SparkSession, path: str, work_dir: str, available_now: bool = True) -> dict[str, str]:
@@ -199,7 +200,8 @@ def order_log_stream_ingest_query(spark: SparkSession, tables_dir: str) -> DataF
     path = f"{tables_dir}/order_log.parquet"
     ingest_stream(spark, path, work)
     paths = ingest_stream(spark, path, work)
-    return spark.read.parquet(paths["events"])
+    schema = "order_id string, event_type string, tx_id string, epoch_s bigint, event_ms bigint, event_time timestamp"
+    return spark.read.schema(schema).parquet(paths["events"])
 
 
 # --- price runs ------------------------------------------------------------
@@ -253,7 +255,8 @@ def replay_threshold_runs(spark: SparkSession, path: str, work_dir: str, delay:
 def threshold_runs_streaming_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming price runs over the tick table, read back from the sink."""
     res = replay_threshold_runs(spark, f"{tables_dir}/ticker.parquet", fresh_dir(spark, "ticker_stream"))
-    return spark.read.parquet(res.output)
+    schema = "symbol string, id bigint, avgPrice bigint, e1_start_tstamp timestamp, e2_fast_tstamp timestamp"
+    return spark.read.schema(schema).parquet(res.output)
 
 
 # --- live jobs ---------------------------------------------------------------

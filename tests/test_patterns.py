@@ -243,3 +243,16 @@ def test_runs_text(spark):
     df = ticks(spark, [11, 20], [1, 60])
     line = P.runs_text(df).collect()[0].line
     assert line == "+I[ZQVX, 2, 11, 2024-01-01T00:00:01, 2024-01-01T00:01]"
+
+
+def test_labelled_jobs_on_empty_tables(spark, tmp_path):
+    from oracle import tables_dir
+
+    folder = str(tmp_path)
+    for t in ["login_events", "order_log", "ticker"]:
+        spark.read.parquet(f"{tables_dir('sf0.001')}/{t}.parquet").limit(0).write.parquet(f"{folder}/{t}.parquet")
+    mon = L.monitoring_query(spark, folder)
+    assert mon.count() == 0 and mon.columns == L.MONITOR_COLUMNS
+    out = O.outcomes_query(spark, folder)
+    assert out.count() == 0 and out.columns == O.OUTCOME_COLUMNS
+    assert P.threshold_runs_query(spark, folder).count() == 0
