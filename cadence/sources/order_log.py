@@ -31,9 +31,10 @@ def read_order_log_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _fields(line: Column) -> Column:
-    # Java's split removes trailing empty strings; \z anchors at the true end,
-    # so a trailing carriage return stays part of the last field.
-    return F.split(F.regexp_replace(line, r",+\z", ""), ",", -1)
+    # Java's split removes trailing empty strings: strip trailing commas (only
+    # at the very end, so a trailing carriage return stays part of the last
+    # field), then split on every comma. No regex runs over the whole line.
+    return F.split(F.rtrim(line, F.lit(",")), ",", -1)
 
 
 def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
