@@ -110,3 +110,16 @@ def test_durations():
     assert duration_us("2 minutes") == 120_000_000
     assert duration_us("500 ms") == 500_000
     assert duration_us(dt.timedelta(days=4)) == 4 * 86_400_000_000
+
+
+def test_command_line_runs_a_job(spark, tmp_path):
+    from cadence.__main__ import main, resolve
+    from cadence.plans import orders
+    from oracle import tables_dir
+
+    assert resolve("orders.paid_query") is orders.paid_query
+    with pytest.raises(ValueError):
+        resolve("orders")
+    out = str(tmp_path / "paid")
+    assert main(["orders.paid_query", tables_dir("sf0.001"), out]) == 0
+    assert spark.read.parquet(out).count() == orders.paid_query(spark, tables_dir("sf0.001")).count()
