@@ -111,3 +111,33 @@ def test_live_order_job_stops_and_resumes(spark, tmp_path):
     rows = sorted((r.label, r.order_id) for r in spark.read.parquet(f"{work}/output").collect())
     # Order 2 times out once the watermark (from order 3) passes its deadline; 3 is still open.
     assert rows == [("pay", "1"), ("timeout", "2")]
+
+
+def test_live_login_and_price_jobs_stop_and_resume(spark, tmp_path):
+    # Made-up login rows and ticks arriving as Parquet files while the jobs run.
+    logins_in, ticks_in = tmp_path / "logins", tmp_path / "ticks"
+    login_rows = [
+        [(1, 7, "fail", at(0), at(0), None), (2, 7, "fail", at(3), at(3), None)],
+        [(3, 7, "success", at(100), at(100), None)],
+    ]
+    tick_schema = "id bigint, symbol string, price bigint, tax bigint, rowtime timestamp"
+    tick_rows = [
+        [(1, "S", 10, 0, at(0)), (2, "S", 12, 0, at(1)), (3, "S", 20, 0, at(2))],
+        [(4, "S", 25, 0, at(300))],
+    ]
+    lw, tw = str(tmp_path / "lw"), str(tmp_path / "tw")
+    for i in range(2):
+        spark.createDataFrame(login_rows[i], LOGIN).write.parquet(str(logins_in / f"p{i}"))
+        spark.createDataFrame(tick_rows[i], tick_schema).write.parquet(str(ticks_in / f"p{i}"))
+        for q in (
+            S.start_login_monitoring(spark, str(logins_in / "*"), lw, interval="1 second"),
+            S.start_threshold_runs(spark, str(ticks_in / "*"), tw, delay="0 seconds", interval="1 second"),
+        ):
+            q.processAllAvailable()
+            q.stop()
+    got = sorted((r.pattern, r.outcome, r.login_id) for r in spark.read.parquet(f"{lw}/output").collect())
+    # The pair (1, 2) warns; once the success at 100 s passes the watermark,
+    # failure 2 times out and the fail-then-success pattern warns on 3.
+    assert got == [("fail_then_success", "warning", 3), ("failed_twice", "timeout", 2), ("failed_twice", "warning", 2)]
+    runs = sorted((r.id, r.avgPrice) for r in spark.read.parquet(f"{tw}/output").collect())
+    assert runs == [(1, 11), (2, 12)]
