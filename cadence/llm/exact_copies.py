@@ -1,8 +1,9 @@
 """Documents whose texts are equal but for the case of A-Z, by sorting contents.
 
-Spark samples the normalised texts for splitters, range-partitions by them and
-sorts each partition outside memory, so equal texts stand next to each other;
-the window over them compares neighbours in full. A text that holds a large
+Spark samples the heads of the normalised texts for splitters (with a hash of the
+text, for the many that begin alike), range-partitions by them and sorts each
+partition outside memory, so equal texts stand next to each other; the window
+over them compares neighbours in full. A text that holds a large
 share of all rows would fill one partition, so such texts are counted by
 digest first, where copies combine before they move, and are not sorted.
 """
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: A text is sorted unless it holds this share of the rows, so at most so many texts are not.
 HEAVY_SHARE = 1000
+#: Characters of a text that splitters hold; the sample of them goes through the driver.
+HEAD = 32
 #: Fewer copies than this are sorted at any table size.
 HEAVY_ROWS = 500
 
@@ -47,12 +50,14 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     # At most HEAVY_SHARE rows, whatever the table's size.
     heavy = F.broadcast(counts.where(F.col("size") > max(HEAVY_ROWS, docs.count() // HEAVY_SHARE)))
 
-    group = Window.partitionBy("text")
+    group = Window.partitionBy("head", "hash", "text")
     ranked = group.orderBy(F.col("id").desc_nulls_last() if keep == "max" else F.col("id").asc_nulls_last())
     light_rows = (
         rows.join(heavy, "digest", "left_anti")
         .withColumn("text", normalised(F.col("row")[text_col]))
-        .repartitionByRange("text")
+        .withColumn("head", F.left("text", F.lit(HEAD)))
+        .withColumn("hash", F.xxhash64("text"))
+        .repartitionByRange("head", "hash")
         .withColumn("kept", F.row_number().over(ranked) == 1)
         .withColumn("keep_id", F.first("id").over(ranked))
         .withColumn("size", F.count(F.lit(1)).over(group))

@@ -47,4 +47,4 @@ def test_query_equals_sql(spark, size):
 def test_texts_move_once_and_no_python_runs(spark):
     docs = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.01/documents.parquet")
     plan = exact_copies.mark_copies(docs)._jdf.queryExecution().executedPlan().toString()
-    assert "Python" not in plan and "hashpartitioning(_text" not in plan
+    assert "Python" not in plan and "hashpartitioning(head" not in plan
