@@ -9,6 +9,8 @@ all but the first occurrence are removed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,26 +24,37 @@ def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once a row however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def chunks(text: Column, mean_lines: int = MEAN_LINES) -> Column:
     """The chunks of a text as structs of ``line`` (of its first, from 1), ``lines`` (their number) and ``chunk``."""
-    lines = _lines(text)
-    hashes = F.transform(lines, lambda x: F.xxhash64(x))
-
-    def cut_after(line: Column) -> Column:
-        """Whether a chunk ends with a line, by the hashes of it and the two before, shifted by their distance."""
-        before = [F.coalesce(F.get(hashes, line - k - 1), F.lit(0)) for k in (1, 2)]
-        rolling = F.get(hashes, line - 1).bitwiseXOR(F.shiftleft(before[0], 1)).bitwiseXOR(F.shiftleft(before[1], 2))
-        return (F.pmod(rolling, F.lit(mean_lines)) == 0) | (line == F.size(lines))
-
-    ends = F.filter(F.sequence(F.lit(1), F.size(lines)), cut_after)
-    starts = F.concat(F.array(F.lit(1)), F.transform(ends, lambda x: x + 1))
-    spans = F.filter(F.arrays_zip(starts.alias("start"), ends.alias("end")), lambda x: x["end"].isNotNull())
-    return F.transform(
-        spans,
-        lambda x: F.struct(
-            x["start"].alias("line"),
-            (x["end"] - x["start"] + 1).alias("lines"),
-            F.array_join(F.slice(lines, x["start"], x["end"] - x["start"] + 1), "\n").alias("chunk"),
+
+    def ends(lines: Column, hashes: Column) -> Column:
+        """Numbers of the lines that a chunk ends with, by the hashes of each and the two before, shifted by distance."""
+
+        def cut_after(line: Column) -> Column:
+            before = [F.coalesce(F.get(hashes, line - k - 1), F.lit(0)) for k in (1, 2)]
+            rolling = F.get(hashes, line - 1).bitwiseXOR(F.shiftleft(before[0], 1)).bitwiseXOR(F.shiftleft(before[1], 2))
+            return (F.pmod(rolling, F.lit(mean_lines)) == 0) | (line == F.size(lines))
+
+        return F.filter(F.sequence(F.lit(1), F.size(lines)), cut_after)
+
+    def spans(lines: Column, ends: Column) -> Column:
+        def span(end: Column, k: Column) -> Column:
+            start = F.coalesce(F.get(ends, k - 1), F.lit(0)) + 1
+            chunk = F.array_join(F.slice(lines, start, end - start + 1), "\n")
+            return F.struct(start.alias("line"), (end - start + 1).alias("lines"), chunk.alias("chunk"))
+
+        return F.transform(ends, span)
+
+    return _once(
+        _lines(text),
+        lambda lines: _once(
+            F.transform(lines, lambda x: F.xxhash64(x)),
+            lambda hashes: _once(ends(lines, hashes), lambda found: spans(lines, found)),
         ),
     )
 
