@@ -27,14 +27,15 @@ from cadence.llm.storage import stored
 #: What surely is white space to every tokenizer that drops white space.
 CHUNK = re.compile(r"[^ \n\r\t]+")
 #: Chunks that a worker remembers the ids of, and the longest of them.
-REMEMBERED, CHUNK_CHARS = 300_000, 40
+REMEMBERED, CHUNK_CHARS = 800_000, 40
 
 
 class ChunkEncoder:
     """Token ids of whole texts, as little-endian unsigned 32-bit integers.
 
     Where the tokenizer ignores white space, it sees each distinct chunk
-    between white space once, until ``REMEMBERED`` chunks are known.
+    between white space once, until ``REMEMBERED`` chunks are known. Where it
+    also ignores case or splits off a final mark, so do the chunks.
     """
 
     def __init__(self, path: str) -> None:
@@ -43,7 +44,15 @@ class ChunkEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
-        self.apart = self._encode("a b, \n c") == b"".join(map(self._encode, ("a", "b,", "c")))
+        encode = self._encode
+        self.apart = encode("a b, \n c") == b"".join(map(encode, ("a", "b,", "c")))
+        self.caseless = encode("WORDS Ab") == encode("words ab")
+        self.marks = tuple(x for x in ".," if encode(f"words{x}") == encode("words") + encode(x))
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None) or ""
+        ids = self.tokenizer.get_vocab()
+        #: Whether a token ends a word; all False for tokenizers that don't mark that.
+        self.ends = np.zeros(max(ids.values()) + 1, bool)
+        self.ends[[i for x, i in ids.items() if suffix and x.endswith(suffix)]] = True
 
     def _encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -54,18 +63,42 @@ class ChunkEncoder:
         if not self.apart:
             return self._encode(text)
         chunks = CHUNK.findall(text)
-        new = list(dict.fromkeys(x for x in chunks if x not in self.known))
+        new = {x for x in chunks if x not in self.known}
         if len(self.known) + len(new) > REMEMBERED:
             self.known.clear()
-            new = list(dict.fromkeys(chunks))
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update(zip(new, (np.array(x.ids, "<u4").tobytes() for x in found)))
+            new = set(chunks)
+        self._learn(new)
         ids = b"".join(map(self.known.__getitem__, chunks))
         for x in new:
             if len(x) > CHUNK_CHARS:
                 del self.known[x]
         return ids
 
+    def _learn(self, new: set[str]) -> None:
+        whole = {x: self._parts(x) for x in new}
+        words = list({w for parts in whole.values() for w in parts if w not in self.known})
+        found = dict(zip(letters := [w for w in words if w.isalpha()], self._words(letters)))
+        rest = [w for w in words if w not in found]
+        found |= zip(rest, (np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)))
+        self.known |= ((w, ids) for w, ids in found.items() if len(w) <= CHUNK_CHARS)
+        self.known |= {x: b"".join(found[w] if w in found else self.known[w] for w in parts) for x, parts in whole.items()}
+
+    def _parts(self, chunk: str) -> tuple[str, ...]:
+        """The chunk in lower case and its final mark, where the tokenizer treats them so."""
+        word = chunk.lower() if self.caseless and chunk.isascii() else chunk
+        return (word[:-1], word[-1]) if word.endswith(self.marks) and word[:-1].isalpha() else (word,)
+
+    def _words(self, words: list[str]) -> list[bytes]:
+        """Ids of words of letters, found as one text and parted where words end; none where that doesn't work out."""
+        if not words:
+            return []
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        last = np.flatnonzero(self.ends[ids]) + 1
+        if len(last) != len(words):
+            return []
+        data, at = ids.tobytes(), (4 * last).tolist()
+        return [data[a:b] for a, b in zip([0, *at], at)]
+
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> ChunkEncoder:
