@@ -73,7 +73,8 @@ def repeated_chunks(docs: DataFrame, mean_lines: int = MEAN_LINES) -> DataFrame:
     )
     # Copies combine before they move, and only hashes do.
     again = stored(found.groupBy("hash").count().where(F.col("count") > 1).select("hash"), "repeated-hashes")
-    candidates = stored(found.join(again, "hash"), "repeated-chunks")
+    # Merge joins at every size: what is sent to all workers would grow with the corpus.
+    candidates = stored(found.join(again.hint("merge"), "hash"), "repeated-chunks")
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "content", "line")
     first = candidates.groupBy("hash", "chunk").agg(F.min(place).alias("first"))
     return candidates.join(first, ["hash", "chunk"]).where(place != F.col("first")).select("doc_id", "content", "line", "lines")
@@ -95,7 +96,7 @@ def without_repeated_chunks(docs: DataFrame, mean_lines: int = MEAN_LINES) -> Da
     removed = stored(removed, "removed-lines").withColumnsRenamed({"doc_id": "of", "content": "as"})
     rows = docs.select(F.struct(*(docs[c] for c in docs.columns if c != "removed_lines")).alias("row"))
     text = F.col("row")["text"]
-    joined = rows.join(removed, F.col("row")["doc_id"].eqNullSafe(F.col("of")) & (F.xxhash64(text) == F.col("as")), "left")
+    joined = rows.join(removed.hint("merge"), F.col("row")["doc_id"].eqNullSafe(F.col("of")) & (F.xxhash64(text) == F.col("as")), "left")
     lines = F.coalesce("lines", F.array().cast("array<int>"))
     rest = F.filter(_lines(text), lambda _, k: ~F.array_contains(lines, k + 1))
     cleaned = F.when(F.size(lines) == 0, text).otherwise(F.array_join(rest, "\n"))
