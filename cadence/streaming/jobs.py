@@ -77,7 +77,7 @@ def login_monitoring_stream(
             F.lit(True).alias("heartbeat"),
         )
         data = data.unionByName(hb)
-    rows = data.withColumn("wm_time", clamped(F.col("event_time"))).withWatermark("wm_time", delay).select(
+    rows = data.withColumn("wm_time", clamped(F.col("event_time"), F.col("heartbeat"))).withWatermark("wm_time", delay).select(
         "user_id",
         "heartbeat",
         "login_id",
@@ -125,7 +125,7 @@ def order_outcomes_stream(
     lines: DataFrame, heartbeats: DataFrame | None, delay: str = "0 seconds", within: str = "1 minute"
 ) -> DataFrame:
     """Paid and timed-out orders on a stream of raw log lines."""
-    events = order_events(parse_lines(lines)).where(F.col("event_time").isNotNull())
+    events = order_events(parse_lines(lines))
     data = events.select("order_id", "event_type", "event_ms", "event_time", F.lit(False).alias("heartbeat"))
     if heartbeats is not None:
         hb = heartbeats.select(
@@ -136,7 +136,7 @@ def order_outcomes_stream(
             F.lit(True).alias("heartbeat"),
         )
         data = data.unionByName(hb)
-    rows = data.withColumn("wm_time", clamped(F.col("event_time"))).withWatermark("wm_time", delay).select(
+    rows = data.withColumn("wm_time", clamped(F.col("event_time"), F.col("heartbeat"))).withWatermark("wm_time", delay).select(
         "order_id",
         "heartbeat",
         "event_ms",
@@ -226,7 +226,7 @@ def threshold_runs_stream(
         )
         data = data.unionByName(hb)
     rows = (
-        data.withColumn("wm_time", clamped(F.col("rowtime")))
+        data.withColumn("wm_time", clamped(F.col("rowtime"), F.col("heartbeat")))
         .withWatermark("wm_time", delay)
         .select("symbol", "heartbeat", "id", "price", micros("rowtime").alias("event_us"), "wm_time")
     )

@@ -29,13 +29,21 @@ log = logging.getLogger("cadence.streaming")
 # nanosecond timestamps only up to April 2262); heartbeat rows carry it.
 CLAMP_EPOCH_S = 9_183_110_400
 HEARTBEAT_EPOCH_S = [CLAMP_EPOCH_S, CLAMP_EPOCH_S]
+# 2100-01-01 UTC: later event times are taken for errors, such as milliseconds
+# read as seconds, and don't move the watermark.
+HORIZON_EPOCH_S = 4_102_444_800
 
 
-def clamped(ts):
-    """The event time the watermark runs on: the true time, at most the clamp."""
+def clamped(ts, heartbeat, horizon_epoch_s: int = HORIZON_EPOCH_S):
+    """The event time the watermark runs on, or NULL beyond the horizon.
+
+    A row without it is processed like any other and never late, but does not
+    make later rows late. Heartbeats always count.
+    """
     from pyspark.sql import functions as F
 
-    return F.least(ts, F.timestamp_seconds(F.lit(CLAMP_EPOCH_S)))
+    plausible = ts.between(F.timestamp_seconds(F.lit(0)), F.timestamp_seconds(F.lit(horizon_epoch_s)))
+    return F.when(heartbeat | plausible, F.least(ts, F.timestamp_seconds(F.lit(CLAMP_EPOCH_S))))
 
 
 def due_limit_us(delay_us: int) -> int:

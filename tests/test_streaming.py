@@ -113,6 +113,23 @@ def test_live_order_job_stops_and_resumes(spark, tmp_path):
     assert rows == [("pay", "1"), ("timeout", "2")]
 
 
+def test_time_in_milliseconds_makes_no_later_line_late(spark, tmp_path):
+    src, work = tmp_path / "log", str(tmp_path / "work")
+    src.mkdir()
+    batches = [["1,create,,1709251200", "9,create,,1709251200000"], ["1,pay,t1,1709251230", "2,create,,1709251300"]]
+    for k, lines in enumerate(batches):
+        (src / f"{k}.log").write_text("\n".join(lines) + "\n")
+        q = S.start_order_outcomes(spark, str(src), work, delay="1 day", interval="1 second")
+        q.processAllAvailable()
+        q.stop()
+    (src / "2.log").write_text("3,create,,1709999999\n")
+    q = S.start_order_outcomes(spark, str(src), work, delay="1 day", interval="1 second")
+    q.processAllAvailable()
+    q.stop()
+    rows = sorted((r.label, r.order_id) for r in spark.read.parquet(f"{work}/output").collect())
+    assert rows == [("pay", "1"), ("timeout", "2")]
+
+
 def test_live_login_and_price_jobs_stop_and_resume(spark, tmp_path):
     # Made-up login rows and ticks arriving as Parquet files while the jobs run.
     logins_in, ticks_in = tmp_path / "logins", tmp_path / "ticks"
