@@ -50,12 +50,13 @@ def local_datetime_text(ts: str | Column) -> Column:
     c = _c(ts)
     us = F.pmod(micros(c), F.lit(60_000_000))
     frac = F.pmod(micros(c), F.lit(1_000_000))
+    whole, digits = utc_text(c), F.lpad(frac.cast("string"), 6, "0")
     return (
         F.when(c.isNull(), F.lit("null"))
-        .when(us == 0, utc_text(c, "yyyy-MM-dd'T'HH:mm"))
-        .when(frac == 0, utc_text(c, "yyyy-MM-dd'T'HH:mm:ss"))
-        .when(F.pmod(frac, F.lit(1000)) == 0, utc_text(c, "yyyy-MM-dd'T'HH:mm:ss.SSS"))
-        .otherwise(utc_text(c, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"))
+        .when(us == 0, F.regexp_replace(whole, ":00$", ""))
+        .when(frac == 0, whole)
+        .when(F.pmod(frac, F.lit(1000)) == 0, F.concat(whole, F.lit("."), F.substring(digits, 1, 3)))
+        .otherwise(F.concat(whole, F.lit("."), digits))
     )
 
 

@@ -70,14 +70,16 @@ def utc_date(ts: str | Column) -> Column:
     return F.date_from_unix_date(F.floor(micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
-def utc_text(ts: str | Column, pattern: str) -> Column:
-    """Format an instant as UTC wall-clock text with a datetime pattern.
+def utc_text(ts: str | Column) -> Column:
+    """An instant as UTC date and time to the second, such as ``2024-03-01T10:00:01``.
 
-    ``date_format`` renders in the session zone, so the instant is first
-    shifted by that zone's offset; the result is the same in every session.
+    The time is counted from the epoch without a zone, so clock changes in the
+    session's zone don't matter.
     """
-    c = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_format(F.to_utc_timestamp(c, F.current_timezone()), pattern)
+    seconds = F.floor(micros(ts) / F.lit(1_000_000))
+    days = F.floor(seconds / F.lit(86_400))
+    since = F.make_dt_interval(days.cast("int"), F.lit(0), F.lit(0), (seconds - days * 86_400).cast("decimal(18,6)"))
+    return F.translate((F.lit("1970-01-01").cast("timestamp_ntz") + since).cast("string"), " ", "T")
 
 
 def parse_utc_datetime(text: str | Column, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
@@ -86,4 +88,4 @@ def parse_utc_datetime(text: str | Column, pattern: str = "yyyy-MM-dd HH:mm:ss")
     NULL when the text does not match the pattern.
     """
     c = F.col(text) if isinstance(text, str) else text
-    return F.from_utc_timestamp(F.try_to_timestamp(c, F.lit(pattern)), F.current_timezone())
+    return F.try_to_timestamp(F.concat(c, F.lit(" +0000")), F.lit(f"{pattern} xx"))

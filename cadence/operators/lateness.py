@@ -4,9 +4,8 @@ A row's high mark is the largest event time among rows that arrived strictly
 before it. A window ordered over the whole table would run in one task, so
 the arrival order is cut into chunks by a deterministic function of the
 arrival key (a time slice of ``received_at``, a range of ids). Each chunk
-computes a running maximum of its own; the maxima of all earlier chunks come
-from a per-chunk summary, one row per chunk, whose running maximum is joined
-back. The chunk of a row depends only on its own arrival key, so any
+computes a running maximum of its own; the maximum of all earlier chunks comes
+from a summary with one row per chunk and is joined back. The chunk of a row depends only on its own arrival key, so any
 recomputation after a lost executor gives the same chunks.
 """
 
@@ -48,11 +47,16 @@ def high_mark(
         frame = w.rangeBetween(Window.unboundedPreceding, -1)
     data = data.withColumn("_local", F.max(value).over(frame))
 
-    # One row per chunk; the running maximum over chunks is a small window.
+    # Chunk numbers form a tree of four levels by their bits. What lies before a
+    # chunk is what lies left of it, or of a node above it, under the same parent:
+    # at most 65,536 nodes, so no task sees all chunks.
     per_chunk = df.withColumn("_chunk", chunk.cast("long")).groupBy("_chunk").agg(F.max(value).alias("_cmax"))
-    before = per_chunk.select(
-        "_chunk",
-        F.max("_cmax").over(Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)).alias("_prior"),
-    )
+    placed = per_chunk.select("*", F.explode(F.array(*map(F.lit, (0, 16, 32, 48)))).alias("_level"))
+    placed = placed.withColumn("_node", F.expr("shiftright(_chunk, _level)"))
+    parent = F.when(F.col("_level") < 48, F.shiftright("_node", 16)).otherwise(0)
+    left = Window.partitionBy("_level", parent).orderBy("_node").rowsBetween(Window.unboundedPreceding, -1)
+    nodes = placed.groupBy("_level", "_node").agg(F.max("_cmax").alias("_nmax"))
+    nodes = nodes.select("_level", "_node", F.max("_nmax").over(left).alias("_left")).where("_left IS NOT NULL")
+    before = placed.join(nodes, ["_level", "_node"]).groupBy("_chunk").agg(F.max("_left").alias("_prior"))
     out = data.join(before, on="_chunk", how="left")
     return out.withColumn(name, F.greatest(F.col("_local"), F.col("_prior"))).drop("_chunk", "_local", "_prior")

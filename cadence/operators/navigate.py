@@ -60,59 +60,63 @@ def _keyed(df: DataFrame, key: Sequence[str]) -> tuple[DataFrame, list[str]]:
     return df, cols
 
 
+#: Rows sampled for each slice; more make slices more even.
+SAMPLES = 32
+
+
 def split_keys(
     df: DataFrame,
     key: Sequence[str],
+    order: Sequence[Column],
     time_value: Column,
-    min_rows: int = 100_000,
-    max_keys: int = 100_000,
     target_rows: int = 1_000_000,
+    max_slices: int = 100_000,
 ) -> DataFrame:
-    """Keys big enough to spread, with the bucket width that spreads them.
-
-    A key is spread when it has at least ``max(min_rows, total / max_keys)``
-    rows; at most ``max_keys`` keys can reach that, so the result is small
-    enough to broadcast at any data size. Its time range (of the long
-    ``time_value``) is cut into ``ceil(rows / target_rows)`` equal slices,
-    so a bucket holds about ``target_rows`` rows when arrivals are even.
-    Columns: the key columns, ``_t0`` (first time) and ``_width``.
-    Counting combines map-side, so a hot key costs no more than any other.
+    """Keys too big for one task, with the times that cut them into slices.
+
+    About ``SAMPLES`` of every ``target_rows`` rows are sampled by a hash of key
+    and ``order``, and a key is cut at every so many of its own samples. Slices
+    thus follow the rows, however unevenly they lie in time, and a recomputation
+    gives the same ones. Beyond ``max_slices`` times ``target_rows`` rows in all,
+    slices grow instead of their number, so the result stays small enough to
+    broadcast. Columns: the key columns and ``_cuts``, ascending.
     """
-    stats = df.groupBy(*key).agg(
-        F.count(F.lit(1)).alias("_cnt"), F.min(time_value).alias("_t0"), F.max(time_value).alias("_t1")
-    )
-    total = df.agg(F.count(F.lit(1))).scalar()
-    bound = F.greatest(F.lit(min_rows).cast("double"), total / F.lit(max_keys))
-    slices = F.ceil(F.col("_cnt") / F.lit(max(target_rows, 1)))
-    # Doubles cannot overflow on extreme times; the slice index only has to
-    # be non-decreasing in time, which rounding preserves.
-    span = F.col("_t1").cast("double") - F.col("_t0").cast("double") + 1
-    width = F.greatest(F.lit(1.0), F.ceil(span / slices).cast("double"))
-    return stats.where(F.col("_cnt") >= bound).select(*key, "_t0", width.alias("_width"))
+    each = min(SAMPLES, target_rows)
+    rows = F.greatest(F.lit(float(target_rows)), df.agg(F.count(F.lit(1))).scalar() / F.lit(max_slices))
+    place = F.xxhash64(*key, *order)
+    sampled = df.where(F.pmod(place, F.lit(1 << 30)) < F.lit(float(each << 30)) / rows)
+    # Copies of one row share their place and cannot be told apart, so they count once.
+    times = sampled.select(*key, time_value.alias("_t"), place.alias("_place")).distinct()
+    times = times.groupBy(*key).agg(F.sort_array(F.collect_list("_t")).alias("_times"))
+    cuts = F.filter("_times", lambda _, i: (i + 1) % each == 0)
+    return times.select(*key, cuts.alias("_cuts")).where(F.size("_cuts") > 0)
 
 
 def mark_split(
     df: DataFrame,
     key: Sequence[str],
+    order: Sequence[Column],
     time_value: Column,
-    min_rows: int = 100_000,
-    max_keys: int = 100_000,
     target_rows: int = 1_000_000,
+    max_slices: int = 100_000,
 ) -> DataFrame:
     """Add ``_split`` (the key is spread) and ``_bucket`` (the row's time slice, 0 if not)."""
-    hot = split_keys(df, key, time_value, min_rows, max_keys, target_rows)
-    hot = hot.select(
-        *[F.col(k).alias(f"_sk{i}") for i, k in enumerate(key)], "_t0", "_width", F.lit(True).alias("_split")
-    )
+    hot = split_keys(df, key, order, time_value, target_rows, max_slices)
+    hot = hot.select(*[F.col(k).alias(f"_sk{i}") for i, k in enumerate(key)], "_cuts", F.lit(True).alias("_split"))
     cond = None
     for i, k in enumerate(key):
         c = df[k].eqNullSafe(hot[f"_sk{i}"])
         cond = c if cond is None else cond & c
     out = df.join(F.broadcast(hot), on=cond, how="left")
     out = out.withColumn("_split", F.coalesce(F.col("_split"), F.lit(False)))
-    offset = time_value.cast("double") - F.col("_t0").cast("double")
-    bucket = F.when(F.col("_split"), F.floor(offset / F.col("_width"))).otherwise(F.lit(0))
-    return out.withColumn("_bucket", bucket.cast("long")).drop(*[f"_sk{i}" for i in range(len(key))], "_t0", "_width")
+
+    def past(cuts: Column, step: Column) -> Column:
+        return F.when(F.get("_cuts", cuts + step - 1) < time_value, cuts + step).otherwise(cuts)
+
+    # The number of cuts before the row, by binary search.
+    steps = F.array(*(F.lit(1 << k) for k in reversed(range(20))))
+    bucket = F.when(F.col("_split"), F.aggregate(steps, F.lit(0), past)).otherwise(F.lit(0))
+    return out.withColumn("_bucket", bucket.cast("long")).drop(*[f"_sk{i}" for i in range(len(key))], "_cuts")
 
 
 def navigate(

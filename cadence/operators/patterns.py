@@ -30,22 +30,18 @@ from pyspark.sql import functions as F
 from cadence.functions.time import duration_us, micros
 from cadence.operators.navigate import mark_split, navigate
 
-# Keys with fewer rows than this stay whole (one task each); larger keys are
-# spread over time buckets. Tune to what one task sorts comfortably.
-SPLIT_ROWS = 100_000
-# Rows per bucket aimed at when a key is spread.
+# Keys with clearly more rows than this are spread over time slices of about
+# this many; others stay whole. Tune to what one task sorts comfortably.
 TARGET_ROWS = 1_000_000
-# Upper bound on how many keys are spread, which bounds the broadcast key set.
-MAX_SPLIT_KEYS = 100_000
 
 
 @dataclass(frozen=True)
 class Keyed:
     """How events form sequences: key columns, time column, tie-break columns.
 
-    Keys with at least :data:`SPLIT_ROWS` rows are spread over time slices
-    of about :data:`TARGET_ROWS` rows each; smaller keys stay whole. That
-    changes parallelism, never results.
+    Keys with more than :data:`TARGET_ROWS` rows are spread over time slices
+    of about that many each; smaller keys stay whole. That changes
+    parallelism, never results.
     """
 
     key: tuple[str, ...]
@@ -73,9 +69,9 @@ def spread_navigate(
     ``time_value`` is a long that orders like ``order`` (epoch microseconds
     or milliseconds). Keys below the split size form one bucket each, so they
     need no cross-bucket summary; big keys, a broadcast set of bounded size,
-    are cut into slices sized from their own row count and time range.
+    are cut into slices of about equally many rows.
     """
-    marked = mark_split(data, list(key), time_value, SPLIT_ROWS, MAX_SPLIT_KEYS, TARGET_ROWS)
+    marked = mark_split(data, list(key), order, time_value, TARGET_ROWS)
     return navigate(
         marked, key=list(key), order=order, bucket=F.col("_bucket"), fields=fields, split=F.col("_split"), **nav
     )

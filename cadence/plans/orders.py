@@ -126,14 +126,17 @@ SELECT order_id, create_ms, pay_ms, pay_ms - create_ms AS delay_ms FROM m
 
 
 def first_payment(events: DataFrame) -> DataFrame:
-    """Every creation with its order's first later payment (no bound) and the delay."""
+    """Every creation with its order's first later payment (no bound) and the delay.
+
+    A delay too long for a BIGINT is NULL, with the payment's time still given.
+    """
     nav = order_sequence(events, ["event_ms"], later={"pay": is_exactly("event_type", "pay")})
     creates = nav.where(is_exactly("event_type", "create"))
     return creates.select(
         "order_id",
         F.col("event_ms").alias("create_ms"),
         F.col("pay.event_ms").alias("pay_ms"),
-        (F.col("pay.event_ms") - F.col("event_ms")).alias("delay_ms"),
+        F.try_subtract(F.col("pay.event_ms"), F.col("event_ms")).alias("delay_ms"),
     )
 
 
@@ -143,17 +146,20 @@ def first_payment_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def outcomes(events: DataFrame, within: str = "1 minute") -> DataFrame:
-    """Paid (label ``pay``) and timed-out (label ``timeout``) creations."""
+    """Paid (label ``pay``) and timed-out (label ``timeout``) creations.
+
+    A deadline too late for a BIGINT is NULL, and missing from the outcome's text.
+    """
     bound_ms = duration_us(within) // 1000
     fp = first_payment(events)
     paid = F.col("delay_ms").isNotNull() & (F.col("delay_ms") < bound_ms)
-    end_ms = F.when(paid, F.col("pay_ms")).otherwise(F.col("create_ms") + F.lit(bound_ms))
+    end_ms = F.when(paid, F.col("pay_ms")).otherwise(F.try_add(F.col("create_ms"), F.lit(bound_ms).cast("bigint")))
     return fp.select(
         F.when(paid, F.lit("pay")).otherwise(F.lit("timeout")).alias("label"),
         "order_id",
         "create_ms",
         end_ms.alias("end_ms"),
-        F.when(paid, F.lit("payed")).otherwise(F.concat(F.lit("timeout: "), end_ms.cast("string"))).alias("outcome"),
+        F.when(paid, F.lit("payed")).otherwise(F.concat_ws("", F.lit("timeout: "), end_ms.cast("string"))).alias("outcome"),
     )
 
 
@@ -228,11 +234,15 @@ FROM ({OUTCOMES_SQL}) GROUP BY 1, 2
 """
 
 
+def _day(ms: str) -> Column:
+    """UTC day of epoch milliseconds; NULL if a DATE cannot hold it."""
+    return F.date_from_unix_date(F.floor(F.col(ms) / F.lit(86_400_000)).try_cast("int"))
+
+
 def daily(events: DataFrame) -> DataFrame:
-    """Paid and timed-out creations per UTC day of creation."""
+    """Paid and timed-out creations per UTC day of creation; days that no DATE can hold count as NULL."""
     o = outcomes(events)
-    day = F.date_from_unix_date(F.floor(F.col("create_ms") / F.lit(86_400_000)).cast("int"))
-    return o.groupBy(day.alias("day"), "label").agg(F.count(F.lit(1)).alias("n_orders"))
+    return o.groupBy(_day("create_ms").alias("day"), "label").agg(F.count(F.lit(1)).alias("n_orders"))
 
 
 def daily_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -353,26 +363,28 @@ def funnel_daily(events: DataFrame, within: str = "1 minute") -> DataFrame:
     """Per UTC day: creations, paid in time, paid late, never paid, orphan payments.
 
     Creations count on their creation day, orphan payments on their payment
-    day. Both sides are mergeable aggregates; the join is on one row per day.
+    day; days that no DATE can hold count as NULL. One walk over each order's
+    events finds both, and the counts combine before they move.
     """
     bound_ms = duration_us(within) // 1000
-
-    def day(ms: str) -> Column:
-        return F.date_from_unix_date(F.floor(F.col(ms) / F.lit(86_400_000)).cast("int"))
-
-    fp = first_payment(events)
-    created = fp.groupBy(day("create_ms").alias("day")).agg(
-        F.count(F.lit(1)).alias("n_created"),
-        F.count(F.when(F.col("delay_ms") < bound_ms, 1)).alias("n_paid_in_time"),
-        F.count(F.when(F.col("delay_ms") >= bound_ms, 1)).alias("n_paid_late"),
-        F.count(F.when(F.col("delay_ms").isNull(), 1)).alias("n_never_paid"),
-    )
-    orphans = payments_without_order(events).groupBy(day("pay_ms").alias("day")).agg(
-        F.count(F.lit(1)).alias("n_orphan_payments")
-    )
-    counts = ["n_created", "n_paid_in_time", "n_paid_late", "n_never_paid", "n_orphan_payments"]
-    return created.join(orphans, on="day", how="full").select(
-        "day", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts]
+    created, paying = is_exactly("event_type", "create"), is_exactly("event_type", "pay")
+    nav = order_sequence(events, ["event_ms"], later={"pay": paying}, earlier={"created": created})
+    paid = F.col("pay").isNotNull()
+    in_time = paid & F.coalesce(F.try_subtract(F.col("pay.event_ms"), F.col("event_ms")) < bound_ms, F.lit(False))
+
+    def count(condition: Column, name: str) -> Column:
+        return F.count(F.when(condition, 1)).alias(name)
+
+    return (
+        nav.where(created | (paying & F.col("created").isNull()))
+        .groupBy(_day("event_ms").alias("day"))
+        .agg(
+            count(created, "n_created"),
+            count(created & in_time, "n_paid_in_time"),
+            count(created & paid & ~in_time, "n_paid_late"),
+            count(created & ~paid, "n_never_paid"),
+            count(paying, "n_orphan_payments"),
+        )
     )
 
 

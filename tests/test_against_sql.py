@@ -59,13 +59,12 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("scale,split", [("sf0.001", None), ("odd", None), ("odd", 0)], ids=["sf0.001", "odd", "odd-split"])
+@pytest.mark.parametrize("scale,split", [("sf0.001", False), ("odd", False), ("odd", True)], ids=["sf0.001", "odd", "odd-split"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_equals_sql(spark, monkeypatch, job, sql, scale, split):
-    if split is not None:
-        # Spread every key into slices of about 20 rows.
-        monkeypatch.setattr(patterns, "SPLIT_ROWS", split)
-        monkeypatch.setattr(patterns, "TARGET_ROWS", 20)
+    if split:
+        # Spread every key into slices of about three rows.
+        monkeypatch.setattr(patterns, "TARGET_ROWS", 3)
     folder = tables_dir(scale)
     df = job(spark, folder)
     got = spark_rows(df)

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from cadence.functions.render import inserted_row_text, login_event_text, order_outcome_text
+from cadence.functions.render import inserted_row_text, local_datetime_text, login_event_text, order_outcome_text
 from cadence.functions.time import duration_us, utc_date
 from cadence.sources.order_log import order_events, order_rejects, parse_lines
 
@@ -87,20 +87,29 @@ def test_rendering_and_dates_ignore_session_zone(spark, zone):
         line = df.select(inserted_row_text("s", "id", "a", "t1", "t2", timestamps=("t1", "t2"))).first()[0]
         assert line == "+I[null, 7, 13, 2024-03-01T10:00:01, 2024-03-01T10:01]"
         assert df.select(utc_date(F.col("t1"))).first()[0] == dt.date(2024, 3, 1)
+        # Clocks in Los Angeles skip this time of day; fractions and times before 1970 are exact.
+        times = [1710037805000000, 1710037805120000, 1710037805000007, -1]
+        texts = spark.createDataFrame([(t,) for t in times], "t long").select(local_datetime_text(F.timestamp_micros("t")))
+        assert [r[0] for r in texts.collect()] == [
+            "2024-03-10T02:30:05",
+            "2024-03-10T02:30:05.120",
+            "2024-03-10T02:30:05.000007",
+            "1969-12-31T23:59:59.999999",
+        ]
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
 
 
-@pytest.mark.parametrize("zone", ["UTC", "Asia/Kolkata"])
+@pytest.mark.parametrize("zone", ["UTC", "America/Los_Angeles", "Asia/Kolkata"])
 def test_parse_utc_datetime(spark, zone):
     from cadence.functions.time import parse_utc_datetime
 
     old = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", zone)
     try:
-        df = spark.createDataFrame([("2021-12-10 10:00:01",), ("not a time",)], "s string")
+        df = spark.createDataFrame([("2021-12-10 10:00:01",), ("2024-03-10 02:30:05",), ("not a time",)], "s string")
         got = [r[0] for r in df.select(F.unix_micros(parse_utc_datetime("s"))).collect()]
-        assert got == [1639130401000000, None]
+        assert got == [1639130401000000, 1710037805000000, None]
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
 

@@ -146,8 +146,8 @@ EVENTS = st.lists(
 def test_results_do_not_depend_on_slicing(spark, events, target):
     rows = [(i, k, typ, t * 1_000_000, 1) for i, (k, typ, t) in enumerate(events)]
     df = spark.createDataFrame(rows, SCHEMA).withColumn("ts", F.timestamp_micros("t")).repartition(3)
-    old = (patterns.SPLIT_ROWS, patterns.TARGET_ROWS)
-    patterns.SPLIT_ROWS, patterns.TARGET_ROWS = 0, target
+    old = patterns.TARGET_ROWS
+    patterns.TARGET_ROWS = target
     try:
         out = patterns.spread_navigate(
             df,
@@ -176,5 +176,5 @@ def test_results_do_not_depend_on_slicing(spark, events, target):
             ).collect()
         }
     finally:
-        patterns.SPLIT_ROWS, patterns.TARGET_ROWS = old
+        patterns.TARGET_ROWS = old
     assert got == brute(pd.DataFrame(rows, columns=["id", "k", "typ", "t", "v"]))

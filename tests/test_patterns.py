@@ -13,6 +13,7 @@ from cadence.plans import logins as L
 from cadence.plans import orders as O
 from cadence.plans import prices as P
 from cadence.sources.logins import quarantine
+from cadence.sources.order_log import order_events, parse_lines
 
 BASE = dt.datetime(2024, 1, 1)  # naive UTC: the test session runs in UTC
 BASE_MS = 1_704_067_200_000
@@ -203,6 +204,20 @@ def test_two_creations_share_one_payment_and_second_payment_ignored(spark):
     assert sorted((r.create_ms % 100000, r.end_ms % 100000) for r in paid) == [(0, 2000), (1000, 2000)]
 
 
+def test_extreme_order_times_keep_every_creation(spark):
+    # Made-up log lines: one stamped in microseconds, two at the ends of what milliseconds can hold.
+    last = 9_223_372_036_854_775
+    lines = ["1,create,,1700000000000000", f"2,create,,{last}", f"3,create,,-{last}", f"3,pay,t,{last}", f"4,pay,t,{last}"]
+    events = order_events(parse_lines(spark.createDataFrame([(x,) for x in lines], "line string")))
+    got = {r.order_id: (r.label, r.end_ms, r.outcome) for r in O.outcomes(events).collect()}
+    assert got["1"][:2] == ("timeout", 1_700_000_000_000_060_000)
+    assert got["2"] == ("timeout", None, "timeout: ")
+    assert got["3"][0] == "timeout" and len(got) == 3
+    assert [(r.day, r.label, r.n_orders) for r in O.daily(events).collect()] == [(None, "timeout", 3)]
+    funnel = [tuple(r) for r in O.funnel_daily(events).collect()]
+    assert funnel == [(None, 3, 0, 1, 2, 1)]
+
+
 # --- price runs --------------------------------------------------------------
 
 REF_PRICES = [11, 16, 13, 15, 14, 19, 23, 22, 25, 11, 15, 19, 25, 19, 15, 19, 15]

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 import cadence.operators.patterns as patterns
-from cadence.operators.navigate import split_keys
+from cadence.operators.navigate import mark_split, split_keys
 from cadence.plans import logins as L
 from cadence.sources.synthetic import synthetic_logins
 from oracle import diff, duck_rows, spark_rows
@@ -15,12 +15,11 @@ def test_hot_account_is_split_and_results_exact(spark, tmp_path, monkeypatch):
     gen.write.parquet(f"{folder}/login_events.parquet")
     logins = spark.read.parquet(f"{folder}/login_events.parquet")
 
-    monkeypatch.setattr(patterns, "SPLIT_ROWS", 2_000)
     monkeypatch.setattr(patterns, "TARGET_ROWS", 500)
-    hot = split_keys(logins, ["user_id"], F.unix_micros("event_time"), 2_000, target_rows=500).collect()
+    order = [F.col("event_time"), F.col("login_id")]
+    hot = split_keys(logins, ["user_id"], order, F.unix_micros("event_time"), target_rows=500).collect()
     assert [r.user_id for r in hot] == [424242]
-    span = 30_000 * 40 * 1000
-    assert 15 <= span / hot[0]._width <= 25
+    assert 15 <= len(hot[0]._cuts) <= 25
 
     for job, sql in [
         (L.failed_twice_query, L.FAILED_TWICE_SQL),
@@ -33,6 +32,17 @@ def test_hot_account_is_split_and_results_exact(spark, tmp_path, monkeypatch):
         assert got == want, diff(got, want)
 
 
+def test_slices_hold_equally_many_rows_despite_bursts_and_far_times(spark):
+    # Half of the rows come within a tenth of a second, and one lies far in the future.
+    time = F.when(F.col("id") == 0, 1 << 60).when(F.col("id") < 100_000, F.col("id") * 1_000_000).otherwise(F.col("id"))
+    rows = spark.range(200_000).select(F.lit(7).alias("key"), "id", time.alias("t"))
+    slices = mark_split(rows, ["key"], [F.col("t"), F.col("id")], F.col("t"), target_rows=10_000).groupBy("_bucket")
+    sizes = {r._bucket: (r.n, r.first, r.last) for r in slices.agg(F.count("*").alias("n"), F.min("t").alias("first"), F.max("t").alias("last")).collect()}
+    assert len(sizes) >= 15 and max(n for n, _, _ in sizes.values()) < 20_000
+    ends = [x for k in sorted(sizes) for x in sizes[k][1:]]
+    assert ends == sorted(ends)
+
+
 def test_generator_is_deterministic(spark):
     a = synthetic_logins(spark, 5_000, hot_share=0.3, partitions=3)
     b = synthetic_logins(spark, 5_000, hot_share=0.3, partitions=7)
