@@ -196,3 +196,52 @@ def runs_closed_by(
         # nothing) minus the running sum before the start.
         out = out.withColumn("loop_sum", end["_vsum"] - F.col("_vsum") + F.coalesce(value, F.lit(0)))
     return out
+
+
+@dataclass(frozen=True)
+class Step:
+    """One step of a :func:`chain`: the event right after the last one or, if ``skips``, the first later one that qualifies."""
+
+    name: str
+    condition: Column
+    skips: bool = False
+
+
+def chain(
+    events: DataFrame, seq: Keyed, steps: Sequence[Step], fields: Sequence[str], within: str | None = None
+) -> DataFrame:
+    """Matches of strict and relaxed steps in any order, one for each event that meets the first step.
+
+    The first step is the row itself; each other step is a struct column of the
+    step's name with ``fields`` and the time. A relaxed step binds the first later
+    event that meets its condition and looks no further if the steps after it fail.
+    ``within`` bounds the last event's time minus the first's. Steps are bound from
+    the last to the first, each in one navigation, so matches are never enumerated.
+    """
+    data = events.withColumns({f"_step{k}": F.coalesce(s.condition, F.lit(False)) for k, s in enumerate(steps)})
+    bound: list[str] = []
+    for k in range(len(steps) - 1, 0, -1):
+        step, meets = steps[k], F.col(f"_step{k}")
+        if k == 1 and step.skips:
+            data = data.where(meets | F.col("_step0"))  # nothing else can be part of a match
+        nav = walk(
+            data,
+            seq,
+            [*fields, f"_step{k}", *bound],
+            lead=0 if step.skips else 1,
+            later={"_found": meets} if step.skips else None,
+        )
+        found = F.col("_found" if step.skips else "next_1")
+        whole = F.coalesce(found[f"_step{k}"], F.lit(False))
+        if bound:
+            whole = whole & found[bound[0]].isNotNull()
+        event = F.struct(*[found[f].alias(f) for f in dict.fromkeys([*fields, seq.time])])
+        columns = {step.name: F.when(whole, event)} | {name: F.when(whole, found[name]) for name in bound}
+        data = nav.withColumns(columns).drop("pos", "_found", "next_1")
+        bound = [step.name, *bound]
+    matched = F.col("_step0")
+    if bound:
+        matched = matched & F.col(bound[0]).isNotNull()
+        if within is not None:
+            matched = matched & gap_under(F.col(seq.time), F.col(bound[-1])[seq.time], within)
+    return data.where(matched).drop(*(f"_step{k}" for k in range(len(steps))))

@@ -17,12 +17,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.functions.predicates import is_exactly, starts_with
+from cadence.functions.predicates import flag, is_exactly, starts_with
 from cadence.functions.render import login_event_text
 from cadence.functions.time import duration_us, micros, time_bucket, utc_date
 from cadence.operators.lateness import high_mark
 from cadence.operators.outputs import write_labelled, write_table, write_text
-from cadence.operators.patterns import Keyed, deadline, gap_under, runs_closed_by, strict_chain, strict_timeouts, walk
+from cadence.operators.patterns import (
+    Keyed,
+    Step,
+    chain,
+    deadline,
+    gap_under,
+    runs_closed_by,
+    strict_chain,
+    strict_timeouts,
+    walk,
+)
 from cadence.operators.skipping import first_per_close
 from cadence.session import fresh_dir
 from cadence.sources.logins import orderable, quarantine, read_login_events
@@ -791,3 +801,130 @@ def export_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = fresh_dir(spark, "login_export")
     write_text(lines.select("line"), out)
     return lines
+
+
+# --- takeovers and accounts under attack -------------------------------------
+
+TAKEOVER_SQL = """
+WITH s AS (
+  SELECT user_id, login_id, event_type, event_time, row_number() OVER w AS pos,
+         lead(login_id) OVER w AS next_id, lead(event_type) OVER w AS next_type, lead(event_time) OVER w AS next_time,
+         count(*) FILTER (event_type = 'success') OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS era
+  FROM login_events WHERE event_time IS NOT NULL
+  WINDOW w AS (PARTITION BY user_id ORDER BY event_time, login_id)
+)
+SELECT f.user_id, count(*) AS n_failures, arg_min(f.login_id, f.pos) AS first_fail_id, min(f.event_time) AS first_fail_time,
+       any_value(s.login_id) AS success_id, s.next_id AS reset_id, any_value(s.next_time) AS reset_time
+FROM s JOIN s f ON f.user_id IS NOT DISTINCT FROM s.user_id AND f.era = s.era
+WHERE s.event_type = 'success' AND s.next_type = 'password_reset' AND starts_with(f.event_type, 'fail')
+  AND epoch_us(s.next_time) - epoch_us(f.event_time) < 86400000000
+GROUP BY f.user_id, s.next_id
+"""
+
+
+def takeover_alerts(
+    logins: DataFrame,
+    failure: Column | None = None,
+    success: Column | None = None,
+    reset: Column | None = None,
+    within: str = "1 day",
+) -> DataFrame:
+    """Failures, later a success, and directly after it a password reset.
+
+    One row per reset with a failure under ``within`` before it whose first
+    later success is the one that the reset follows. By default every type that
+    begins with ``fail`` is a failure.
+    """
+    steps = [
+        Step("failure", failure if failure is not None else starts_with("event_type", "fail")),
+        Step("success", success if success is not None else is_exactly("event_type", "success"), skips=True),
+        Step("reset", reset if reset is not None else is_exactly("event_type", "password_reset")),
+    ]
+    matches = chain(logins, logins_keyed(), steps, ["login_id"], within=within)
+    first = F.min(F.struct("event_time", "login_id"))
+    return (
+        matches.groupBy("user_id", "success", "reset")
+        .agg(F.count(F.lit(1)).alias("n_failures"), first.alias("first"))
+        .select(
+            "user_id",
+            "n_failures",
+            F.col("first.login_id").alias("first_fail_id"),
+            F.col("first.event_time").alias("first_fail_time"),
+            F.col("success.login_id").alias("success_id"),
+            F.col("reset.login_id").alias("reset_id"),
+            F.col("reset.event_time").alias("reset_time"),
+        )
+    )
+
+
+def takeover_alerts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Likely account takeovers within a day."""
+    return takeover_alerts(_table(spark, tables_dir))
+
+
+ATTACKED_ACCOUNTS_SQL = f"""
+WITH e AS (SELECT user_id, count(*) AS n_events FROM login_events WHERE event_time IS NOT NULL GROUP BY user_id),
+m AS (
+  SELECT user_id, count(*) FILTER (pattern = 'failed_twice' AND outcome = 'warning') AS n_failed_twice,
+         count(*) FILTER (outcome = 'timeout') AS n_timeouts, count(*) FILTER (pattern = 'fail_then_success') AS n_fail_then_success
+  FROM ({MONITORING_SQL}) GROUP BY user_id
+),
+w AS (
+  SELECT *, sum(CASE WHEN begin_login_id = before THEN 0 ELSE 1 END) OVER (PARTITION BY user_id ORDER BY event_time, login_id) AS burst
+  FROM (SELECT *, lag(login_id) OVER (PARTITION BY user_id ORDER BY event_time, login_id) AS before FROM ({FAILED_TWICE_SQL}))
+),
+b AS (
+  SELECT user_id, count(*) AS n_bursts, max(n) + 1 AS longest_burst
+  FROM (SELECT user_id, count(*) AS n FROM w GROUP BY user_id, burst) GROUP BY user_id
+)
+SELECT e.user_id, n_events, coalesce(n_failed_twice, 0) AS n_failed_twice, coalesce(n_timeouts, 0) AS n_timeouts,
+       coalesce(n_fail_then_success, 0) AS n_fail_then_success, coalesce(n_failed_twice, 0) / n_events AS warning_rate,
+       coalesce(n_bursts, 0) AS n_bursts, coalesce(longest_burst, 0) AS longest_burst,
+       e.user_id IS NOT NULL AND n_events = (SELECT max(n_events) FROM e WHERE user_id IS NOT NULL) AS busiest
+FROM e LEFT JOIN m ON e.user_id IS NOT DISTINCT FROM m.user_id LEFT JOIN b ON e.user_id IS NOT DISTINCT FROM b.user_id
+"""
+
+
+def attacked_accounts(logins: DataFrame, matches: DataFrame) -> DataFrame:
+    """Warning rates and bursts of failures per account, from the labelled rows of :func:`monitor`.
+
+    A burst is a chain of failures of which each two neighbours gave a warning.
+    Its length follows from the places of its first and last warnings, which
+    alone are ordered again.
+    """
+    warning = (F.col("pattern") == "failed_twice") & (F.col("outcome") == "warning")
+    nav = walk(matches.where(warning), logins_keyed(), ["login_id", "begin_login_id"], lead=1, lag=1)
+    first = ~flag(F.col("prev_1")["login_id"] == F.col("begin_login_id"))
+    last = ~flag(F.col("next_1")["begin_login_id"] == F.col("login_id"))
+    ends = nav.select("user_id", "event_time", "login_id", F.col("pos").alias("nth"), first.alias("first"), last.alias("last"))
+    bursts = walk(ends.where("first OR last"), logins_keyed(), ["nth"], lead=1).where("first")
+    size = F.when(F.col("last"), 2).otherwise(F.col("next_1")["nth"] - F.col("nth") + 2)
+
+    # Each source is counted per account before the counts are added up.
+    events = logins.where("event_time IS NOT NULL").groupBy("user_id").agg(F.count(F.lit(1)).alias("n_events"))
+    labelled = matches.groupBy("user_id").agg(
+        F.count_if(warning).alias("n_failed_twice"),
+        F.count_if(F.col("outcome") == "timeout").alias("n_timeouts"),
+        F.count_if(F.col("pattern") == "fail_then_success").alias("n_fail_then_success"),
+    )
+    chained = bursts.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_bursts"), F.max(size).cast("bigint").alias("longest_burst"))
+    rows = events.unionByName(labelled, allowMissingColumns=True).unionByName(chained, allowMissingColumns=True)
+    names = [c for c in rows.columns if c != "user_id"]
+    accounts = rows.groupBy("user_id").agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in names))
+    most = events.where("user_id IS NOT NULL").agg(F.max("n_events")).scalar()
+    return accounts.select(
+        "user_id",
+        "n_events",
+        "n_failed_twice",
+        "n_timeouts",
+        "n_fail_then_success",
+        (F.col("n_failed_twice") / F.col("n_events")).alias("warning_rate"),
+        "n_bursts",
+        "longest_burst",
+        (F.col("user_id").isNotNull() & flag(F.col("n_events") == most)).alias("busiest"),
+    )
+
+
+def attacked_accounts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the monitoring job, then compare accounts by its labelled outputs."""
+    return attacked_accounts(_table(spark, tables_dir), monitoring_query(spark, tables_dir))

@@ -29,7 +29,7 @@ from cadence.functions.render import inserted_row_text
 from cadence.functions.time import duration_us, micros, utc_date
 from cadence.operators.lateness import high_mark
 from cadence.operators.outputs import write_text
-from cadence.operators.patterns import Keyed, runs_closed_by, walk
+from cadence.operators.patterns import Keyed, gap_under, runs_closed_by, walk
 from cadence.operators.skipping import first_and_last_per_close, first_per_close
 from cadence.session import fresh_dir, work_root
 from cadence.sources.ticker import read_ticker, with_view
@@ -444,3 +444,122 @@ def abc_to_first_b_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 def abc_to_last_b_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``a{2} b+ c``, resuming at each match's last ``b``."""
     return abc_to_last_b(_ticks(spark, tables_dir))
+
+
+# --- dips and run statistics -------------------------------------------------
+
+DIPS_SQL = """
+WITH t AS (SELECT DISTINCT id, symbol, price, rowtime FROM ticker),
+d AS (
+  SELECT *, row_number() OVER w AS pos, lag(id) OVER w AS p_id, lag(rowtime) OVER w AS p_time, lag(price) OVER w AS p_price,
+         coalesce(sign(price - lag(price) OVER w), 0) AS d
+  FROM t WINDOW w AS (PARTITION BY symbol ORDER BY rowtime, id)
+),
+s AS (
+  SELECT *, sum(CASE WHEN d = 0 OR (d = -1 AND before <> -1) THEN 1 ELSE 0 END) OVER (PARTITION BY symbol ORDER BY pos) AS island
+  FROM (SELECT *, coalesce(lag(d) OVER (PARTITION BY symbol ORDER BY pos), 0) AS before FROM d)
+)
+SELECT symbol, arg_min(p_id, pos) AS start_id, arg_min(p_time, pos) AS start_time, arg_min(p_price, pos) AS start_price,
+       arg_max(id, pos) FILTER (d = -1) AS low_id, arg_max(price, pos) FILTER (d = -1) AS low_price,
+       arg_max(id, pos) AS end_id, arg_max(rowtime, pos) AS end_time, arg_max(price, pos) AS end_price,
+       count(*) FILTER (d = -1) AS n_down, count(*) FILTER (d = 1) AS n_up
+FROM s GROUP BY symbol, island HAVING n_down > 0 AND n_up > 0
+"""
+
+
+def price_dips(ticks: DataFrame) -> DataFrame:
+    """Falling runs of ticks that a rising run directly follows, each taken as far as it goes.
+
+    Re-delivered ticks (equal ``id``) count once. An equal or NULL price ends a
+    run. Only the first falling, the last falling and the last rising ticks of
+    runs are navigated again to join them into dips.
+    """
+    once = ticks.select("symbol", "id", "price", "rowtime").dropDuplicates(["id"])
+    nav = walk(once, ticks_keyed(), ["id", "price"], lead=1, lag=2).withColumnRenamed("pos", "nth")
+    price, before, after = F.col("price"), F.col("prev_1")["price"], F.col("next_1")["price"]
+    falls, rises = flag(price < before), flag(price > before)
+    turns = nav.select(
+        "symbol",
+        "id",
+        "price",
+        "rowtime",
+        "nth",
+        F.col("prev_1").alias("start"),
+        (falls & ~flag(before < F.col("prev_2")["price"])).alias("first_fall"),
+        (falls & flag(after > price)).alias("low"),
+        (rises & ~flag(after > price)).alias("last_rise"),
+    ).where("first_fall OR low OR last_rise")
+    joined = walk(
+        turns,
+        ticks_keyed(),
+        ["id", "price", "nth", "start"],
+        earlier={"fall": F.col("first_fall")},
+        later={"end": F.col("last_rise")},
+    ).where("low")
+    start = F.when(F.col("first_fall"), F.col("start")).otherwise(F.col("fall")["start"])
+    first = F.when(F.col("first_fall"), F.col("nth")).otherwise(F.col("fall")["nth"])
+    return joined.select(
+        "symbol",
+        start["id"].alias("start_id"),
+        start["rowtime"].alias("start_time"),
+        start["price"].alias("start_price"),
+        F.col("id").alias("low_id"),
+        F.col("price").alias("low_price"),
+        F.col("end.id").alias("end_id"),
+        F.col("end.rowtime").alias("end_time"),
+        F.col("end.price").alias("end_price"),
+        (F.col("nth") - first + 1).cast("bigint").alias("n_down"),
+        (F.col("end.nth") - F.col("nth")).cast("bigint").alias("n_up"),
+    )
+
+
+def price_dips_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Start, low and recovery of every price dip."""
+    return price_dips(_ticks(spark, tables_dir))
+
+
+RUN_SUMMARY_SQL = """
+WITH s AS (
+  SELECT symbol, rowtime, price, row_number() OVER w AS pos, coalesce(price < 19, false) AS low,
+         sum(CASE WHEN price < 19 THEN 0 ELSE 1 END) OVER (w ROWS UNBOUNDED PRECEDING) AS run,
+         lead(price) OVER w AS next_price, lead(rowtime) OVER w AS next_time
+  FROM ticker WINDOW w AS (PARTITION BY symbol ORDER BY rowtime, id)
+),
+r AS (
+  SELECT symbol, count(*) AS n,
+         coalesce(arg_max(coalesce(next_price, -1), pos) >= 19
+                  AND epoch_us(arg_max(next_time, pos)) - epoch_us(min(rowtime)) < 120000000, false) AS closed
+  FROM s WHERE low GROUP BY symbol, run
+),
+a AS (SELECT symbol, count(*) AS n_runs, avg(n) AS mean_run_length, avg(closed::INT) AS share_closed FROM r GROUP BY symbol)
+SELECT t.symbol, coalesce(n_runs, 0) AS n_runs, mean_run_length, share_closed
+FROM (SELECT DISTINCT symbol FROM ticker) t LEFT JOIN a ON t.symbol IS NOT DISTINCT FROM a.symbol
+"""
+
+
+def run_summary(ticks: DataFrame, threshold: int = THRESHOLD, within: str = "2 minutes") -> DataFrame:
+    """Per symbol, how many runs of low prices there are, how long, and how many recover in time.
+
+    A run recovers if the tick right after it is at ``threshold`` or above and
+    comes under ``within`` after the run's first tick. Symbols without runs
+    have ``n_runs`` 0 and NULL in the other columns.
+    """
+    low = flag(F.col("price") < threshold)
+    nav = walk(ticks, ticks_keyed(), ["price"], lag=1, later={"end": ~low})
+    starts = low & ~flag(F.col("prev_1")["price"] < threshold)
+    closed = starts & flag(F.col("end")["price"] >= threshold) & gap_under(F.col("rowtime"), F.col("end")["rowtime"], within)
+    return (
+        nav.groupBy("symbol")
+        .agg(F.count_if(starts).alias("n_runs"), F.count_if(low).alias("n_low"), F.count_if(closed).alias("n_closed"))
+        .select(
+            "symbol",
+            "n_runs",
+            F.try_divide("n_low", "n_runs").alias("mean_run_length"),
+            F.try_divide("n_closed", "n_runs").alias("share_closed"),
+        )
+    )
+
+
+def run_summary_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number, mean length and recovery rate of low-price runs per symbol."""
+    return run_summary(_ticks(spark, tables_dir))

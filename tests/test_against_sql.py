@@ -56,6 +56,10 @@ CASES = [
     (P.abc_to_last_b_query, P.ABC_TO_LAST_B_SQL),
     (P.abc_to_first_b_query, P.ABC_TO_FIRST_B_SQL),
     (P.abc_past_last_row_query, P.ABC_PAST_LAST_ROW_SQL),
+    (P.price_dips_query, P.DIPS_SQL),
+    (P.run_summary_query, P.RUN_SUMMARY_SQL),
+    (L.takeover_alerts_query, L.TAKEOVER_SQL),
+    (L.attacked_accounts_query, L.ATTACKED_ACCOUNTS_SQL),
 ]
 
 
