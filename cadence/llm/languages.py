@@ -13,7 +13,6 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,9 +41,9 @@ class Model(NamedTuple):
     trigrams: np.ndarray
 
 
-def trigrams(text: str | None) -> np.ndarray:
-    """Buckets of a text's letter trigrams; a word's edge counts as a letter, longer gaps are skipped."""
-    b = np.frombuffer(f" {text or ''} ".encode("utf-8", "replace").translate(LETTERS), np.uint8).astype(np.uint32)
+def trigrams(text: bytes | None) -> np.ndarray:
+    """Buckets of the letter trigrams of a text in UTF-8; a word's edge counts as a letter, longer gaps are skipped."""
+    b = np.frombuffer(b" %b " % (text or b"").translate(LETTERS), np.uint8).astype(np.uint32)
     one, two, three = b[:-2], b[1:-1], b[2:]
     some = (two != 32) | ((one != 32) & (three != 32))
     return ((one * 961 + two * 31 + three) * 0x9E37 >> 5)[some] % BUCKETS
@@ -53,7 +52,7 @@ def trigrams(text: str | None) -> np.ndarray:
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: dict[str, np.ndarray] = {}
     for batch in batches:
-        for text, declared in zip(batch["text"], batch["declared"]):
+        for text, declared in zip(batch["text"].cast(pa.binary()), batch["declared"]):
             own = counts.setdefault(declared.as_py(), np.zeros(BUCKETS, np.int64))
             own += np.bincount(trigrams(text.as_py()), minlength=BUCKETS)
     for language, own in counts.items():
@@ -84,15 +83,14 @@ def fit(docs: DataFrame, examples: int = EXAMPLES) -> Model:
 def text_evidence(text: Column, model: Model) -> Column:
     """Log likelihood of a text in each language of the model and, last, in none."""
 
-    @F.pandas_udf("array<double>")
-    def of(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("array<double>")
+    def of(texts: pa.Array) -> pa.Array:
         by_bucket = np.ascontiguousarray(model.trigrams.T)
-
-        def one(text: str | None) -> np.ndarray:
-            counts = np.bincount(trigrams(text), minlength=BUCKETS)
-            return TRIGRAM_WEIGHT * (counts @ by_bucket)
-
-        return pd.Series([one(x) for x in texts], dtype=object)
+        sums = np.empty((len(texts), by_bucket.shape[1]))
+        # One text at a time leaves the Arrow batch, as bytes, so the worker holds no second copy of it.
+        for row, text in zip(sums, texts.cast(pa.binary())):
+            row[:] = TRIGRAM_WEIGHT * (np.bincount(trigrams(text.as_py()), minlength=BUCKETS) @ by_bucket)
+        return pa.ListArray.from_arrays(np.arange(0, sums.size + 1, sums.shape[1], dtype=np.int32), sums.ravel())
 
     return of(text)
 
