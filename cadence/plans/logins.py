@@ -583,10 +583,12 @@ def run_monitoring(logins: DataFrame, out_dir: str) -> dict[str, str]:
     """The monitoring job on a table: quarantine, match, write labelled outputs.
 
     Writes ``quarantine`` (rows without an event time) and ``matches``
-    partitioned by pattern and outcome, one folder per labelled output.
+    partitioned by pattern and outcome, one folder per labelled output. The
+    source is read once, into ``events``, so all outputs rest on the same rows.
     """
-    write_table(quarantine(logins), f"{out_dir}/quarantine")
-    write_labelled(monitor(orderable(logins)), f"{out_dir}/matches", ["pattern", "outcome"])
+    events = logins.sparkSession.read.schema(logins.schema).parquet(write_table(logins, f"{out_dir}/events"))
+    write_table(quarantine(events), f"{out_dir}/quarantine")
+    write_labelled(monitor(orderable(events)), f"{out_dir}/matches", ["pattern", "outcome"])
     return {"quarantine": f"{out_dir}/quarantine", "matches": f"{out_dir}/matches"}
 
 

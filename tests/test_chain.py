@@ -59,3 +59,17 @@ def test_bursts(spark, sliced):
     got = logins.attacked_accounts(rows, logins.monitor(rows)).first()
     assert (got.n_events, got.n_failed_twice, got.n_bursts, got.longest_burst, got.busiest) == (8, 3, 2, 3, True)
     assert (got.n_timeouts, got.n_fail_then_success, got.warning_rate) == (1, 1, 3 / 8)
+
+
+def test_monitoring_reads_its_source_once(spark, tmp_path):
+    rows, seen = events(spark, ["fail", "fail", "success"] * 5), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    source = rows.withColumn("received_at", F.col("event_time"))
+    paths = logins.run_monitoring(source.mapInArrow(counted, source.schema), str(tmp_path))
+    assert seen.value == 15
+    assert spark.read.parquet(paths["matches"]).count() == 15
