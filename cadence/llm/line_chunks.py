@@ -1,10 +1,10 @@
 """Runs of lines that repeat across the corpus.
 
-Texts are cut into chunks of lines where a rolling hash over the last lines has
-a certain remainder. A cut depends on those lines alone, so an insertion moves
-only the chunks around it, and a run copied into another document is cut alike
-there. Chunks of several lines whose hash occurs again are compared as bytes;
-all but the first occurrence are removed.
+A run of two lines or more repeats exactly where each pair of neighbouring lines
+in it does, so pairs are all that must be looked up, wherever a run begins or ends
+and whatever surrounds it. Only hashes of pairs move at first; pairs whose hash
+occurs again are compared as bytes. Lines of all but a pair's first occurrence are
+removed, which leaves every line where it occurs first.
 """
 
 from __future__ import annotations
@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 
 from cadence.llm.storage import stored
 
-#: Lines between cuts on average.
-MEAN_LINES = 3
-
 
 def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
@@ -29,77 +26,73 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), 0)
 
 
-def chunks(text: Column, mean_lines: int = MEAN_LINES) -> Column:
-    """The chunks of a text as structs of ``line`` (of its first, from 1), ``lines`` (their number) and ``chunk``."""
-
-    def ends(lines: Column, hashes: Column) -> Column:
-        """Numbers of the lines that a chunk ends with, by the hashes of each and the two before, shifted by distance."""
+def pairs(text: Column) -> Column:
+    """Each line of a text with the next, as structs of ``line`` (of the first, from 1) and ``hash``, NULL if both are empty."""
 
-        def cut_after(line: Column) -> Column:
-            before = [F.coalesce(F.get(hashes, line - k - 1), F.lit(0)) for k in (1, 2)]
-            rolling = F.get(hashes, line - 1).bitwiseXOR(F.shiftleft(before[0], 1)).bitwiseXOR(F.shiftleft(before[1], 2))
-            return (F.pmod(rolling, F.lit(mean_lines)) == 0) | (line == F.size(lines))
+    def of(lines: Column) -> Column:
+        def pair(following: Column, k: Column) -> Column:
+            line = F.get(lines, k)
+            return F.struct((k + 1).alias("line"), F.when((line != "") | (following != ""), F.xxhash64(line, following)).alias("hash"))
 
-        return F.filter(F.sequence(F.lit(1), F.size(lines)), cut_after)
+        return F.transform(F.slice(lines, 2, F.size(lines)), pair)
 
-    def spans(lines: Column, ends: Column) -> Column:
-        def span(end: Column, k: Column) -> Column:
-            start = F.coalesce(F.get(ends, k - 1), F.lit(0)) + 1
-            chunk = F.array_join(F.slice(lines, start, end - start + 1), "\n")
-            return F.struct(start.alias("line"), (end - start + 1).alias("lines"), chunk.alias("chunk"))
+    return _once(_lines(text), of)
 
-        return F.transform(ends, span)
 
-    return _once(
-        _lines(text),
-        lambda lines: _once(
-            F.transform(lines, lambda x: F.xxhash64(x)),
-            lambda hashes: _once(ends(lines, hashes), lambda found: spans(lines, found)),
-        ),
-    )
+def _with_lines(docs: DataFrame, lines: DataFrame, how: str) -> DataFrame:
+    """Rows of ``docs`` as ``row``, with the ``lines`` listed for their ``doc_id`` and ``content``."""
+    lines = lines.withColumnsRenamed({"doc_id": "of", "content": "as"})
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"))
+    same = F.col("row")["doc_id"].eqNullSafe(F.col("of")) & (F.xxhash64(F.col("row")["text"]) == F.col("as"))
+    # Merge joins at every size: what is sent to all workers would grow with the corpus.
+    return rows.join(lines.hint("merge"), same, how)
 
 
-def repeated_chunks(docs: DataFrame, mean_lines: int = MEAN_LINES) -> DataFrame:
-    """Every occurrence but the first of a chunk of two lines or more.
+def repeated_pairs(docs: DataFrame) -> DataFrame:
+    """Every occurrence but the first of two neighbouring lines.
 
-    Columns: ``doc_id``, ``content`` (a hash of the whole text), ``line`` and
-    ``lines``. The first occurrence is that of the smallest ``doc_id``, then hash,
-    then line; NULL ids come last. Chunks of empty lines alone don't count.
+    Columns: ``doc_id``, ``content`` (a hash of the whole text) and ``line``, the
+    first of the two. The first occurrence is that of the smallest ``doc_id``, then
+    hash, then line; NULL ids come last. Pairs of empty lines don't count.
     """
-    found = (
-        docs.select("doc_id", F.xxhash64("text").alias("content"), F.inline(chunks(docs["text"], mean_lines)))
-        .where((F.col("lines") > 1) & (F.trim("chunk", F.lit("\n")) != ""))
-        .withColumn("hash", F.xxhash64("chunk"))
-    )
+    found = docs.select("doc_id", F.xxhash64("text").alias("content"), F.inline(pairs(docs["text"]))).where("hash IS NOT NULL")
     # Copies combine before they move, and only hashes do.
     again = stored(found.groupBy("hash").count().where(F.col("count") > 1).select("hash"), "repeated-hashes")
-    # Merge joins at every size: what is sent to all workers would grow with the corpus.
-    candidates = stored(found.join(again.hint("merge"), "hash"), "repeated-chunks")
+    places = found.join(again.hint("merge"), "hash").groupBy("doc_id", "content").agg(F.collect_set("line").alias("lines"))  # of one text
+
+    def texts(lines: Column) -> Column:
+        return F.transform("lines", lambda k: F.struct(k.alias("line"), F.concat_ws("\n", F.get(lines, k - 1), F.get(lines, k)).alias("pair")))
+
+    joined = _with_lines(docs.select("doc_id", "text"), stored(places, "repeated-places"), "inner")
+    candidates = joined.select("row.doc_id", F.col("as").alias("content"), F.inline(_once(_lines(F.col("row")["text"]), texts)))
+    candidates = stored(candidates.withColumn("hash", F.xxhash64("pair")), "repeated-pairs")
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "content", "line")
-    first = candidates.groupBy("hash", "chunk").agg(F.min(place).alias("first"))
-    return candidates.join(first, ["hash", "chunk"]).where(place != F.col("first")).select("doc_id", "content", "line", "lines")
+    first = candidates.groupBy("hash", "pair").agg(F.min(place).alias("first"))
+    return candidates.join(first, ["hash", "pair"]).where(place != F.col("first")).select("doc_id", "content", "line")
 
 
-def without_repeated_chunks(docs: DataFrame, mean_lines: int = MEAN_LINES) -> DataFrame:
-    """All rows and columns of ``docs`` (``doc_id``, ``text``) without the repeated chunks in ``text``.
+def without_repeated_lines(docs: DataFrame) -> DataFrame:
+    """All rows and columns of ``docs`` (``doc_id``, ``text``) without the runs of lines in ``text`` that occur before.
 
     Adds ``removed_lines``, sorted, counted from 1 (replacing a column of that
     name). A text with nothing removed is unchanged, NULL included. Rows equal in
-    id and text count as one document.
+    id and text count as one document. Of three or more empty lines in a row, the
+    inner ones stay.
     """
     removed = (
-        repeated_chunks(docs, mean_lines)
-        .select("doc_id", "content", F.explode(F.expr("sequence(line, line + lines - 1)")).alias("line"))
+        repeated_pairs(docs)
+        .select("doc_id", "content", F.explode(F.array("line", F.col("line") + 1)).alias("line"))
         .groupBy("doc_id", "content")
         .agg(F.sort_array(F.collect_set("line")).alias("lines"))  # of one text
     )
-    removed = stored(removed, "removed-lines").withColumnsRenamed({"doc_id": "of", "content": "as"})
-    rows = docs.select(F.struct(*(docs[c] for c in docs.columns if c != "removed_lines")).alias("row"))
-    text = F.col("row")["text"]
-    joined = rows.join(removed.hint("merge"), F.col("row")["doc_id"].eqNullSafe(F.col("of")) & (F.xxhash64(text) == F.col("as")), "left")
-    lines = F.coalesce("lines", F.array().cast("array<int>"))
-    rest = F.filter(_lines(text), lambda _, k: ~F.array_contains(lines, k + 1))
-    cleaned = F.when(F.size(lines) == 0, text).otherwise(F.array_join(rest, "\n"))
+    joined = _with_lines(docs.drop("removed_lines"), stored(removed, "removed-lines"), "left")
+    text, lines = F.col("row")["text"], F.coalesce("lines", F.array().cast("array<int>"))
+
+    def rest(all_lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(1), F.size(all_lines)), lines)
+        return F.array_join(F.transform(kept, lambda k: F.get(all_lines, k - 1)), "\n")
+
+    cleaned = F.when(F.size(lines) == 0, text).otherwise(_once(_lines(text), rest))
     return joined.select(F.col("row").withField("text", cleaned).alias("row"), lines.alias("removed_lines")).select("row.*", "removed_lines")
 
 
@@ -109,4 +102,4 @@ def repeated_lines_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     Columns: ``doc_id``, ``text`` as cleaned, ``removed_lines`` and their number ``n_removed``.
     """
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    return without_repeated_chunks(docs).withColumn("n_removed", F.size("removed_lines"))
+    return without_repeated_lines(docs).withColumn("n_removed", F.size("removed_lines"))

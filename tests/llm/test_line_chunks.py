@@ -3,27 +3,30 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from cadence.llm import line_chunks
 
 
 def brute(spark, docs):
-    """Lines to remove of each document, by a plain walk over its chunks in order of id."""
-    rows = docs.distinct().select("doc_id", "text", line_chunks.F.xxhash64("text").alias("h"), line_chunks.chunks(docs["text"]).alias("c")).collect()
+    """Lines to remove of each document: those in a run of two or more, not all empty, that an earlier place has too."""
+    rows = docs.distinct().select("doc_id", "text", F.xxhash64("text").alias("h")).collect()
     seen, removed = set(), defaultdict(list)
     for r in sorted(rows, key=lambda r: (r.doc_id is None, r.doc_id or 0, r.h)):
-        assert "\n".join(c.chunk for c in r.c) == (r.text or "")
-        for c in r.c:
-            if c.lines > 1 and c.chunk.strip("\n"):
-                if c.chunk in seen:
-                    removed[r.doc_id, r.text] += range(c.line, c.line + c.lines)
-                seen.add(c.chunk)
+        lines, gone = (r.text or "").split("\n"), set()
+        for k, pair in enumerate(zip(lines, lines[1:]), 1):
+            if any(pair):
+                if pair in seen:
+                    gone |= {k, k + 1}
+                seen.add(pair)
+        if gone:
+            removed[r.doc_id, r.text] = sorted(gone)
     return removed
 
 
 def check(spark, docs):
     want = brute(spark, docs.select("doc_id", "text"))
-    got = line_chunks.without_repeated_chunks(docs)
+    got = line_chunks.without_repeated_lines(docs)
     assert got.count() == docs.count()
     before = defaultdict(list)
     for r in docs.collect():
@@ -50,8 +53,16 @@ def test_copied_runs_are_removed_wherever_they_stand(spark):
              (104, "a\r\nb", 1), (104, "a\r\nb", 1), (105, "line\n" * 5000, 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, line int")
     want = check(spark, docs)
-    assert all(len(want[k, t]) >= 15 for k, t, _ in rows[1:30])
-    assert line_chunks.without_repeated_chunks(docs.where("false")).count() == 0
+    assert all(len(want[k, t]) >= 30 for k, t, _ in rows[1:30])
+    assert line_chunks.without_repeated_lines(docs.where("false")).count() == 0
+
+
+def test_short_runs_go_in_full_whatever_surrounds_them(spark):
+    runs = [[f"run {n} line {k}" for k in range(n)] for n in (2, 3, 4, 5) for _ in range(10)]
+    texts = [[f"before {c} {k}", *run, f"after {c} {k}"] for c in range(2) for k, run in enumerate(runs)]
+    docs = spark.createDataFrame([(k, "\n".join(x)) for k, x in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.text.split("\n") for r in line_chunks.without_repeated_lines(docs).collect()}
+    assert all(got[k] == (x if k in (0, 10, 20, 30) else [x[0], x[-1]]) for k, x in enumerate(texts))
 
 
 @pytest.mark.parametrize("size", ["sf0.001", "odd"])
