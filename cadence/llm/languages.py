@@ -3,8 +3,9 @@
 Bayes' rule joins four kinds of evidence: how likely each language makes the
 text (by letter trigrams), the language that the markup declares, the country
 suffix of the address, and what is usual on its host. A host seen rarely leans
-on its domain, and a domain on the whole corpus. Text that no language explains
-better than chance has language ``und`` and can be left out.
+on its domain, and a domain on the whole corpus. Text that no known language
+explains better than chance is in another one if its trigrams recur as they do in
+any language. Otherwise it has language ``und`` and can be left out.
 """
 
 from __future__ import annotations
@@ -19,11 +20,16 @@ from pyspark.sql import functions as F
 
 from cadence.llm.storage import stored
 
-UNKNOWN = "und"
+#: Text in no language, and in one that is neither known nor declared (as in ISO 639-2).
+UNKNOWN, OTHER = "und", "mis"
 #: Trigrams are hashed to so many buckets; neighbours overlap, so each counts for less than a whole observation.
 BUCKETS, TRIGRAM_WEIGHT = 1 << 13, 0.25
-#: Documents that the trigram model is fitted on, about; share of documents that makes a declared language known.
-EXAMPLES, LEAST_SHARE = 20_000, 0.005
+#: Documents of each language that the trigram model is fitted on, about; number that makes a declared language known.
+EXAMPLES, LEAST_EXAMPLES = 5_000, 10
+#: Primary subtags of language tags, without those that name no single language.
+CODE = r"^(?!(?:und|mis|mul|zxx)$)[a-z]{2,8}$"
+#: Times that trigrams of a text in any language recur more often than by chance, at least.
+RECURRENCE = 3.0
 #: How often a declared language or a country suffix is right; how often a text is in no language.
 DECLARED_RIGHT, SUFFIX_RIGHT, NONE_SHARE = 0.9, 0.7, 1e-4
 #: Documents that a domain or the corpus weighs in the prior of a host or domain.
@@ -63,33 +69,43 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def fit(docs: DataFrame, examples: int = EXAMPLES) -> Model:
-    """Trigram model of the languages that ``docs`` (``text``, ``declared``) declares often.
+    """Trigram model of the languages that ``docs`` (``text``, ``declared``) declares.
 
-    A language is known if at least ``LEAST_SHARE`` of the rows declare it, so at
-    most 200 are. Learns from about ``examples`` rows, chosen by a hash of the text.
+    A language is known if at least ``LEAST_EXAMPLES`` rows declare it, however many
+    declare others. Learns from about ``examples`` rows of each, chosen by a hash of the text.
     """
-    shares = docs.where("declared IS NOT NULL").groupBy("declared").count()
-    total = max(1, docs.count())
-    languages = sorted(r.declared for r in shares.where(F.col("count") >= LEAST_SHARE * total).collect())
-    chosen = docs.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < examples * 1_000_000 // total)
-    counted = chosen.where(F.col("declared").isin(languages)).select("text", "declared")
+    declared = docs.where(F.col("declared").rlike(CODE)).groupBy("declared").count()
+    sizes = {r.declared: r["count"] for r in declared.where(F.col("count") >= LEAST_EXAMPLES).orderBy("declared").collect()}
+    languages = list(sizes)
     counts = np.full((len(languages) + 1, BUCKETS), 0.5)
-    rows = counted.mapInArrow(_counted, "declared string, bucket long, n long").groupBy("declared", "bucket")
-    for language, bucket, n in rows.agg(F.sum("n")).collect():
-        counts[languages.index(language), bucket] += n
+    if languages:
+        share = F.element_at(F.create_map(*(F.lit(x) for k, n in sizes.items() for x in (k, examples * 1_000_000 // n))), F.col("declared"))
+        chosen = docs.where(F.col("declared").isin(languages)).where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share)
+        counted = chosen.select("text", "declared").mapInArrow(_counted, "declared string, bucket long, n long")
+        place = F.array_position(F.lit(languages), F.col("declared")) - 1
+        rows = counted.groupBy(place.alias("language"), "bucket").agg(F.sum("n").alias("n")).toArrow()
+        counts[rows["language"].to_numpy(), rows["bucket"].to_numpy()] += rows["n"].to_numpy()
     return Model(languages, np.log(counts / counts.sum(axis=1, keepdims=True)))
 
 
+def recurrence(counts: np.ndarray) -> float:
+    """How many times more often than by chance two trigrams of a text are equal; infinite for texts too short to tell."""
+    n = int(counts.sum())
+    chance = n * (n - 1) / BUCKETS
+    return float(counts @ (counts - 1)) / chance if chance >= 2 else float("inf")
+
+
 def text_evidence(text: Column, model: Model) -> Column:
-    """Log likelihood of a text in each language of the model and, last, in none."""
+    """Log likelihood of a text in each language of the model and in none, then its :func:`recurrence`."""
 
     @F.arrow_udf("array<double>")
     def of(texts: pa.Array) -> pa.Array:
         by_bucket = np.ascontiguousarray(model.trigrams.T)
-        sums = np.empty((len(texts), by_bucket.shape[1]))
+        sums = np.empty((len(texts), by_bucket.shape[1] + 1))
         # One text at a time leaves the Arrow batch, as bytes, so the worker holds no second copy of it.
         for row, text in zip(sums, texts.cast(pa.binary())):
-            row[:] = TRIGRAM_WEIGHT * (np.bincount(trigrams(text.as_py()), minlength=BUCKETS) @ by_bucket)
+            counts = np.bincount(trigrams(text.as_py()), minlength=BUCKETS)
+            row[:-1], row[-1] = TRIGRAM_WEIGHT * (counts @ by_bucket), recurrence(counts)
         return pa.ListArray.from_arrays(np.arange(0, sums.size + 1, sums.shape[1], dtype=np.int32), sums.ravel())
 
     return of(text)
@@ -118,7 +134,9 @@ def host_priors(docs: DataFrame, languages: list[str]) -> DataFrame:
 def identify(docs: DataFrame, text: str = "text", declared: str = "lang", address: str = "source") -> DataFrame:
     """All rows and columns of ``docs``, with ``identified`` added or replaced.
 
-    It has ``language`` (``und`` for none) and ``confidence``, its probability.
+    It has ``language`` (``und`` for none) and ``confidence``, its probability. A
+    text in none of the known languages has the one declared or else ``mis``, and
+    as confidence the probability that it is in none of the known.
     ``declared`` names the column with the language that the markup states;
     ``address`` that with a URL, host or other name of the source. Either may be
     NULL, which says nothing. A text without letters, NULL included, is ``und``.
@@ -138,21 +156,23 @@ def identify(docs: DataFrame, text: str = "text", declared: str = "lang", addres
     # Written first, so that Spark knows its size and sends it to all workers only if it is small.
     priors = stored(host_priors(known, names), "host-priors")
 
-    def says(value: Column, right: float, language: str) -> Column:
+    def says(value: Column, right: float, language: Column) -> Column:
         """Log likelihood of a statement about the language, where one of the known is stated."""
         wrong = (1 - right) / max(1, len(names) - 1)
         return F.when(value.isin(names), F.log(F.when(value == language, right).otherwise(max(wrong, 1e-3)))).otherwise(0.0)
 
     suffix = F.element_at(F.create_map(*(F.lit(x) for pair in SUFFIXES.items() for x in pair)), F.substring_index("host", ".", -1))
-    prior = [
-        F.log(F.col("usual")[k]) + says(F.col("declared"), DECLARED_RIGHT, x) + says(suffix, SUFFIX_RIGHT, x)
-        for k, x in enumerate(names)
-    ]
-    joined = rows.join(priors, "host").select("row", F.array(*prior, F.lit(float(np.log(NONE_SHARE)))).alias("prior"))
+    prior = F.zip_with(
+        "usual", F.lit(names), lambda p, x: F.log(p) + says(F.col("declared"), DECLARED_RIGHT, x) + says(suffix, SUFFIX_RIGHT, x)
+    )
+    joined = rows.join(priors, "host").select("row", "declared", F.concat(prior, F.array(F.lit(float(np.log(NONE_SHARE))))).alias("prior"))
     evidence = joined.withColumn("text", text_evidence(F.col("row")[text], model))
-    total = evidence.select("row", F.zip_with("prior", "text", lambda a, b: a + b).alias("sums"))
+    sums = F.zip_with("prior", F.slice("text", 1, len(names) + 1), lambda a, b: a + b)
+    total = evidence.select("row", "declared", sums.alias("sums"), F.element_at("text", -1).alias("recurrence"))
     best = F.array_max("sums")
     found = F.element_at(F.lit([*names, UNKNOWN]), F.array_position("sums", best).cast("int"))
+    unlisted = F.when(F.col("declared").rlike(CODE) & ~F.col("declared").isin(names), F.col("declared")).otherwise(OTHER)
+    found = F.when((found == UNKNOWN) & (F.col("recurrence") >= RECURRENCE), unlisted).otherwise(found)
     others = F.aggregate("sums", F.lit(0.0), lambda a, x: a + F.exp(x - best))
     letters = F.coalesce(F.col("row")[text], F.lit("")).rlike(r"\p{L}")
     identified = F.struct(

@@ -45,6 +45,25 @@ def test_odd_rows(docs):
     assert kept.columns == docs.columns and kept.count() == docs.count() - 4
 
 
+def test_rare_languages_are_known_and_unknown_ones_stay(spark):
+    rng = random.Random(5)
+    words = {
+        "en": "the and of with from have this that water house",
+        "pl": "się nie jest przez który także został wszystkie może już",
+        "fi": "että hän mutta kuin myös ovat joka sitten kaikki vielä",
+    }
+
+    def text(x):
+        return " ".join(rng.choices(words[x].split(), k=60))
+
+    rows = [(k, text("en"), "en") for k in range(5000)] + [(5000 + k, text("pl"), "pl") for k in range(12)]
+    rows += [(6000, text("pl"), None), (6001, text("fi"), "fi"), (6002, text("fi"), None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").selectExpr("*", "'https://x.example/' AS source")
+    found = {r.doc_id: r.identified.language for r in languages.identify(docs).where("doc_id >= 5000").collect()}
+    assert found == {5000 + k: "pl" for k in range(12)} | {6000: "pl", 6001: "fi", 6002: "mis"}
+    assert languages.in_a_language(docs).count() == len(rows)
+
+
 def test_tables_without_languages(docs):
     assert languages.identify(docs.where("false")).count() == 0
     silent = docs.where("lang IS NULL")
