@@ -30,8 +30,10 @@ KINDS = {
 }
 TELLING = re.compile(r"passw|passphrase|pwd|secret|token|credential|bearer|authorization|private|key", re.I | re.A)
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=.~-]{16,}")
-#: Characters after a telling word in which a candidate may begin; characters around it that it is compared with.
-REACH, AROUND = 64, 1024
+#: The short last line of a secret that is broken into lines.
+LAST_LINE = re.compile(r"\r?\n[ \t]*([A-Za-z0-9+/_=.~-]{1,15})(?=[ \t]*(?:\r?\n|$))", re.A)
+#: Characters after a telling word, and after a secret, in which a candidate may begin; characters around it that it is compared with.
+REACH, NEXT, AROUND = 64, 16, 1024
 #: Bytes that a character must add. Random letters and digits add 0.75, hexadecimal digits 0.5, words less.
 NOVEL = 0.5
 #: Names in the identifier dictionary.
@@ -58,20 +60,37 @@ def known_secrets(text: str) -> list[tuple[str, int, int]]:
 
 
 def novel_secrets(text: str, compressor: ZstdCompressor, taken: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
-    """Strings near a telling word that surroundings and dictionary don't explain, ``taken`` ones aside."""
-    found, at = [], 0
+    """Strings near a telling word that surroundings and dictionary don't explain, ``taken`` ones aside.
+
+    What directly follows a secret is looked at too, since long ones are broken into lines.
+    """
+    found, at, match = [], 0, None
     for word in TELLING.finditer(text):
-        for match in CANDIDATE.finditer(text, max(at, word.end()), max(at, word.end()) + REACH + AROUND):
+        at, reach, last = max(at, word.end()), word.end() + REACH, None
+        while True:
+            if match is None or match.start() < at:
+                match = CANDIDATE.search(text, at)
+            if match is None:
+                return found
             start, end = match.span()
-            if start > word.end() + REACH:
+            if start > reach:
                 break
             at = end
-            if any(a < end and start < b for _, a, b in taken) or match[0].isalpha() or match[0].isdigit():
+            if any(a < end and start < b for _, a, b in taken):
+                reach = max(reach, end + NEXT)
+                continue
+            if match[0].isalpha() or match[0].isdigit():
                 continue
             before, after = text[max(0, start - AROUND) : start], text[end : end + AROUND]
             size = [len(compressor.compress((after + before + x).encode("utf-8", "replace"))) for x in ("", match[0])]
             if size[1] - size[0] >= NOVEL * (end - start):
                 found.append(("novel", start, end))
+                reach = max(reach, end + NEXT)
+                # Two lines of one length in a row are parts of one secret, and so is a shorter line after them.
+                if last and last[1] - last[0] == end - start and text[last[1] : start].isspace() and (rest := LAST_LINE.match(text, end)):
+                    found.append(("novel", *rest.span(1)))
+                    at = rest.end(1)
+                last = start, end
     return found
 
 
