@@ -3,11 +3,12 @@
 A passage is a paragraph of a fixed number of words, wherever it stands in a
 line. Every stretch of text gives as its MinHash the smallest hash among its
 five-word shingles, and the passage that begins at that shingle stands for it.
-Stretches overlap, so two documents that share more than 50 words have at least
+Stretches overlap, so two documents that share more than 30 words have at least
 one passage with the same MinHash, however much text surrounds it. A second
 band, with other hashes, finds near copies in which the first was edited.
 Colliding passages are verified by the exact Jaccard similarity of their
-shingles and clustered into connected components.
+shingles and clustered into connected components. Each is then extended, word by
+word, to the whole run that its document shares with the first of its cluster.
 """
 
 from __future__ import annotations
@@ -22,15 +23,20 @@ from pyspark.sql import functions as F
 from cadence.llm.components import connected_components
 from cadence.llm.storage import stored
 
-#: Words of a shingle and of a passage; starts of passages in a stretch. Together they find all runs of 51 words.
-SHINGLE, WORDS, STRETCH = 5, 20, 32
+#: Words of a shingle and of a passage; starts of passages in a stretch. Together they find all runs of 31 words.
+SHINGLE, WORDS, STRETCH = 5, 20, 12
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
-FOUND = "array<struct<key: long, start: int, passage: string>>"
+FOUND = "array<struct<key: long, start: int>>"
+RUNS = "array<struct<start: int, end: int, first_start: int, first_end: int>>"
 
 
-def minhash_passages(text: str | None, bands: int = 1) -> list[tuple[int, int, str]]:
-    """MinHash, first word and text of the passages that stand for a text's stretches, in each band."""
-    words = (text or "").encode("utf-8", "replace").translate(LOWER).split()
+def _words(text: str | None) -> list[bytes]:
+    return (text or "").encode("utf-8", "replace").translate(LOWER).split()
+
+
+def minhash_passages(text: str | None, bands: int = 1) -> list[tuple[int, int]]:
+    """MinHash and first word of the passages that stand for a text's stretches, in each band."""
+    words = _words(text)
     starts = len(words) - WORDS + 1
     if starts < 1:
         return []
@@ -45,7 +51,7 @@ def minhash_passages(text: str | None, bands: int = 1) -> list[tuple[int, int, s
         keys ^= keys >> np.uint64(32)
         stretches = np.lib.stride_tricks.sliding_window_view(keys, min(STRETCH, starts))
         at = np.unique(stretches.argmin(axis=1) + np.arange(len(stretches)))
-        found += ((k, a, b" ".join(words[a : a + WORDS]).decode()) for k, a in zip(keys[at].view(np.int64).tolist(), at.tolist()))
+        found += zip(keys[at].view(np.int64).tolist(), at.tolist())
     return found
 
 
@@ -57,6 +63,48 @@ def _passages(text: Column, bands: int) -> Column:
     return of(text)
 
 
+def _texts(text: Column, starts: Column) -> Column:
+    """The passages of a text that begin at the given words."""
+
+    def cut(words: list[bytes], starts: np.ndarray) -> list[str]:
+        return [b" ".join(words[a : a + WORDS]).decode() for a in starts]
+
+    @F.pandas_udf("array<string>")
+    def of(texts: pd.Series, starts: pd.Series) -> pd.Series:
+        return pd.Series([cut(_words(x), a) for x, a in zip(texts, starts)], dtype=object)
+
+    return of(text, starts)
+
+
+def shared_runs(text: str, first: str, places: list[tuple[int, int]]) -> list[tuple[int, int, int, int]]:
+    """Start and end, in both texts, of the runs of equal words around passages that begin at ``places`` in them."""
+    numbers: dict[bytes, int] = {}
+    a, b = (np.array([numbers.setdefault(w, len(numbers)) for w in _words(x)]) for x in (text, first))
+    runs: list[tuple[int, int, int, int]] = []
+    for start, other in sorted(places, key=lambda x: (x[0] - x[1], x[0])):
+        if runs and runs[-1][0] - runs[-1][2] == start - other and start + WORDS <= runs[-1][1]:
+            continue
+        # A near passage may reach beyond the run with its outer words.
+        same = np.flatnonzero(a[start : start + WORDS] == b[other : other + WORDS])
+        low, high = (int(same[0]), int(same[-1]) + 1) if len(same) else (0, WORDS)
+        before, after = min(start, other) + low, min(len(a) - start, len(b) - other) - high
+        differ = np.flatnonzero(a[start + low - before : start + low] != b[other + low - before : other + low])
+        left = low - (before - 1 - int(differ[-1]) if len(differ) else before)
+        differ = np.flatnonzero(a[start + high :][:after] != b[other + high :][:after])
+        right = high + (int(differ[0]) if len(differ) else after)
+        runs.append((start + left, start + right, other + left, other + right))
+    return runs
+
+
+def _runs(text: Column, first: Column, places: Column) -> Column:
+    @F.pandas_udf(RUNS)
+    def of(texts: pd.Series, firsts: pd.Series, places: pd.Series) -> pd.Series:
+        found = [shared_runs(x, y, [(p["start"], p["other"]) for p in z]) for x, y, z in zip(texts, firsts, places)]
+        return pd.Series(found, dtype=object)
+
+    return of(text, first, places)
+
+
 def jaccard(a: Column, b: Column) -> Column:
     """Share of common five-word shingles in two passages."""
 
@@ -82,30 +130,54 @@ def shared_passages(docs: DataFrame, bands: int = 1, similarity: float = 0.8) ->
     found = docs.select("doc_id", document, F.inline(_passages(docs["text"], bands)))
     # Keys alone are counted first, where copies combine before they move; few texts follow.
     shared = found.groupBy("key").agg(F.min("document").alias("a"), F.max("document").alias("b")).where("a != b").select("key")
-    candidates = stored(found.join(stored(shared, "shared-keys"), "key").withColumn("node", F.xxhash64("passage")), "candidates")
-
-    texts = candidates.select("key", "passage", "node").distinct()
+    places = found.join(stored(shared, "shared-keys"), "key").groupBy("document")
+    places = stored(places.agg(F.collect_set(F.struct("key", "start")).alias("places")), "places")  # of one text
+    texts = docs.select("doc_id", "text", document).join(places, "document").dropDuplicates(["document"])
+    texts = stored(texts, "texts")
+    passages = F.arrays_zip(F.col("places.key").alias("key"), F.col("places.start").alias("start"), _texts(F.col("text"), F.col("places.start")).alias("passage"))
+    candidates = texts.select("doc_id", "document", F.inline(passages))
+    candidates = stored(candidates.withColumn("node", F.xxhash64("passage")), "candidates")
+
+    different = candidates.select("key", "passage", "node").distinct()
     near = None
     for order in (F.col("passage"), F.reverse("passage")):
         last = Window.partitionBy("key").orderBy(order)
-        pairs = texts.select("node", "passage", F.lag("node").over(last).alias("other"), F.lag("passage").over(last).alias("text"))
+        pairs = different.select("node", "passage", F.lag("node").over(last).alias("other"), F.lag("passage").over(last).alias("text"))
         close = pairs.where(jaccard(F.col("passage"), F.col("text")) >= similarity).select("node", "other")
         near = near.unionAll(close) if near else close
     roots = connected_components(near, "node", "other")
 
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "document"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "document", "start"))
     own = candidates.groupBy("node").agg(first.alias("first"), F.min("document").alias("a"), F.max("document").alias("b"))
     clusters = own.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     cluster = clusters.groupBy("root").agg(F.min("first").alias("first"), F.min("a").alias("a"), F.max("b").alias("b")).where("a != b")
-    places = candidates.join(clusters.select("node", "root").join(cluster, "root"), "node").select("doc_id", "document", "start", "first")
+    found = candidates.join(clusters.select("node", "root").join(cluster, "root"), "node").select("doc_id", "document", "start", "first")
+    found = stored(found.distinct(), "shared-passages")
+
+    # Each document that shares a passage, beside the first that has it.
+    both = found.where("document != first.document").groupBy("document", "first.doc_id", "first.document")
+    both = both.agg(F.collect_set(F.struct("start", F.col("first.start").alias("other"))).alias("places")).toDF("document", "first_id", "first", "places")
+    firsts = texts.select(F.col("document").alias("first"), F.col("text").alias("first_text"))
+    runs = both.join(texts.select("doc_id", "document", "text"), "document").join(firsts, "first")
+    runs = stored(runs.select("doc_id", "document", "first_id", "first", F.inline(_runs(F.col("text"), F.col("first_text"), F.col("places")))), "runs")
+
+    def whole_of(doc_id: str, document: str) -> Column:
+        return F.struct(F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("doc_id"), F.col(document).alias("document")).alias("first")
+
+    whole = whole_of("first_id", "first")
+    places = (
+        found.where("document = first.document AND start != first.start").select("doc_id", "document", "start", (F.col("start") + WORDS).alias("end"), whole_of("first.doc_id", "first.document"))
+        .unionAll(runs.select("doc_id", "document", "start", "end", whole))
+        .unionAll(runs.select("first_id", "first", "first_start", "first_end", whole))
+    )
 
-    in_order = Window.partitionBy("document").orderBy("start")
-    before = F.max("start").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    begins = F.coalesce(F.col("start") > before + WORDS, F.lit(True)).cast("int")
-    spans = places.distinct().withColumn("begins", begins).withColumn("span", F.sum("begins").over(in_order))
+    in_order = Window.partitionBy("document").orderBy("start", "end")
+    before = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.coalesce(F.col("start") > before, F.lit(True)).cast("int")
+    spans = places.distinct().withColumn("begins", begins).withColumn("span", F.sum("begins").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
     return (
         spans.groupBy("doc_id", "document", "span")
-        .agg(F.min("start").alias("start"), (F.max("start") + WORDS).alias("end"), F.min("first").alias("first"))
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("first").alias("first"))
         .select("doc_id", "start", "end", F.col("first.doc_id").alias("component_id"), (F.col("first.document") != F.col("document")).alias("removed"))
     )
 

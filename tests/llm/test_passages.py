@@ -35,6 +35,22 @@ def test_every_shared_run_of_51_words_is_found(spark, rows):
     assert passages.shared_passages(docs.where("false")).count() == 0
 
 
+def test_shared_runs_are_reported_in_full(spark):
+    rng = random.Random(7)
+
+    def text(n):
+        return " ".join(f"w{rng.randrange(100_000)}" for _ in range(n))
+
+    rows, want = [], set()
+    for k in range(60):
+        run, n = text(31 + 3 * k), 31 + 3 * k
+        for copy in range(2):
+            before = rng.randrange(80)
+            rows.append((2 * k + copy, f"{text(before)} {run} {text(50)}"))
+            want.add((2 * k + copy, before, before + n, 2 * k, copy == 1))
+    assert set(map(tuple, passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect())) == want
+
+
 def test_near_passages_are_verified(spark):
     rng = random.Random(4)
     words = [f"w{rng.randrange(3000)}" for _ in range(60)]
