@@ -79,7 +79,7 @@ def novel_secrets(text: str, compressor: ZstdCompressor, taken: list[tuple[str,
             if any(a < end and start < b for _, a, b in taken):
                 reach = max(reach, end + NEXT)
                 continue
-            if match[0].isalpha() or match[0].isdigit():
+            if match[0].isalpha():
                 continue
             before, after = text[max(0, start - AROUND) : start], text[end : end + AROUND]
             size = [len(compressor.compress((after + before + x).encode("utf-8", "replace"))) for x in ("", match[0])]
