@@ -10,8 +10,6 @@ from collections import Counter
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("login_events", "order_log", "ticker")
-
 
 def tables_dir(scale: str) -> str:
     """Folder of one scale of the test tables, from TEST_DATA_DIR."""
@@ -39,10 +37,10 @@ def _norm(v):
 def duck_rows(sql: str, folder: str, columns: list[str] | None = None) -> Counter:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        p = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(p):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{p}')")
+    for file in os.listdir(folder):
+        name, kind = os.path.splitext(file)
+        if kind == ".parquet":
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{file}')")
     kinds = con.execute(f"DESCRIBE {sql}").fetchall()
     exprs = []
     for name, typ, *_ in kinds:
