@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from zlib import crc32
@@ -24,8 +25,8 @@ from pyspark.sql import functions as F
 
 from cadence.llm.storage import stored
 
-#: What surely is white space to every tokenizer that drops white space.
-CHUNK = re.compile(r"[^ \n\r\t]+")
+#: Words of small letters, with a form of their own for every accent.
+SMALL = re.compile("[a-zß-öø-ÿ]+")
 #: Chunks that a worker remembers the ids of, and the longest of them.
 REMEMBERED, CHUNK_CHARS = 800_000, 40
 
@@ -41,13 +42,20 @@ class ChunkEncoder:
     def __init__(self, path: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.merge = self.tokenizer.model.tokenize
         self.known: dict[str, bytes] = {}
         encode = self._encode
         self.apart = encode("a b, \n c") == b"".join(map(encode, ("a", "b,", "c")))
         self.caseless = encode("WORDS Ab") == encode("words ab")
         self.marks = tuple(x for x in ".," if encode(f"words{x}") == encode("words") + encode(x))
+        latin = "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+        written = "".join(x for x, _ in ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(latin))
+        self.latin = dict(zip(latin.encode(), written))
+        #: Whether words of small letters are one piece each, so that only the merges are left to do.
+        self.merges = self.apart and all(self._merged(x) == encode(x) for x in ("words", "wörtér", latin))
         suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None) or ""
         ids = self.tokenizer.get_vocab()
         #: Whether a token ends a word; all False for tokenizers that don't mark that.
@@ -62,8 +70,8 @@ class ChunkEncoder:
             return b""
         if not self.apart:
             return self._encode(text)
-        chunks = CHUNK.findall(text)
-        new = {x for x in chunks if x not in self.known}
+        chunks = text.replace("\n", " ").replace("\r", " ").replace("\t", " ").split(" ")
+        new = set(chunks).difference(self.known)
         if len(self.known) + len(new) > REMEMBERED:
             self.known.clear()
             new = set(chunks)
@@ -77,7 +85,9 @@ class ChunkEncoder:
     def _learn(self, new: set[str]) -> None:
         whole = {x: self._parts(x) for x in new}
         words = list({w for parts in whole.values() for w in parts if w not in self.known})
-        found = dict(zip(letters := [w for w in words if w.isalpha()], self._words(letters)))
+        found = {w: self._merged(w) for w in words if SMALL.fullmatch(w)} if self.merges else {}
+        letters = [w for w in words if w not in found and w.isalpha()]
+        found |= zip(letters, self._words(letters))
         rest = [w for w in words if w not in found]
         found |= zip(rest, (np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)))
         self.known |= ((w, ids) for w, ids in found.items() if len(w) <= CHUNK_CHARS)
@@ -88,6 +98,11 @@ class ChunkEncoder:
         word = chunk.lower() if self.caseless and chunk.isascii() else chunk
         return (word[:-1], word[-1]) if word.endswith(self.marks) and word[:-1].isalpha() else (word,)
 
+    def _merged(self, word: str) -> bytes:
+        """Ids of a word of small letters by the tokenizer's merges alone."""
+        letters = word if word.isascii() else word.encode().decode("latin-1").translate(self.latin)
+        return array("I", [x.id for x in self.merge(letters)]).tobytes()
+
     def _words(self, words: list[str]) -> list[bytes]:
         """Ids of words of letters, found as one text and parted where words end; none where that doesn't work out."""
         if not words:
