@@ -26,8 +26,8 @@ from cadence.session import fresh_dir
 
 #: Words that a worker remembers the ids of, and the longest of them.
 REMEMBERED, WORD_CHARS = 800_000, 40
-#: Letters before this one are letters to every version of Unicode.
-LATIN_END = "\u0250"
+#: Latin letters, perhaps after a line break, and marks: always pieces of their own (apostrophes may join letters).
+PLAIN = re.compile(r"(\n?)([A-Za-zÀ-ÖØ-öø-ɏ]+)([!-&(-/:-@\[-`{-~]*)")
 #: Tokens that a worker hands on at once; a longer document goes alone.
 BATCH_TOKENS = 4_000_000
 
@@ -48,15 +48,17 @@ class WordEncoder:
         self.merge = self.tokenizer.model.tokenize
         self.special = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
+        self.long: list[str] = []
         sample = "It's a b,  c \n d\n\n e1 ... f"
         pieces = [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(sample)] if self.tokenizer.pre_tokenizer else []
         byte_level = ["It", "'s", "Ġa", "Ġb", ",", "Ġ", "Ġc", "ĠĊ", "Ġd", "ĊĊ", "Ġe", "1", "Ġ...", "Ġf"]
         self.by_word = pieces == byte_level and self.tokenizer.normalizer is None
-        self.marks = {x: self._encode(x) for x in ".,"}
+        self.marks: dict[str, bytes] = {}
+        self.line_break = self._encode("\n")
         self.letters = {}
         if self.by_word:
             # How the vocabulary writes the bytes of letters beyond ASCII.
-            latin = "".join(map(chr, range(0x80, ord(LATIN_END))))
+            latin = "".join(map(chr, range(0xC0, 0x250)))
             written = "".join(piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(latin))
             self.letters = dict(zip(latin.encode(), written))
 
@@ -68,34 +70,47 @@ class WordEncoder:
             return b""
         if not self.by_word or any(x in text for x in self.special):
             return self._encode(text)
-        first, *words = text.split(" ")
-        new = set(words).difference(self.known)
-        if any(not x or x[0].isspace() for x in new):
-            # A space before white space belongs to the word before it.
-            first, *words = re.split(r" (?=\S)", text)
-            new = set(words).difference(self.known)
-        if len(self.known) + len(new) > REMEMBERED:
+        # A line break between two words is a piece of its own and goes with the second.
+        words = text.replace("\n", " \n").split(" ")
+        if not self._learn(words):
+            # Other white space stays with the word before it, but for a last space.
+            words = re.split(r" (?=\S)", text)
+            self._learn(words)
+        ids = self._encode(words[0]) + b"".join(map(self.known.__getitem__, words[1:]))
+        while self.long:
+            self.known.pop(self.long.pop(), None)
+        if len(self.known) > REMEMBERED:
             self.known.clear()
-            new = set(words)
-        for x in new:
-            self.known[x] = self._word(x)
-        ids = self._encode(first) + b"".join(map(self.known.__getitem__, words))
-        for x in new:
-            if len(x) > WORD_CHARS:
-                del self.known[x]
         return ids
 
-    def _word(self, word: str) -> bytes:
-        """Ids of a word after a space."""
-        if word[-1] in self.marks and word[:-1].isalpha():
-            if word[:-1] not in self.known:
-                self.known[word[:-1]] = self._word(word[:-1])
-            return self.known[word[:-1]] + self.marks[word[-1]]
-        if word.isalpha() and max(word) < LATIN_END:
-            # Letters are one piece, so only the merges are left to do.
-            letters = word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
-            return array("I", [x.id for x in self.merge(f"Ġ{letters}")]).tobytes()
-        return self._encode(f" {word}")
+    def _learn(self, words: list[str]) -> bool:
+        """Know the ids of all words but the first, which no space precedes; false if white space parts them otherwise."""
+        known, marked, merge, plain = self.known, self.marks, self.merge, PLAIN.fullmatch
+        for word in set(words[1:]).difference(known):
+            if len(word) > WORD_CHARS:
+                self.long.append(word)
+            if match := plain(word):
+                before, letters, marks = match.groups()
+                # Letters are one piece, so only the merges are left to do; the vocabulary writes a space as Ġ.
+                key = before + letters
+                if not marks or key not in known:
+                    written = letters if letters.isascii() else letters.encode().decode("latin-1").translate(self.letters)
+                    ids = array("I", [x.id for x in merge(written if before else f"Ġ{written}")]).tobytes()
+                    known[key] = self.line_break + ids if before else ids
+                if marks:
+                    if len(key) > WORD_CHARS:
+                        self.long.append(key)
+                    tail = marked.get(marks) or self._encode(marks)
+                    known[word] = known[key] + tail
+                    if len(marks) <= 2:
+                        marked[marks] = tail
+            elif word and not word[0].isspace():
+                known[word] = self._encode(f" {word}")
+            elif word[:1] == "\n" and word[1:].lstrip()[:1] == word[1:2] != "":
+                known[word] = self._encode(word)
+            else:
+                return False
+        return True
 
 
 @lru_cache(maxsize=2)
