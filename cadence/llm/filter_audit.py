@@ -35,9 +35,9 @@ def failures(text: Column) -> list[Column]:
 def repeated(docs: DataFrame) -> DataFrame:
     """Rows of ``docs`` (``doc_id``, ``hash``, ``text`` and others) that have the text of a smaller ``doc_id``."""
     groups = docs.groupBy("hash").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    # Once stored, its size is known: Spark broadcasts it below its own limit and else joins by hash.
-    groups = stored(groups.withColumn("tasks", F.expr(f"cast(n div {COPIES_PER_TASK} + 1 as int)")), "repeated-hashes")
-    candidates = docs.join(groups, "hash")
+    groups = groups.withColumn("tasks", F.expr(f"cast(n div {COPIES_PER_TASK} + 1 as int)"))
+    # Texts move once to meet the repeated hashes; few stay, and both sides of the next join read those.
+    candidates = stored(docs.join(groups.hint("merge"), "hash"), "repeated-texts")
     later = candidates.where("doc_id > first_id").withColumn("task", F.expr("cast(pmod(xxhash64(doc_id), tasks) as int)"))
     first = candidates.where("doc_id = first_id").withColumn("task", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)))
     a, b = later.alias("a"), first.alias("b")
