@@ -930,3 +930,57 @@ def attacked_accounts(logins: DataFrame, matches: DataFrame) -> DataFrame:
 def attacked_accounts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the monitoring job, then compare accounts by its labelled outputs."""
     return attacked_accounts(_table(spark, tables_dir), monitoring_query(spark, tables_dir))
+
+
+# --- where each account stands -----------------------------------------------
+
+ACCOUNT_STATUS_COLUMNS = (
+    "user_id bigint, last_time timestamp, success_id bigint, success_time timestamp, success_ip string, n_failures bigint, n_addresses bigint"
+)
+
+ACCOUNT_STATUS_SQL = """
+WITH e AS (
+  SELECT *, count(*) FILTER (event_type = 'success') OVER (PARTITION BY user_id ORDER BY event_time DESC, login_id DESC) AS later
+  FROM login_events WHERE event_time IS NOT NULL
+)
+SELECT user_id, max(event_time) AS last_time,
+       max(login_id) FILTER (event_type = 'success' AND later = 1) AS success_id,
+       max(event_time) FILTER (event_type = 'success' AND later = 1) AS success_time,
+       max(client_ip) FILTER (event_type = 'success' AND later = 1) AS success_ip,
+       count(*) FILTER (event_type = 'fail' AND later = 0) AS n_failures,
+       count(DISTINCT client_ip) FILTER (event_type = 'fail' AND later = 0) AS n_addresses
+FROM e GROUP BY user_id
+"""
+
+
+def since_last_success(logins: DataFrame) -> DataFrame:
+    """Of each account, the last success and what follows it, or all events without one."""
+    place = F.struct("event_time", "login_id")
+    last = logins.groupBy("user_id").agg(F.max(F.when(is_exactly("event_type", "success"), place)).alias("success"))
+    last = last.where("success IS NOT NULL").withColumnRenamed("user_id", "_user")
+    both = logins.join(last, F.col("user_id").eqNullSafe(F.col("_user")), "left")
+    return both.where(F.col("success").isNull() | (place >= F.col("success"))).select(*logins.columns)
+
+
+def account_status(logins: DataFrame) -> DataFrame:
+    """Each account's last success, and its failures and their addresses since, from :func:`since_last_success`."""
+    success, failure = is_exactly("event_type", "success"), is_exactly("event_type", "fail")
+    # One row for each address first, so that repeats combine before they move.
+    addresses = logins.groupBy("user_id", F.when(failure, F.col("client_ip")).alias("address")).agg(
+        F.max("event_time").alias("last_time"),
+        F.max(F.when(success, F.struct("event_time", "login_id", "client_ip"))).alias("success"),
+        F.count_if(failure).alias("n"),
+    )
+    return (
+        addresses.groupBy("user_id")
+        .agg(F.max("last_time").alias("last_time"), F.max("success").alias("success"), F.sum("n").alias("n_failures"), F.count("address").alias("n_addresses"))
+        .select(
+            "user_id",
+            "last_time",
+            F.col("success.login_id").alias("success_id"),
+            F.col("success.event_time").alias("success_time"),
+            F.col("success.client_ip").alias("success_ip"),
+            "n_failures",
+            "n_addresses",
+        )
+    )

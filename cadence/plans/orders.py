@@ -391,3 +391,41 @@ def funnel_daily(events: DataFrame, within: str = "1 minute") -> DataFrame:
 def funnel_daily_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily order payment funnel."""
     return funnel_daily(events_of(spark, tables_dir))
+
+
+# --- one row per order -------------------------------------------------------
+
+STATUS_COLUMNS = "order_id string, create_ms bigint, pay_ms bigint, n_payments bigint, status string"
+
+STATUS_SQL = f"""
+WITH ev AS (SELECT * FROM ({ORDER_EVENTS_SQL}) WHERE event_type IN ('create', 'pay')),
+c AS (SELECT *, min(CASE WHEN event_type = 'create' THEN event_ms END) OVER (PARTITION BY order_id) AS create_ms FROM ev),
+o AS (
+  SELECT order_id, any_value(create_ms) AS create_ms,
+         min(event_ms) FILTER (event_type = 'pay' AND event_ms >= coalesce(create_ms, event_ms)) AS pay_ms,
+         count(DISTINCT tx_id) FILTER (event_type = 'pay') AS n_payments
+  FROM c GROUP BY order_id
+)
+SELECT *, CASE WHEN create_ms IS NULL THEN 'no_create' WHEN pay_ms IS NULL THEN 'open'
+               WHEN pay_ms::HUGEINT - create_ms < 60000 THEN 'payed' ELSE 'payed_late' END AS status
+FROM o
+"""
+
+
+def status(events: DataFrame, within: str = "1 minute") -> DataFrame:
+    """One row for each order with a creation or payment: its first creation, the first payment from then on, and what that makes it.
+
+    ``no_create``, ``open``, ``payed`` (under ``within``) or ``payed_late``. Tokens are
+    counted after one row for each is left, so copies combine before they move.
+    """
+    pays = is_exactly("event_type", "pay")
+    created = events.where(is_exactly("event_type", "create")).groupBy("order_id").agg(F.min("event_ms").alias("create_ms"))
+    known = events.where(pays | is_exactly("event_type", "create")).join(created, "order_id", "left")
+    in_time = pays & (F.col("event_ms") >= F.coalesce("create_ms", "event_ms"))
+    tokens = known.groupBy("order_id", "create_ms", F.when(pays, F.col("tx_id")).alias("token")).agg(
+        F.min(F.when(in_time, F.col("event_ms"))).alias("pay_ms")
+    )
+    rows = tokens.groupBy("order_id", "create_ms").agg(F.min("pay_ms").alias("pay_ms"), F.count("token").alias("n_payments"))
+    soon = F.coalesce(F.try_subtract("pay_ms", "create_ms") < duration_us(within) // 1000, F.lit(False))
+    made = F.when(F.col("create_ms").isNull(), "no_create").when(F.col("pay_ms").isNull(), "open").when(soon, "payed")
+    return rows.withColumn("status", made.otherwise("payed_late"))

@@ -1,49 +1,31 @@
 """The detection jobs on streams.
 
-Each job reads its table's files as a stream with a declared schema, applies
-an event-time watermark with a given delay, matches per key with a stateful
-function (:mod:`cadence.streaming.matchers`) and appends labelled results to
-a checkpointed Parquet sink. Rows behind the watermark are dropped and
-counted. ``*_query`` functions replay a finished table and close open
-attempts (see :func:`cadence.streaming.runner.bounded_replay`); with a delay
-above the table's disorder their result equals the table job's.
+Each job reads its table's files as a stream with a declared schema and matches
+them with the table job's own pattern (:mod:`cadence.streaming.patterns`), so with a
+watermark delay above the table's disorder the results are equal. A job keeps all it
+writes in a work folder: matches under their labels, late events, and the place to
+go on from after a stop. ``start_*`` functions run until stopped; ``*_query``
+functions work off a finished table and close what is still open.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cadence.functions.predicates import is_exactly
 from cadence.functions.time import duration_us, micros
-from cadence.plans.logins import MONITOR_COLUMNS, MONITOR_SCHEMA
-from cadence.plans.orders import OUTCOME_COLUMNS, OUTCOME_SCHEMA
+from cadence.plans import logins, orders, prices
 from cadence.session import fresh_dir
-from cadence.sources.logins import LOGIN_TYPES
+from cadence.sources.logins import LOGIN_TYPES, orderable
 from cadence.sources.order_log import order_events, order_rejects, parse_lines
 from cadence.sources.ticker import TICK_TYPES
-from cadence.streaming.matchers import (
-    LOGIN_OUT,
-    LOGIN_STATE,
-    ORDER_OUT,
-    ORDER_STATE,
-    TICK_OUT,
-    TICK_STATE,
-    login_monitor,
-    order_matcher,
-    run_matcher,
-)
-from cadence.streaming.runner import (
-    ReplayResult,
-    bounded_replay,
-    clamped,
-    due_limit_us,
-    parquet_stream,
-    run_sink,
-    text_stream,
-)
+from cadence.streaming.patterns import StreamPattern
+from cadence.streaming.sources import parquet_stream, run_sink, text_stream
+from cadence.streaming.status import StatusTable
+from cadence.streaming.versions import Version, VersionedTables, update_by_batch
 
 LINE_SCHEMA = T.StructType([T.StructField("line", T.StringType())])
 
@@ -53,124 +35,221 @@ def _schema(types: dict[str, str]) -> str:
     return ", ".join(f"{c} {t}" for c, t in types.items())
 
 
-def _heartbeats(spark: SparkSession, hb_dir: str) -> DataFrame:
-    """Heartbeat lines hold an epoch second; they become one far-future row each."""
-    return text_stream(spark, hb_dir).select(F.timestamp_seconds(F.col("line").cast("long")).alias("_hb_time"))
+def run_pattern(
+    events: DataFrame, pattern: StreamPattern, work_dir: str, available_now: bool = False, interval: str = "10 seconds"
+) -> StreamingQuery:
+    """Match a stream of events, going on from what ``work_dir`` holds.
+
+    ``pattern.found(VersionedTables(spark, work_dir))`` gives the matches so far, while
+    the query runs and after it.
+    """
+    tables = VersionedTables(events.sparkSession, work_dir)
+    return update_by_batch(events, tables, lambda batch, version: pattern.step(tables, batch, version), available_now, interval)
+
+
+def _replayed(events: DataFrame, pattern: StreamPattern, name: str) -> DataFrame:
+    """All matches in a finished table, read as a stream."""
+    work = fresh_dir(events.sparkSession, name)
+    run_pattern(events, pattern, work, available_now=True).awaitTermination()
+    return pattern.found(VersionedTables(events.sparkSession, work), ended=True)
 
 
 # --- logins ----------------------------------------------------------------
 
+LOGIN_EVENTS = "login_id bigint, user_id bigint, event_type string, event_time timestamp"
 
-def login_monitoring_stream(
-    logins: DataFrame, heartbeats: DataFrame | None, delay: str = "0 seconds", within: str = "10 seconds"
-) -> DataFrame:
-    """Both login patterns on a stream of login rows, as labelled result rows."""
-    data = logins.where(F.col("event_time").isNotNull()).select(
-        "login_id", "user_id", "event_type", "event_time", F.lit(False).alias("heartbeat")
-    )
-    if heartbeats is not None:
-        hb = heartbeats.select(
-            F.lit(None).cast("bigint").alias("login_id"),
-            F.lit(None).cast("bigint").alias("user_id"),
-            F.lit(None).cast("string").alias("event_type"),
-            F.col("_hb_time").alias("event_time"),
-            F.lit(True).alias("heartbeat"),
-        )
-        data = data.unionByName(hb)
-    rows = data.withColumn("wm_time", clamped(F.col("event_time"), F.col("heartbeat"))).withWatermark("wm_time", delay).select(
-        "user_id",
-        "heartbeat",
-        "login_id",
-        "event_type",
-        micros("event_time").alias("event_us"),
-        is_exactly("event_type", "fail").alias("is_fail"),
-        is_exactly("event_type", "success").alias("is_success"),
-        "wm_time",
-    )
-    out = rows.groupBy("user_id", "heartbeat").applyInPandasWithState(
-        login_monitor(duration_us(within), due_limit_us(duration_us(delay))), LOGIN_OUT, LOGIN_STATE, "append", "EventTimeTimeout"
-    )
-    return out.select(
-        "pattern",
-        "outcome",
-        "user_id",
-        "login_id",
-        "begin_login_id",
-        "event_type",
-        F.timestamp_micros("event_us").alias("event_time"),
-        F.timestamp_micros("deadline_us").alias("deadline"),
-    )
 
+def login_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Login rows with an event time from the Parquet files at ``path``."""
+    rows = orderable(parquet_stream(spark, path, _schema(LOGIN_TYPES)))
+    return rows.select("login_id", "user_id", "event_type", "event_time")
 
-def replay_login_monitoring(spark: SparkSession, path: str, work_dir: str, delay: str = "4 days") -> ReplayResult:
-    """Replay a login table through the streaming monitor and close it."""
 
-    def build(hb_dir: str) -> DataFrame:
-        src = parquet_stream(spark, path, _schema(LOGIN_TYPES))
-        return login_monitoring_stream(src, _heartbeats(spark, hb_dir), delay)
+def _last_of_each_user(rows: DataFrame) -> DataFrame:
+    last = F.max_by(F.struct(*rows.columns), F.struct("event_time", "login_id"))
+    return rows.groupBy("user_id").agg(last.alias("last")).select("last.*")
 
-    return bounded_replay(spark, build, str, work_dir, labels=("pattern", "outcome"))
+
+def login_monitoring(
+    delay: str = "0 seconds", within: str = logins.BOUND, failure: Column | None = None, success: Column | None = None
+) -> StreamPattern:
+    """Both login patterns. A success may follow a failure however much later, so each user's last event is kept."""
+    return StreamPattern(
+        events=LOGIN_EVENTS,
+        match=lambda rows: logins.monitor(rows, failure, success, within),
+        at=micros("event_time"),
+        ends=F.coalesce(micros("deadline"), micros("event_time")),
+        within=duration_us(within),
+        delay=duration_us(delay),
+        labels=("pattern", "outcome"),
+        older=_last_of_each_user,
+    )
 
 
 def login_monitoring_streaming_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Streaming login monitoring over the login table, read back from its sink."""
-    res = replay_login_monitoring(spark, f"{tables_dir}/login_events.parquet", fresh_dir(spark, "login_stream"))
-    return spark.read.schema(MONITOR_SCHEMA).parquet(res.output).select(*MONITOR_COLUMNS)
+    """Streaming login monitoring over the login table, with a delay above its disorder."""
+    events = login_stream(spark, f"{tables_dir}/login_events.parquet")
+    return _replayed(events, login_monitoring(delay="4 days"), "login_stream").select(*logins.MONITOR_COLUMNS)
 
 
-# --- orders ----------------------------------------------------------------
+def start_login_monitoring(
+    spark: SparkSession, source: str, work_dir: str, pattern: StreamPattern | None = None, interval: str = "10 seconds"
+) -> StreamingQuery:
+    """Run login monitoring over Parquet files arriving in ``source``; see :func:`run_pattern`."""
+    return run_pattern(login_stream(spark, source), pattern or login_monitoring(), work_dir, interval=interval)
 
 
-def order_outcomes_stream(
-    lines: DataFrame, heartbeats: DataFrame | None, delay: str = "0 seconds", within: str = "1 minute"
-) -> DataFrame:
-    """Paid and timed-out orders on a stream of raw log lines."""
-    events = order_events(parse_lines(lines))
-    data = events.select("order_id", "event_type", "event_ms", "event_time", F.lit(False).alias("heartbeat"))
-    if heartbeats is not None:
-        hb = heartbeats.select(
-            F.lit(None).cast("string").alias("order_id"),
-            F.lit(None).cast("string").alias("event_type"),
-            F.lit(None).cast("bigint").alias("event_ms"),
-            F.col("_hb_time").alias("event_time"),
-            F.lit(True).alias("heartbeat"),
-        )
-        data = data.unionByName(hb)
-    rows = data.withColumn("wm_time", clamped(F.col("event_time"), F.col("heartbeat"))).withWatermark("wm_time", delay).select(
-        "order_id",
-        "heartbeat",
-        "event_ms",
-        is_exactly("event_type", "create").alias("is_create"),
-        is_exactly("event_type", "pay").alias("is_pay"),
-        "wm_time",
-    )
-    return rows.groupBy("order_id", "heartbeat").applyInPandasWithState(
-        order_matcher(duration_us(within) // 1000, due_limit_us(duration_us(delay))), ORDER_OUT, ORDER_STATE, "append", "EventTimeTimeout"
+def takeover_alerts(
+    delay: str = "0 seconds",
+    within: str = "1 day",
+    failure: Column | None = None,
+    success: Column | None = None,
+    reset: Column | None = None,
+) -> StreamPattern:
+    """Likely account takeovers: failures, later a success, and directly after it a password reset.
+
+    An alert comes as soon as the watermark passes the reset. Only accounts with a
+    reset since the last batch are looked at.
+    """
+    reset = reset if reset is not None else is_exactly("event_type", "password_reset")
+    return StreamPattern(
+        events=LOGIN_EVENTS,
+        match=lambda rows: logins.takeover_alerts(rows, failure, success, reset, within),
+        at=micros("event_time"),
+        ends=micros("reset_time"),
+        within=duration_us(within),
+        delay=duration_us(delay),
+        closing=reset,
+        key="user_id",
     )
 
 
-def replay_order_outcomes(spark: SparkSession, path: str, work_dir: str, delay: str = "4 days") -> ReplayResult:
-    """Replay an order log through the streaming order job and close it.
+def takeover_alerts_streaming_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming takeover alerts over the login table, with a delay above its disorder."""
+    events = login_stream(spark, f"{tables_dir}/login_events.parquet")
+    return _replayed(events, takeover_alerts(delay="4 days"), "takeover_stream")
 
-    Rejected lines go to their own checkpointed sink, ``<work_dir>/rejects``.
+
+def start_takeover_alerts(
+    spark: SparkSession, source: str, work_dir: str, pattern: StreamPattern | None = None, interval: str = "10 seconds"
+) -> StreamingQuery:
+    """Run takeover alerts over Parquet files arriving in ``source``; see :func:`run_pattern`."""
+    return run_pattern(login_stream(spark, source), pattern or takeover_alerts(), work_dir, interval=interval)
+
+
+ACCOUNTS = StatusTable(
+    events=f"{LOGIN_EVENTS}, client_ip string",
+    rows=logins.ACCOUNT_STATUS_COLUMNS,
+    key="user_id",
+    summarise=logins.account_status,
+    distil=logins.since_last_success,
+)
+
+
+def start_account_status(
+    spark: SparkSession, source: str, work_dir: str, available_now: bool = False, interval: str = "10 seconds"
+) -> StreamingQuery:
+    """Keep one row for each account, with its failures since its last success, as Parquet files arrive in ``source``.
+
+    ``ACCOUNTS.current(VersionedTables(spark, work_dir))`` is the table. Rows without an
+    event time go to the table ``untimed``.
     """
-    q = run_sink(
-        order_rejects(parse_lines(parquet_stream(spark, path, LINE_SCHEMA))),
-        f"{work_dir}/rejects",
-        f"{work_dir}/rejects_checkpoint",
+    tables, columns = VersionedTables(spark, work_dir), f"{LOGIN_EVENTS}, client_ip string"
+
+    def step(batch: DataFrame, version: Version) -> Version:
+        untimed = tables.save(batch.where("event_time IS NULL"), "untimed")
+        return ACCOUNTS.step(tables, orderable(batch), tables.add(version, "untimed", untimed, columns))
+
+    rows = parquet_stream(spark, source, _schema(LOGIN_TYPES)).drop("received_at")
+    return update_by_batch(rows, tables, step, available_now, interval)
+
+
+def account_status_streaming_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each account stands after the login table has been read as a stream."""
+    work = fresh_dir(spark, "account_status")
+    start_account_status(spark, f"{tables_dir}/login_events.parquet", work, available_now=True).awaitTermination()
+    return ACCOUNTS.current(VersionedTables(spark, work))
+
+
+# --- orders ----------------------------------------------------------------
+
+
+def order_outcomes(delay: str = "0 seconds", within: str = "1 minute") -> StreamPattern:
+    """Paid and timed-out orders, with all times in milliseconds as in the log."""
+    return StreamPattern(
+        events="order_id string, event_type string, tx_id string, event_ms bigint",
+        match=lambda rows: orders.outcomes(rows, within),
+        at=F.col("event_ms"),
+        ends=F.col("end_ms"),
+        within=duration_us(within) // 1000,
+        delay=duration_us(delay) // 1000,
+        per_second=1000,
+        labels=("label",),
     )
-    q.awaitTermination()
 
-    def build(hb_dir: str) -> DataFrame:
-        return order_outcomes_stream(parquet_stream(spark, path, LINE_SCHEMA), _heartbeats(spark, hb_dir), delay)
 
-    return bounded_replay(spark, build, str, work_dir, labels=("label",))
+def run_order_outcomes(
+    lines: DataFrame, pattern: StreamPattern, work_dir: str, available_now: bool = False, interval: str = "10 seconds"
+) -> StreamingQuery:
+    """Match a stream of log lines; lines that don't parse go to the table ``rejects`` with the reason."""
+    tables = VersionedTables(lines.sparkSession, work_dir)
+
+    def step(batch: DataFrame, version: Version) -> Version:
+        parsed = parse_lines(batch)
+        rejects = tables.save(order_rejects(parsed), "rejects")
+        version = tables.add(version, "rejects", rejects, "line string, reason string")
+        return pattern.step(tables, order_events(parsed).select("order_id", "event_type", "tx_id", "event_ms"), version)
+
+    return update_by_batch(lines, tables, step, available_now, interval)
 
 
 def order_outcomes_streaming_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Streaming order job over the order log, read back from its sink."""
-    res = replay_order_outcomes(spark, f"{tables_dir}/order_log.parquet", fresh_dir(spark, "order_stream"))
-    return spark.read.schema(OUTCOME_SCHEMA).parquet(res.output).select(*OUTCOME_COLUMNS)
+    """Streaming order job over the order log, with a delay above its disorder."""
+    lines, pattern = parquet_stream(spark, f"{tables_dir}/order_log.parquet", LINE_SCHEMA), order_outcomes(delay="4 days")
+    work = fresh_dir(spark, "order_stream")
+    run_order_outcomes(lines, pattern, work, available_now=True).awaitTermination()
+    return pattern.found(VersionedTables(spark, work), ended=True).select(*orders.OUTCOME_COLUMNS)
+
+
+def start_order_outcomes(
+    spark: SparkSession, source: str, work_dir: str, pattern: StreamPattern | None = None, interval: str = "10 seconds"
+) -> StreamingQuery:
+    """Run the order job over raw log text files arriving in ``source``; see :func:`run_order_outcomes`."""
+    return run_order_outcomes(text_stream(spark, source), pattern or order_outcomes(), work_dir, interval=interval)
+
+
+ORDERS = StatusTable(
+    events="order_id string, event_type string, tx_id string, event_ms bigint",
+    rows=orders.STATUS_COLUMNS,
+    key="order_id",
+    summarise=orders.status,
+)
+
+
+def run_order_status(lines: DataFrame, work_dir: str, available_now: bool = False, interval: str = "10 seconds") -> StreamingQuery:
+    """Keep one row for each order, with its payment status, as log lines arrive in any order.
+
+    ``ORDERS.current(VersionedTables(spark, work_dir))`` is the table; lines that don't
+    parse go to the table ``rejects``.
+    """
+    tables = VersionedTables(lines.sparkSession, work_dir)
+
+    def step(batch: DataFrame, version: Version) -> Version:
+        parsed = parse_lines(batch)
+        rejects = tables.save(order_rejects(parsed), "rejects")
+        events = order_events(parsed).where(F.col("event_type").isin("create", "pay"))
+        version = tables.add(version, "rejects", rejects, "line string, reason string")
+        return ORDERS.step(tables, events.select("order_id", "event_type", "tx_id", "event_ms"), version)
+
+    return update_by_batch(lines, tables, step, available_now, interval)
+
+
+def order_status_streaming_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The status of every order after the order log has been read as a stream."""
+    work = fresh_dir(spark, "order_status")
+    lines = parquet_stream(spark, f"{tables_dir}/order_log.parquet", LINE_SCHEMA)
+    run_order_status(lines, work, available_now=True).awaitTermination()
+    return ORDERS.current(VersionedTables(spark, work))
 
 
 def ingest_stream(spark: SparkSession, path: str, work_dir: str, available_now: bool = True) -> dict[str, str]:
@@ -207,94 +286,30 @@ def order_log_stream_ingest_query(spark: SparkSession, tables_dir: str) -> DataF
 # --- price runs ------------------------------------------------------------
 
 
-def threshold_runs_stream(
-    ticks: DataFrame,
-    heartbeats: DataFrame | None,
-    delay: str = "1 second",
-    threshold: int = 19,
-    within: str = "2 minutes",
-) -> DataFrame:
-    """Closed runs of low prices on a stream of ticks."""
-    data = ticks.select("id", "symbol", "price", "rowtime", F.lit(False).alias("heartbeat"))
-    if heartbeats is not None:
-        hb = heartbeats.select(
-            F.lit(None).cast("bigint").alias("id"),
-            F.lit(None).cast("string").alias("symbol"),
-            F.lit(None).cast("bigint").alias("price"),
-            F.col("_hb_time").alias("rowtime"),
-            F.lit(True).alias("heartbeat"),
-        )
-        data = data.unionByName(hb)
-    rows = (
-        data.withColumn("wm_time", clamped(F.col("rowtime"), F.col("heartbeat")))
-        .withWatermark("wm_time", delay)
-        .select("symbol", "heartbeat", "id", "price", micros("rowtime").alias("event_us"), "wm_time")
-    )
-    out = rows.groupBy("symbol", "heartbeat").applyInPandasWithState(
-        run_matcher(threshold, duration_us(within), due_limit_us(duration_us(delay))), TICK_OUT, TICK_STATE, "append", "EventTimeTimeout"
-    )
-    return out.select(
-        "symbol",
-        "id",
-        "avgPrice",
-        F.timestamp_micros("start_us").alias("e1_start_tstamp"),
-        F.timestamp_micros("end_us").alias("e2_fast_tstamp"),
-    )
-
-
-def replay_threshold_runs(spark: SparkSession, path: str, work_dir: str, delay: str = "1 day") -> ReplayResult:
-    """Replay a tick table through the streaming price-run job."""
-
-    def build(hb_dir: str) -> DataFrame:
-        src = parquet_stream(spark, path, _schema(TICK_TYPES))
-        return threshold_runs_stream(src, _heartbeats(spark, hb_dir), delay)
-
-    return bounded_replay(spark, build, str, work_dir)
-
-
-def threshold_runs_streaming_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Streaming price runs over the tick table, read back from the sink."""
-    res = replay_threshold_runs(spark, f"{tables_dir}/ticker.parquet", fresh_dir(spark, "ticker_stream"))
-    schema = "symbol string, id bigint, avgPrice bigint, e1_start_tstamp timestamp, e2_fast_tstamp timestamp"
-    return spark.read.schema(schema).parquet(res.output)
-
-
-# --- live jobs ---------------------------------------------------------------
+def tick_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Ticks from the Parquet files at ``path``."""
+    return parquet_stream(spark, path, _schema(TICK_TYPES)).select("id", "symbol", "price", "rowtime")
 
 
-def start_login_monitoring(
-    spark: SparkSession, source: str, work_dir: str, delay: str = "0 seconds", interval: str = "10 seconds"
-) -> StreamingQuery:
-    """Run login monitoring continuously over Parquet files arriving in ``source``.
-
-    Warnings and timeouts append to ``<work_dir>/output``, one folder per
-    pattern and outcome; progress is checkpointed every ``interval`` to
-    ``<work_dir>/checkpoint``, and a restart resumes from there.
-    """
-    stream = login_monitoring_stream(parquet_stream(spark, source, _schema(LOGIN_TYPES)), None, delay)
-    return run_sink(
-        stream,
-        f"{work_dir}/output",
-        f"{work_dir}/checkpoint",
-        available_now=False,
-        interval=interval,
-        labels=("pattern", "outcome"),
+def threshold_runs(delay: str = "1 second", threshold: int = prices.THRESHOLD, within: str = "2 minutes") -> StreamPattern:
+    """Closed runs of low prices."""
+    return StreamPattern(
+        events="id bigint, symbol string, price bigint, rowtime timestamp",
+        match=lambda rows: prices.threshold_runs(rows, threshold, within),
+        at=micros("rowtime"),
+        ends=micros("e2_fast_tstamp"),
+        within=duration_us(within),
+        delay=duration_us(delay),
     )
 
 
-def start_order_outcomes(
-    spark: SparkSession, source: str, work_dir: str, delay: str = "0 seconds", interval: str = "10 seconds"
-) -> StreamingQuery:
-    """Run the order job continuously over raw log text files arriving in ``source``."""
-    stream = order_outcomes_stream(text_stream(spark, source), None, delay)
-    return run_sink(
-        stream, f"{work_dir}/output", f"{work_dir}/checkpoint", available_now=False, interval=interval, labels=("label",)
-    )
+def threshold_runs_streaming_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming price runs over the tick table, with a delay above its disorder."""
+    return _replayed(tick_stream(spark, f"{tables_dir}/ticker.parquet"), threshold_runs(delay="1 day"), "ticker_stream")
 
 
 def start_threshold_runs(
-    spark: SparkSession, source: str, work_dir: str, delay: str = "1 second", interval: str = "10 seconds"
+    spark: SparkSession, source: str, work_dir: str, pattern: StreamPattern | None = None, interval: str = "10 seconds"
 ) -> StreamingQuery:
-    """Run the price-run job continuously over Parquet tick files arriving in ``source``."""
-    stream = threshold_runs_stream(parquet_stream(spark, source, _schema(TICK_TYPES)), None, delay)
-    return run_sink(stream, f"{work_dir}/output", f"{work_dir}/checkpoint", available_now=False, interval=interval)
+    """Run the price-run job over Parquet tick files arriving in ``source``; see :func:`run_pattern`."""
+    return run_pattern(tick_stream(spark, source), pattern or threshold_runs(), work_dir, interval=interval)
