@@ -536,11 +536,21 @@ def monitor(
     to three labelled rows through one ``inline``, so the input is read,
     shuffled and sorted once.
     """
-    f = F.coalesce(_failure(failure), F.lit(False))
-    s = F.coalesce(success if success is not None else is_exactly("event_type", "success"), F.lit(False))
-    data = logins.withColumn("_f", f).withColumn("_s", s)
-    nav = walk(data, logins_keyed(), ["login_id", "event_type", "_f", "_s"], lead=1)
-    n = F.col("next_1")
+    nav = walk(with_steps(logins, failure, success), logins_keyed(), STEP_FIELDS, lead=1)
+    return nav.where(F.col("_f")).select(F.inline(monitor_outcomes(F.col("next_1"), within)))
+
+
+STEP_FIELDS = ["login_id", "event_type", "_f", "_s"]
+
+
+def with_steps(logins: DataFrame, failure: Column | None = None, success: Column | None = None) -> DataFrame:
+    """``logins`` with the flags ``_f`` (a failure) and ``_s`` (a success)."""
+    is_success = success if success is not None else is_exactly("event_type", "success")
+    return logins.withColumns({"_f": flag(_failure(failure)), "_s": flag(is_success)})
+
+
+def monitor_outcomes(n: Column, within: str = BOUND) -> Column:
+    """The labelled rows that an event with :func:`with_steps` gives if ``n`` comes next: an array of none to three."""
     under = n.isNotNull() & gap_under(F.col("event_time"), n["event_time"], within)
     null_ts = F.lit(None).cast("timestamp")
     null_id = F.lit(None).cast("bigint")
@@ -568,7 +578,7 @@ def monitor(
         deadline(F.col("event_time"), within),
     )
     fts = row("fail_then_success", "warning", n["login_id"], F.col("login_id"), n["event_type"], n["event_time"], null_ts)
-    outs = F.filter(
+    return F.filter(
         F.array(
             F.when(F.col("_f") & F.coalesce(n["_f"], F.lit(False)) & under, warn2),
             F.when(F.col("_f") & ~under, tmo),
@@ -576,7 +586,6 @@ def monitor(
         ),
         lambda x: x.isNotNull(),
     )
-    return nav.where(F.col("_f")).select(F.inline(outs))
 
 
 def run_monitoring(logins: DataFrame, out_dir: str) -> dict[str, str]:
