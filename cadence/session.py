@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _checkpoint_dir(spark: SparkSession) -> str | None:
@@ -47,6 +47,12 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def settled(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared folder, for plans that read it several times over."""
+    work_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def local_session(app: str = "cadence", cores: int | str = "*", partitions: int = 8) -> SparkSession:
     """A local session configured the way cadence expects: UTC, AQE on, no UI."""
     builder = (

@@ -9,6 +9,7 @@ import pytest
 
 import cadence.operators.patterns as patterns
 
+from cadence.plans import attacks as A
 from cadence.plans import logins as L
 from cadence.plans import orders as O
 from cadence.plans import prices as P
@@ -60,6 +61,8 @@ CASES = [
     (P.run_summary_query, P.RUN_SUMMARY_SQL),
     (L.takeover_alerts_query, L.TAKEOVER_SQL),
     (L.attacked_accounts_query, L.ATTACKED_ACCOUNTS_SQL),
+    (A.guessing_query, A.GUESSING_SQL),
+    (A.resets_after_guessing_query, A.RESETS_SQL),
 ]
 
 

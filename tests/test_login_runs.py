@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import duckdb
+
 from cadence.plans import login_runs
 from cadence.plans.logins import monitor
 from cadence.sources.logins import orderable
@@ -49,9 +51,9 @@ def test_late_rows_withdraw_results(spark, tmp_path, monkeypatch):
 
 
 def test_query_equals_sql(spark, tmp_path):
-    logins = spark.read.parquet(f"{tables_dir('odd')}/login_events.parquet")
-    some = logins.where("received_at < '2024-03-05' AND (event_time IS NULL OR event_time < '2024-03-04')")
-    some.toPandas().to_parquet(f"{tmp_path}/login_events.parquet", coerce_timestamps="us")
+    early = "received_at < '2024-03-05' AND (event_time IS NULL OR event_time < '2024-03-04')"
+    source = f"{tables_dir('odd')}/login_events.parquet"
+    duckdb.connect().execute(f"COPY (SELECT * FROM '{source}' WHERE {early}) TO '{tmp_path}/login_events.parquet' (FORMAT parquet)")
     df = login_runs.daily_runs_query(spark, str(tmp_path))
     got, want = spark_rows(df), duck_rows(login_runs.DAILY_RUNS_SQL, str(tmp_path), df.columns)
     assert got == want and len(got) > 100, diff(got, want)
