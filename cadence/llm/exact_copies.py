@@ -72,7 +72,9 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 def without_copies(docs: DataFrame, keep: str = "min") -> DataFrame:
     """Keep one document of each group of equal texts, its columns unchanged; see :func:`mark_copies`."""
-    return mark_copies(docs, keep=keep).where("copies.kept").select(*docs.columns)
+    # A column of that name steps aside under one longer than any.
+    rows = docs.withColumnRenamed("copies", "copies" + "_" * max(map(len, docs.columns)))
+    return mark_copies(rows, keep=keep).where("copies.kept").select(*rows.columns).toDF(*docs.columns)
 
 
 def exact_copies_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -186,7 +186,9 @@ def in_a_language(docs: DataFrame) -> DataFrame:
 
     All stay where no language is known.
     """
-    return identify(docs).where(~F.col("identified")["language"].eqNullSafe(UNKNOWN)).select(*docs.columns)
+    # A column of the name that is added steps aside under one longer than any.
+    rows = docs.withColumnRenamed("identified", "identified" + "_" * max(map(len, docs.columns)))
+    return identify(rows).where(~F.col("identified")["language"].eqNullSafe(UNKNOWN)).select(*rows.columns).toDF(*docs.columns)
 
 
 def document_languages_query(spark: SparkSession, tables_dir: str) -> DataFrame:

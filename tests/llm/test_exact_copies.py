@@ -30,9 +30,9 @@ def test_groups_of_odd_texts(spark, monkeypatch, keep, heavy):
 
 def test_kept_documents_keep_their_columns(spark):
     docs = spark.createDataFrame([(1, "a", 5), (2, "A", 6), (3, None, 7)], "doc_id long, text string, copies int")
-    kept = exact_copies.without_copies(docs.drop("copies"))
-    assert sorted(map(tuple, kept.collect())) == [(1, "a"), (3, None)]
-    assert exact_copies.without_copies(docs.drop("copies").where("false")).count() == 0
+    kept = exact_copies.without_copies(docs)
+    assert sorted(map(tuple, kept.collect())) == [(1, "a", 5), (3, None, 7)]
+    assert exact_copies.without_copies(docs.where("false")).count() == 0
 
 
 @pytest.mark.parametrize("size", ["sf0.01", "odd"])

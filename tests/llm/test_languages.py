@@ -76,3 +76,11 @@ def test_rare_hosts_lean_on_their_domain(spark):
     priors = languages.host_priors(spark.createDataFrame(rows, "host string, declared string"), ["de", "en"])
     share = {r.host: r.usual[0] for r in priors.collect()}
     assert share["a.x.org"] > share["b.x.org"] > 0.5 > share["c.y.org"]
+
+
+def test_documents_keep_their_columns(spark):
+    rows = [(k, "the and of to in that it was", "en", "a.example", k) for k in range(30)] + [(30, "12 34", "en", None, 30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, identified int")
+    kept = languages.in_a_language(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect())) == rows[:30]
