@@ -1,14 +1,14 @@
 """Passages that several documents share, exactly or nearly.
 
-A passage is a paragraph of a fixed number of words, wherever it stands in a
-line. Every stretch of text gives as its MinHash the smallest hash among its
-five-word shingles, and the passage that begins at that shingle stands for it.
-Stretches overlap, so two documents that share more than 30 words have at least
-one passage with the same MinHash, however much text surrounds it. A second
-band, with other hashes, finds near copies in which the first was edited.
-Colliding passages are verified by the exact Jaccard similarity of their
-shingles and clustered into connected components. Each is then extended, word by
-word, to the whole run that its document shares with the first of its cluster.
+Paragraphs are found in two ways, and equal documents count once for both:
+
+- **Lines.** Every line is signed by MinHash over its five-word shingles. Lines that
+  collide in one of several bands are verified by exact Jaccard similarity and
+  clustered into connected components, so near copies are found as well.
+- **Runs inside lines.** Of every stretch of text, the 20 words with the smallest hash
+  stand for it. Stretches overlap, so every shared run of 31 words has at least one such
+  passage in common. Only hashes and places move; words around a shared passage
+  then tell how far the run reaches.
 """
 
 from __future__ import annotations
@@ -23,162 +23,251 @@ from pyspark.sql import functions as F
 from cadence.llm.components import connected_components
 from cadence.llm.storage import stored
 
-#: Words of a shingle and of a passage; starts of passages in a stretch. Together they find all runs of 31 words.
+#: Words of a shingle and of a passage; starts of passages in a stretch.
 SHINGLE, WORDS, STRETCH = 5, 20, 12
+#: The fewest words of a shared run: any so long holds a whole stretch.
+LEAST = WORDS + STRETCH - 1
+#: MinHashes in a band. Eight bands of four find 98% of the pairs with a similarity of 0.8.
+ROWS = 4
+#: Lines of one band compared in one task; larger groups are compared block by block.
+BLOCK = 1000
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
-FOUND = "array<struct<key: long, start: int>>"
-RUNS = "array<struct<start: int, end: int, first_start: int, first_end: int>>"
-
-
-def _words(text: str | None) -> list[bytes]:
-    return (text or "").encode("utf-8", "replace").translate(LOWER).split()
-
-
-def minhash_passages(text: str | None, bands: int = 1) -> list[tuple[int, int]]:
-    """MinHash and first word of the passages that stand for a text's stretches, in each band."""
-    words = _words(text)
-    starts = len(words) - WORDS + 1
-    if starts < 1:
-        return []
-    hashes = np.fromiter(map(crc32, words), np.uint64)
-    shingles = np.zeros(starts, np.uint64)
-    for k in range(SHINGLE):
-        shingles = (shingles ^ hashes[k : k + starts]) * np.uint64(0x9E3779B97F4A7C15)
-        shingles ^= shingles >> np.uint64(29)
-    found = []
+PASSAGES = "key array<long>, start array<int>"
+LINES = "line array<long>, start array<int>, end array<int>, bands array<array<long>>, shingles array<array<int>>"
+
+
+def _mixed(hashes: np.ndarray) -> np.ndarray:
+    hashes = hashes * np.uint64(0x9E3779B97F4A7C15)
+    return hashes ^ (hashes >> np.uint64(29))
+
+
+def _word_hashes(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each word, and the number of words before each line and after the last."""
+    lines = [x.split() for x in (text or "").encode("utf-8", "replace").translate(LOWER).split(b"\n")]
+    ends = np.cumsum([0, *map(len, lines)])
+    return np.fromiter((crc32(w) for line in lines for w in line), np.uint64, ends[-1]), ends
+
+
+def _joined(hashes: np.ndarray, count: int, step: int = 1) -> np.ndarray:
+    """One hash of every ``count`` values that lie ``step`` apart."""
+    n = max(len(hashes) - (count - 1) * step, 0)
+    joined = np.zeros(n, np.uint64)
+    for k in range(count):
+        joined = _mixed(joined ^ hashes[k * step : k * step + n])
+    return joined
+
+
+def minhash_passages(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and first word of the passages that stand for a text's stretches."""
+    keys = _joined(_joined(_word_hashes(text)[0], SHINGLE), WORDS // SHINGLE, SHINGLE)
+    if not len(keys):
+        return keys.view(np.int64), np.zeros(0, np.int32)
+    stretches = np.lib.stride_tricks.sliding_window_view(keys, min(STRETCH, len(keys)))
+    at = np.unique(stretches.argmin(axis=1) + np.arange(len(stretches)))
+    return keys[at].view(np.int64), at.astype(np.int32)
+
+
+def signed_lines(text: str | None, bands: int) -> tuple[list, ...]:
+    """Hash, first and last word, band keys and distinct shingles of each line of at least ``LEAST`` words."""
+    words, ends = _word_hashes(text)
+    long = np.flatnonzero(np.diff(ends) >= LEAST)
+    if not len(long):
+        return [], [], [], [], []
+    starts, ends = ends[long], ends[long + 1]
+    shingles = _joined(words, SHINGLE)
+    # Every other range is a line's own shingles; the ones between cross a line's end.
+    edges = np.stack([starts, ends - SHINGLE + 1], axis=1).ravel()
+    edges = edges[: -1 if edges[-1] >= len(shingles) else None]
+    keys = []
     for band in range(bands):
-        keys = (shingles ^ np.uint64(band)) * np.uint64(0xBF58476D1CE4E5B9)
-        keys ^= keys >> np.uint64(32)
-        stretches = np.lib.stride_tricks.sliding_window_view(keys, min(STRETCH, starts))
-        at = np.unique(stretches.argmin(axis=1) + np.arange(len(stretches)))
-        found += zip(keys[at].view(np.int64).tolist(), at.tolist())
-    return found
+        key = np.full(len(long), band, np.uint64)
+        for row in range(ROWS):
+            seed = _mixed(np.array([band * ROWS + row + 1], np.uint64))
+            key = _mixed(key ^ np.minimum.reduceat(_mixed(shingles ^ seed), edges)[::2])
+        keys.append(key)
+    sets = [np.unique((shingles[a : b - SHINGLE + 1] >> np.uint64(32)).astype(np.uint32)).view(np.int32) for a, b in zip(starts, ends)]
+    names = [int(np.bitwise_xor.reduce(_mixed(words[a:b] ^ _mixed(np.arange(1, b - a + 1, dtype=np.uint64)))).view(np.int64)) for a, b in zip(starts, ends)]
+    return names, starts.tolist(), ends.tolist(), list(np.stack(keys, axis=1).view(np.int64)), sets
 
 
-def _passages(text: Column, bands: int) -> Column:
-    @F.pandas_udf(FOUND)
-    def of(texts: pd.Series) -> pd.Series:
-        return pd.Series([minhash_passages(x, bands) for x in texts], dtype=object)
+def _passages(text: Column) -> Column:
+    @F.pandas_udf(PASSAGES)
+    def of(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([minhash_passages(x) for x in texts], columns=["key", "start"], dtype=object)
 
     return of(text)
 
 
-def _texts(text: Column, starts: Column) -> Column:
-    """The passages of a text that begin at the given words."""
+def _lines(text: Column, bands: int) -> Column:
+    @F.pandas_udf(LINES)
+    def of(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([signed_lines(x, bands) for x in texts], columns=["line", "start", "end", "bands", "shingles"], dtype=object)
 
-    def cut(words: list[bytes], starts: np.ndarray) -> list[str]:
-        return [b" ".join(words[a : a + WORDS]).decode() for a in starts]
+    return of(text)
+
+
+def _surroundings(text: Column, starts: Column) -> Column:
+    """Word hashes of the passages that begin at ``starts``, with the words of a stretch on both sides; 0 beyond the text."""
 
-    @F.pandas_udf("array<string>")
+    @F.pandas_udf("array<binary>")
     def of(texts: pd.Series, starts: pd.Series) -> pd.Series:
-        return pd.Series([cut(_words(x), a) for x, a in zip(texts, starts)], dtype=object)
+        found = []
+        for text, places in zip(texts, starts):
+            words = np.pad(_word_hashes(text)[0].astype(np.uint32), STRETCH)
+            found.append([words[a : a + WORDS + 2 * STRETCH].tobytes() for a in places])
+        return pd.Series(found, dtype=object)
 
     return of(text, starts)
 
 
-def shared_runs(text: str, first: str, places: list[tuple[int, int]]) -> list[tuple[int, int, int, int]]:
-    """Start and end, in both texts, of the runs of equal words around passages that begin at ``places`` in them."""
-    numbers: dict[bytes, int] = {}
-    a, b = (np.array([numbers.setdefault(w, len(numbers)) for w in _words(x)]) for x in (text, first))
-    runs: list[tuple[int, int, int, int]] = []
-    for start, other in sorted(places, key=lambda x: (x[0] - x[1], x[0])):
-        if runs and runs[-1][0] - runs[-1][2] == start - other and start + WORDS <= runs[-1][1]:
-            continue
-        # A near passage may reach beyond the run with its outer words.
-        same = np.flatnonzero(a[start : start + WORDS] == b[other : other + WORDS])
-        low, high = (int(same[0]), int(same[-1]) + 1) if len(same) else (0, WORDS)
-        before, after = min(start, other) + low, min(len(a) - start, len(b) - other) - high
-        differ = np.flatnonzero(a[start + low - before : start + low] != b[other + low - before : other + low])
-        left = low - (before - 1 - int(differ[-1]) if len(differ) else before)
-        differ = np.flatnonzero(a[start + high :][:after] != b[other + high :][:after])
-        right = high + (int(differ[0]) if len(differ) else after)
-        runs.append((start + left, start + right, other + left, other + right))
-    return runs
-
-
-def _runs(text: Column, first: Column, places: Column) -> Column:
-    @F.pandas_udf(RUNS)
-    def of(texts: pd.Series, firsts: pd.Series, places: pd.Series) -> pd.Series:
-        found = [shared_runs(x, y, [(p["start"], p["other"]) for p in z]) for x, y, z in zip(texts, firsts, places)]
-        return pd.Series(found, dtype=object)
+def _reach(own: Column, first: Column) -> Column:
+    """How many words before and after a passage agree in two surroundings, and whether it does itself."""
 
-    return of(text, first, places)
+    @F.pandas_udf("before int, after int, equal boolean")
+    def of(own: pd.Series, first: pd.Series) -> pd.DataFrame:
+        a, b = (np.frombuffer(b"".join(x), np.uint32).reshape(len(x), -1) for x in (own, first))
+        same = (a == b) & (a != 0)
+        before = np.cumprod(same[:, STRETCH - 1 :: -1], axis=1).sum(axis=1)
+        after = np.cumprod(same[:, STRETCH + WORDS :], axis=1).sum(axis=1)
+        equal = (a == b)[:, STRETCH : STRETCH + WORDS].all(axis=1)
+        return pd.DataFrame({"before": before, "after": after, "equal": equal})
 
+    return of(own, first)
 
-def jaccard(a: Column, b: Column) -> Column:
-    """Share of common five-word shingles in two passages."""
 
-    def shingles(text: Column) -> Column:
-        words = F.split(text, " ")
-        return F.transform(F.sequence(F.lit(1), F.lit(WORDS - SHINGLE + 1)), lambda k: F.array_join(F.slice(words, k, SHINGLE), " "))
+def _place(start: str = "start") -> Column:
+    """Order of places: by document id, NULL last."""
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "document", start)
 
-    return F.size(F.array_intersect(shingles(a), shingles(b))) / F.size(F.array_union(shingles(a), shingles(b)))
 
+def shared_runs(texts: DataFrame) -> DataFrame:
+    """Runs of ``texts`` that stand in an earlier document too: ``document``, ``start``, ``end``, ``first`` and the run's ``first_start`` there."""
+    found = texts.select("document", _passages(F.col("text")).alias("p")).select("document", F.inline(F.arrays_zip("p.key", "p.start")))
+    found = found.toDF("document", "key", "start")
+    # Keys alone are counted first, where copies combine before they move.
+    shared = found.groupBy("key").agg(F.min("document").alias("a"), F.max("document").alias("b")).where("a != b").select("key")
+    places = found.join(stored(shared, "shared-keys"), "key").groupBy("document").agg(F.collect_set(F.struct("key", "start")).alias("places"))
+    around = F.arrays_zip(F.col("places.key").alias("key"), F.col("places.start").alias("start"), _surroundings(F.col("text"), F.col("places.start")).alias("around"))
+    candidates = stored(texts.join(places, "document").select("doc_id", "document", F.inline(around)), "candidates")
+
+    first = candidates.groupBy("key").agg(F.min_by(F.struct("doc_id", "document", "start", "around"), _place()).alias("first"))
+    both = candidates.join(first, "key").where("document != first.document")
+    both = both.withColumn("reach", _reach(F.col("around"), F.col("first.around"))).where("reach.equal")
+    return both.select(
+        "doc_id",
+        "document",
+        (F.col("start") - F.col("reach.before")).alias("start"),
+        (F.col("start") + WORDS + F.col("reach.after")).alias("end"),
+        F.struct("first.doc_id", "first.document").alias("first"),
+        (F.col("first.start") - F.col("reach.before")).alias("first_start"),
+        (F.col("first.start") + WORDS + F.col("reach.after")).alias("first_end"),
+    )
 
-def shared_passages(docs: DataFrame, bands: int = 1, similarity: float = 0.8) -> DataFrame:
-    """Spans of words that other documents of ``docs`` (``doc_id``, ``text``) share.
 
-    One row for each span: ``doc_id``, ``start`` and ``end`` (words counted from
-    0, end exclusive; overlapping passages are one span), ``component_id`` (the
-    smallest id among documents that share any of it) and ``removed``, false where
-    the span stands in the first of them. Texts under 20 words have no passages.
-    Of the different texts under one MinHash, each is compared with its neighbours
-    in order of their words, from the front and from the back. Rows equal in id and
-    text count as one document; NULL ids come last and can share too.
+def _similar(a: Column, b: Column, similarity: float) -> Column:
+    common = F.size(F.array_intersect(a, b))
+    return common >= similarity * (F.size(a) + F.size(b) - common)
+
+
+def _links_between_groups(similarity: float):
+    """Links of lines with different roots; the lines of the largest root are only looked up."""
+
+    def of(lines: pd.DataFrame) -> pd.DataFrame:
+        roots, names = lines["root"].to_numpy(), lines["line"].to_numpy()
+        sizes = lines["shingles"].map(len).to_numpy()
+        shingles = np.concatenate(lines["shingles"].to_numpy())
+        order = np.argsort(shingles, kind="stable")
+        owners, ordered = np.repeat(np.arange(len(lines)), sizes)[order], shingles[order]
+        values, counts = np.unique(roots, return_counts=True)
+        found = []
+        for k in np.flatnonzero(roots != values[counts.argmax()]):
+            own = lines["shingles"].iat[k]
+            low, high = np.searchsorted(ordered, own), np.searchsorted(ordered, own, "right")
+            common = np.bincount(np.concatenate([owners[a:b] for a, b in zip(low, high)]), minlength=len(lines))
+            close = (common >= similarity * (sizes + sizes[k] - common)) & (roots != roots[k])
+            found += [(names[k], names[j]) for j in np.flatnonzero(close)[np.unique(roots[close], return_index=True)[1]]]
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    return of
+
+
+def line_clusters(lines: DataFrame, similarity: float) -> DataFrame:
+    """``node`` and ``root`` of the distinct lines linked by a Jaccard similarity of ``similarity``.
+
+    In every band, each line is compared with one chosen at random. Only where lines of a
+    band are not in one cluster by then are the others compared, in blocks of bounded size.
     """
-    document = F.xxhash64("doc_id", "text").alias("document")
-    found = docs.select("doc_id", document, F.inline(_passages(docs["text"], bands)))
-    # Keys alone are counted first, where copies combine before they move; few texts follow.
-    shared = found.groupBy("key").agg(F.min("document").alias("a"), F.max("document").alias("b")).where("a != b").select("key")
-    places = found.join(stored(shared, "shared-keys"), "key").groupBy("document")
-    places = stored(places.agg(F.collect_set(F.struct("key", "start")).alias("places")), "places")  # of one text
-    texts = docs.select("doc_id", "text", document).join(places, "document").dropDuplicates(["document"])
-    texts = stored(texts, "texts")
-    passages = F.arrays_zip(F.col("places.key").alias("key"), F.col("places.start").alias("start"), _texts(F.col("text"), F.col("places.start")).alias("passage"))
-    candidates = texts.select("doc_id", "document", F.inline(passages))
-    candidates = stored(candidates.withColumn("node", F.xxhash64("passage")), "candidates")
-
-    different = candidates.select("key", "passage", "node").distinct()
-    near = None
-    for order in (F.col("passage"), F.reverse("passage")):
-        last = Window.partitionBy("key").orderBy(order)
-        pairs = different.select("node", "passage", F.lag("node").over(last).alias("other"), F.lag("passage").over(last).alias("text"))
-        close = pairs.where(jaccard(F.col("passage"), F.col("text")) >= similarity).select("node", "other")
-        near = near.unionAll(close) if near else close
-    roots = connected_components(near, "node", "other")
-
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "document", "start"))
-    own = candidates.groupBy("node").agg(first.alias("first"), F.min("document").alias("a"), F.max("document").alias("b"))
-    clusters = own.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    cluster = clusters.groupBy("root").agg(F.min("first").alias("first"), F.min("a").alias("a"), F.max("b").alias("b")).where("a != b")
-    found = candidates.join(clusters.select("node", "root").join(cluster, "root"), "node").select("doc_id", "document", "start", "first")
-    found = stored(found.distinct(), "shared-passages")
-
-    # Each document that shares a passage, beside the first that has it.
-    both = found.where("document != first.document").groupBy("document", "first.doc_id", "first.document")
-    both = both.agg(F.collect_set(F.struct("start", F.col("first.start").alias("other"))).alias("places")).toDF("document", "first_id", "first", "places")
-    firsts = texts.select(F.col("document").alias("first"), F.col("text").alias("first_text"))
-    runs = both.join(texts.select("doc_id", "document", "text"), "document").join(firsts, "first")
-    runs = stored(runs.select("doc_id", "document", "first_id", "first", F.inline(_runs(F.col("text"), F.col("first_text"), F.col("places")))), "runs")
-
-    def whole_of(doc_id: str, document: str) -> Column:
-        return F.struct(F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("doc_id"), F.col(document).alias("document")).alias("first")
-
-    whole = whole_of("first_id", "first")
-    places = (
-        found.where("document = first.document AND start != first.start").select("doc_id", "document", "start", (F.col("start") + WORDS).alias("end"), whole_of("first.doc_id", "first.document"))
-        .unionAll(runs.select("doc_id", "document", "start", "end", whole))
-        .unionAll(runs.select("first_id", "first", "first_start", "first_end", whole))
+    members = lines.select("line", F.explode("bands").alias("band")).distinct()
+    chosen = members.groupBy("band").agg(F.min_by("line", F.xxhash64("band", "line")).alias("chosen"), F.count("line").alias("n")).where("n > 1")
+    members = stored(members.join(chosen, "band"), "banded-lines")
+    sets = lines.join(members.select("line").distinct(), "line", "left_semi").select("line", "shingles")
+    sets = stored(sets.dropDuplicates(["line"]), "line-shingles")
+    pairs = members.where("line != chosen").select("line", "chosen").distinct()
+    pairs = pairs.join(sets, "line").join(sets.toDF("chosen", "others"), "chosen")
+    links = stored(pairs.where(_similar(F.col("shingles"), F.col("others"), similarity)).select(F.col("line").alias("a"), F.col("chosen").alias("b")), "line-links")
+
+    roots = connected_components(links).toDF("line", "root")
+    members = members.where("n > 2").join(roots, "line", "left").withColumn("root", F.coalesce("root", "line"))
+    apart = members.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("band")
+    blocks = F.ceil(F.col("n") / BLOCK)
+    own = F.pmod(F.xxhash64("line"), blocks)
+    apart = members.join(apart, "band").select("band", "line", "root", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+    apart = apart.select("band", "line", "root", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).join(sets, "line")
+    more = apart.groupBy("band", "i", "j").applyInPandas(_links_between_groups(similarity), "a long, b long")
+    return connected_components(links.unionAll(more))
+
+
+def near_lines(texts: DataFrame, bands: int, similarity: float) -> DataFrame:
+    """Lines of ``texts`` equal or similar to one of an earlier document, in the columns of :func:`shared_runs`."""
+    parts = ["line", "start", "end", "bands", "shingles"]
+    lines = texts.select("doc_id", "document", _lines(F.col("text"), bands).alias("p"))
+    lines = stored(lines.select("doc_id", "document", F.inline(F.arrays_zip(*(F.col(f"p.{x}").alias(x) for x in parts)))), "lines")
+    roots = line_clusters(lines, similarity).withColumnRenamed("node", "line")
+    places = lines.select("doc_id", "document", "line", "start", "end").join(roots, "line")
+    first = places.groupBy("root").agg(F.min_by(F.struct("doc_id", "document", "start", "end"), _place()).alias("first"))
+    return (
+        places.join(first, "root")
+        .where("document != first.document")
+        .select("doc_id", "document", "start", "end", F.struct("first.doc_id", "first.document").alias("first"), F.col("first.start").alias("first_start"), F.col("first.end").alias("first_end"))
     )
 
-    in_order = Window.partitionBy("document").orderBy("start", "end")
+
+def shared_passages(docs: DataFrame, bands: int = 8, similarity: float = 0.8) -> DataFrame:
+    """Spans of at least 31 words that other documents of ``docs`` (``doc_id``, ``text``) share.
+
+    One row for each span: ``doc_id``, ``start`` and ``end`` (words counted from
+    0, end exclusive), ``component_id`` (the smallest id among the earlier documents
+    that have any of it) and ``removed``. Where ``removed`` is true, an earlier document
+    has the words, or a line with that ``similarity``; where it is false, this document is
+    the first that has them. Overlapping spans of one kind are one span. Whoever deletes the removed
+    spans keeps one copy of everything. Without ``bands``, only equal words count. NULL texts and those under 31 words have no spans.
+    Rows equal in id and text count as one document; NULL ids come last and can share too.
+    """
+    docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("document"))
+    n_words = F.regexp_count("text", F.lit(r"[^\x09-\x0D ]+"))
+    copies = docs.select("doc_id", "document", F.sha2("text", 256).alias("content"), n_words.alias("end")).where(F.col("end") >= LEAST)
+    first = copies.groupBy("content").agg(F.min_by(F.struct("doc_id", "document"), F.struct(F.col("doc_id").isNull(), "doc_id")).alias("first"), F.max("document").alias("a"), F.min("document").alias("b"))
+    copies = copies.join(first.where("a != b").select("content", "first"), "content").where("document != first.document")
+    copies = stored(copies.select("doc_id", "document", F.lit(0).alias("start"), "end", "first", F.lit(0).alias("first_start"), F.col("end").alias("first_end")), "equal-documents")
+    texts = docs.join(copies.select("document"), "document", "left_anti")
+
+    found = copies.unionAll(shared_runs(texts))
+    if bands:
+        found = found.unionAll(near_lines(texts, bands, similarity))
+    found = stored(found, "shared-places")
+    spans = found.select("doc_id", "document", "start", "end", "first.doc_id", F.lit(True)).unionAll(
+        found.select("first.doc_id", "first.document", "first_start", "first_end", "first.doc_id", F.lit(False))
+    )
+    spans = spans.toDF("doc_id", "document", "start", "end", "component_id", "removed").distinct()
+    in_order = Window.partitionBy("document", "removed").orderBy("start", "end")
     before = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     begins = F.coalesce(F.col("start") > before, F.lit(True)).cast("int")
-    spans = places.distinct().withColumn("begins", begins).withColumn("span", F.sum("begins").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    spans = spans.withColumn("begins", begins).withColumn("span", F.sum("begins").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
     return (
-        spans.groupBy("doc_id", "document", "span")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("first").alias("first"))
-        .select("doc_id", "start", "end", F.col("first.doc_id").alias("component_id"), (F.col("first.document") != F.col("document")).alias("removed"))
+        spans.groupBy("document", "removed", "span")
+        .agg(F.first("doc_id").alias("doc_id"), F.min("start").alias("start"), F.max("end").alias("end"), F.min("component_id").alias("component_id"))
+        .where(F.col("end") - F.col("start") >= LEAST)
+        .select("doc_id", "start", "end", "component_id", "removed")
     )
 
 
