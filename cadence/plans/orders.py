@@ -395,6 +395,37 @@ def funnel_daily_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- one row per order -------------------------------------------------------
 
+FLOWS_SQL = f"""
+WITH o AS (
+  SELECT order_id, string_agg(event_type, ',' ORDER BY event_ms NULLS FIRST, event_type <> 'create', event_type) AS flow
+  FROM (SELECT DISTINCT * FROM ({ORDER_EVENTS_SQL})) GROUP BY order_id
+)
+SELECT flow, count(*) AS n_orders, count(*)::DOUBLE / (SELECT count(*) FROM o) AS share, min(order_id) AS example_order_id
+FROM o GROUP BY flow
+"""
+
+
+def flows(events: DataFrame) -> DataFrame:
+    """Which sequences of event types orders go through, and how common each is.
+
+    One row per ``flow`` (an order's types in order of time, a creation first among
+    equal times, joined by commas): ``n_orders``, their ``share`` of all orders and
+    the smallest id among them. Repeated events count once. An order's types are
+    gathered in one row, as the flow itself holds them all.
+    """
+    step = F.struct("event_ms", (F.col("event_type") != "create").alias("later"), "event_type")
+    steps = F.array_sort(F.collect_list(step))
+    orders = events.distinct().groupBy("order_id").agg(F.array_join(steps["event_type"], ",").alias("flow"))
+    counted = orders.groupBy("flow").agg(F.count(F.lit(1)).alias("n_orders"), F.min("order_id").alias("example_order_id"))
+    total = counted.agg(F.sum("n_orders")).scalar()
+    return counted.select("flow", "n_orders", (F.col("n_orders") / total).alias("share"), "example_order_id")
+
+
+def flows_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sequences of events in the order log; see :func:`flows`."""
+    return flows(events_of(spark, tables_dir))
+
+
 STATUS_COLUMNS = "order_id string, create_ms bigint, pay_ms bigint, n_payments bigint, status string"
 
 STATUS_SQL = f"""

@@ -46,6 +46,7 @@ CASES = [
     (O.payments_without_order_query, O.WITHOUT_ORDER_SQL),
     (O.paid_twice_query, O.PAID_TWICE_SQL),
     (O.funnel_daily_query, O.FUNNEL_DAILY_SQL),
+    (O.flows_query, O.FLOWS_SQL),
     (P.threshold_runs_query, P.THRESHOLD_RUNS_SQL),
     (P.exact_mean_query, P.EXACT_MEAN_SQL),
     (P.past_last_row_query, P.PAST_LAST_ROW_SQL),
