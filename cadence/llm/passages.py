@@ -27,8 +27,8 @@ from cadence.llm.storage import stored
 SHINGLE, WORDS, STRETCH = 5, 20, 12
 #: The fewest words of a shared run: any so long holds a whole stretch.
 LEAST = WORDS + STRETCH - 1
-#: MinHashes in a band. Eight bands of four find 98% of the pairs with a similarity of 0.8.
-ROWS = 4
+#: Least share of the pairs at the similarity asked for that the bands find; more of the closer ones.
+RECALL = 0.98
 #: Lines of one band compared in one task; larger groups are compared block by block.
 BLOCK = 1000
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
@@ -67,7 +67,15 @@ def minhash_passages(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return keys[at].view(np.int64), at.astype(np.int32)
 
 
-def signed_lines(text: str | None, bands: int) -> tuple[list, ...]:
+def band_rows(bands: int, similarity: float) -> int:
+    """The most MinHashes in a band with which ``bands`` bands reach ``RECALL``; four for eight bands and 0.8."""
+    rows = 1
+    while similarity < 1 and 1 - (1 - similarity ** (rows + 1)) ** bands >= RECALL:
+        rows += 1
+    return rows
+
+
+def signed_lines(text: str | None, bands: int, rows: int) -> tuple[list, ...]:
     """Hash, first and last word, band keys and distinct shingles of each line of at least ``LEAST`` words."""
     words, ends = _word_hashes(text)
     long = np.flatnonzero(np.diff(ends) >= LEAST)
@@ -75,19 +83,31 @@ def signed_lines(text: str | None, bands: int) -> tuple[list, ...]:
         return [], [], [], [], []
     starts, ends = ends[long], ends[long + 1]
     shingles = _joined(words, SHINGLE)
-    # Every other range is a line's own shingles; the ones between cross a line's end.
-    edges = np.stack([starts, ends - SHINGLE + 1], axis=1).ravel()
-    edges = edges[: -1 if edges[-1] >= len(shingles) else None]
     keys = []
     for band in range(bands):
+        least = _of_lines(np.minimum, shingles * _seeds(band, rows)[:, None], starts, ends - SHINGLE + 1)
         key = np.full(len(long), band, np.uint64)
-        for row in range(ROWS):
-            seed = _mixed(np.array([band * ROWS + row + 1], np.uint64))
-            key = _mixed(key ^ np.minimum.reduceat(_mixed(shingles ^ seed), edges)[::2])
+        for row in least:
+            key = _mixed(key ^ row)
         keys.append(key)
-    sets = [np.unique((shingles[a : b - SHINGLE + 1] >> np.uint64(32)).astype(np.uint32)).view(np.int32) for a, b in zip(starts, ends)]
-    names = [int(np.bitwise_xor.reduce(_mixed(words[a:b] ^ _mixed(np.arange(1, b - a + 1, dtype=np.uint64)))).view(np.int64)) for a, b in zip(starts, ends)]
-    return names, starts.tolist(), ends.tolist(), list(np.stack(keys, axis=1).view(np.int64)), sets
+    places = np.arange(len(words), dtype=np.uint64)
+    places[starts[0] :] -= np.repeat(starts, np.diff([*starts, len(words)])).astype(np.uint64)
+    names = _of_lines(np.bitwise_xor, _mixed(words ^ _mixed(places + np.uint64(1))), starts, ends)
+    short = (shingles >> np.uint64(32)).astype(np.uint32).view(np.int32)
+    sets = [np.unique(short[a : b - SHINGLE + 1]) for a, b in zip(starts, ends)]
+    return names.view(np.int64), starts, ends, list(np.stack(keys, axis=1).view(np.int64)), sets
+
+
+def _seeds(band: int, rows: int) -> np.ndarray:
+    """Odd factors, each of which orders all hashes differently."""
+    return _mixed(np.arange(band * rows + 1, band * rows + rows + 1, dtype=np.uint64)) | np.uint64(1)
+
+
+def _of_lines(reduce: np.ufunc, values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """``reduce`` over the last axis of ``values``, from each start to its end."""
+    edges = np.stack([starts, ends], axis=1).ravel()
+    edges = edges[: -1 if edges[-1] >= values.shape[-1] else None]
+    return reduce.reduceat(values, edges, axis=-1)[..., ::2]
 
 
 def _passages(text: Column) -> Column:
@@ -98,10 +118,10 @@ def _passages(text: Column) -> Column:
     return of(text)
 
 
-def _lines(text: Column, bands: int) -> Column:
+def _lines(text: Column, bands: int, rows: int) -> Column:
     @F.pandas_udf(LINES)
     def of(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([signed_lines(x, bands) for x in texts], columns=["line", "start", "end", "bands", "shingles"], dtype=object)
+        return pd.DataFrame([signed_lines(x, bands, rows) for x in texts], columns=["line", "start", "end", "bands", "shingles"], dtype=object)
 
     return of(text)
 
@@ -194,8 +214,8 @@ def _links_between_groups(similarity: float):
 def line_clusters(lines: DataFrame, similarity: float) -> DataFrame:
     """``node`` and ``root`` of the distinct lines linked by a Jaccard similarity of ``similarity``.
 
-    In every band, each line is compared with one chosen at random. Only where lines of a
-    band are not in one cluster by then are the others compared, in blocks of bounded size.
+    In every band, each line is compared with one chosen at random. Those unlike it are then
+    compared with all others of the band, in blocks of bounded size.
     """
     members = lines.select("line", F.explode("bands").alias("band")).distinct()
     chosen = members.groupBy("band").agg(F.min_by("line", F.xxhash64("band", "line")).alias("chosen"), F.count("line").alias("n")).where("n > 1")
@@ -206,8 +226,8 @@ def line_clusters(lines: DataFrame, similarity: float) -> DataFrame:
     pairs = pairs.join(sets, "line").join(sets.toDF("chosen", "others"), "chosen")
     links = stored(pairs.where(_similar(F.col("shingles"), F.col("others"), similarity)).select(F.col("line").alias("a"), F.col("chosen").alias("b")), "line-links")
 
-    roots = connected_components(links).toDF("line", "root")
-    members = members.where("n > 2").join(roots, "line", "left").withColumn("root", F.coalesce("root", "line"))
+    linked = links.select(F.col("a").alias("line"), F.col("b").alias("chosen"), F.col("b").alias("root"))
+    members = members.where("n > 2").join(linked, ["line", "chosen"], "left").withColumn("root", F.coalesce("root", "line"))
     apart = members.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("band")
     blocks = F.ceil(F.col("n") / BLOCK)
     own = F.pmod(F.xxhash64("line"), blocks)
@@ -220,7 +240,7 @@ def line_clusters(lines: DataFrame, similarity: float) -> DataFrame:
 def near_lines(texts: DataFrame, bands: int, similarity: float) -> DataFrame:
     """Lines of ``texts`` equal or similar to one of an earlier document, in the columns of :func:`shared_runs`."""
     parts = ["line", "start", "end", "bands", "shingles"]
-    lines = texts.select("doc_id", "document", _lines(F.col("text"), bands).alias("p"))
+    lines = texts.select("doc_id", "document", _lines(F.col("text"), bands, band_rows(bands, similarity)).alias("p"))
     lines = stored(lines.select("doc_id", "document", F.inline(F.arrays_zip(*(F.col(f"p.{x}").alias(x) for x in parts)))), "lines")
     roots = line_clusters(lines, similarity).withColumnRenamed("node", "line")
     places = lines.select("doc_id", "document", "line", "start", "end").join(roots, "line")
@@ -263,12 +283,17 @@ def shared_passages(docs: DataFrame, bands: int = 8, similarity: float = 0.8) ->
     before = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     begins = F.coalesce(F.col("start") > before, F.lit(True)).cast("int")
     spans = spans.withColumn("begins", begins).withColumn("span", F.sum("begins").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-    return (
+    spans = (
         spans.groupBy("document", "removed", "span")
         .agg(F.first("doc_id").alias("doc_id"), F.min("start").alias("start"), F.max("end").alias("end"), F.min("component_id").alias("component_id"))
         .where(F.col("end") - F.col("start") >= LEAST)
-        .select("doc_id", "start", "end", "component_id", "removed")
     )
+    # At a run's edges, other words may stand for it in the first document than in the later
+    # ones. The second document then seems to be the first, within a span it has from the first.
+    to_here = Window.partitionBy("document").orderBy("start", F.desc("removed")).rowsBetween(Window.unboundedPreceding, 0)
+    covered = F.coalesce(F.max(F.when(F.col("removed"), F.col("end"))).over(to_here) >= F.col("end"), F.lit(False))
+    spans = spans.withColumn("covered", covered).where("removed OR NOT covered")
+    return spans.select("doc_id", "start", "end", "component_id", "removed")
 
 
 def shared_passages_query(spark: SparkSession, tables_dir: str) -> DataFrame:
