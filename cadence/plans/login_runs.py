@@ -3,7 +3,9 @@
 A row that arrives late can fall between the two events of a warning, or soon after
 a failure that had timed out, and so change what an earlier run reported. Each run
 therefore gives the rows that it adds and those that it withdraws. It matches again
-only new events and those that a new one follows: nothing else can have changed. What a run leaves behind is one version of the tables (see
+only new events and those that a new one follows: nothing else can have changed. To
+find these, it keeps the last event of each account, and turns to older ones only for
+accounts with late events. What a run leaves behind is one version of the tables (see
 :mod:`cadence.streaming.versions`) under the number of its day, so a run that is
 repeated starts from the day before and replaces itself.
 """
@@ -13,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.functions.predicates import flag
@@ -27,6 +29,11 @@ from cadence.streaming.versions import VersionedTables
 EVENTS = "login_id bigint, user_id bigint, event_type string, event_time timestamp"
 CHANGES = f"run_day date, change string, {MONITOR_SCHEMA}"
 WEIGHTED = f"{MONITOR_SCHEMA}, weight bigint"
+EVENT = "struct<event_time: timestamp, login_id: bigint, event_type: string>"
+ACCOUNTS = f"user_id bigint, known {EVENT}, first {EVENT}, last {EVENT}"
+
+#: Accounts with late events are looked up in the past by this many slots, which bounds what every task is sent.
+SLOTS = 1 << 16
 
 DAILY_RUNS_SQL = """
 WITH days AS (
@@ -61,14 +68,36 @@ FROM (
 """
 
 
-def _to_match_again(known: DataFrame, new: DataFrame) -> DataFrame:
-    """Known events that can stand next to new ones: from the last before an account's first new one on."""
-    place = F.struct("event_time", "login_id")
-    firsts = new.groupBy(F.col("user_id").alias("_user")).agg(F.min(place).alias("_first"))
-    both = known.join(firsts, F.col("user_id").eqNullSafe(F.col("_user")))
-    last = F.max_by(F.struct(*known.columns), place).alias("last")
-    before = both.where(place < F.col("_first")).groupBy("user_id").agg(last).select("last.*")
-    return both.where(place >= F.col("_first")).select(*known.columns).unionByName(before)
+def _accounts(ends: DataFrame, new: DataFrame) -> DataFrame:
+    """Each account's last event and, if it has new ones, the first of these and the last before this run."""
+    event = F.struct("event_time", "login_id", "event_type")
+    rows = ends.select("user_id", event.alias("known")).unionByName(new.select("user_id", event.alias("new")), allowMissingColumns=True)
+    found = rows.groupBy("user_id").agg(F.max("known").alias("known"), F.min("new").alias("first"), F.max("new").alias("_new"))
+    return found.select("user_id", F.when(F.col("first").isNotNull(), F.col("known")).alias("known"), "first", F.greatest("known", "_new").alias("last"))
+
+
+def _to_match_again(known: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Known events that can stand next to new ones: from the last before an account's first new one on.
+
+    For most accounts that is their last event. Only those with late events need older
+    ones. These are picked out where they lie, by the slots of such accounts, so that
+    the rest of the past is read but never moved.
+    """
+    met = accounts.where("known IS NOT NULL AND first IS NOT NULL")
+    ordered = F.struct("known.event_time", "known.login_id") < F.struct("first.event_time", "first.login_id")
+    late = met.where(~ordered).select(F.col("user_id").alias("_user"), F.col("first.event_time").alias("_first"))
+
+    def slot(user: str) -> Column:
+        return F.pmod(F.xxhash64(user), F.lit(SLOTS)).alias("_slot")
+
+    since = late.groupBy(slot("_user")).agg(F.min("_first").alias("_since"))
+    past = known.select("*", slot("user_id")).join(F.broadcast(since), "_slot")
+    after = past.where("event_time >= _since").select(*known.columns)
+    last = F.max(F.struct("event_time", "login_id", "event_type")).alias("last")
+    before = past.where("event_time < _since").groupBy("user_id").agg(last).select("user_id", "last.*")
+    # An inner join, as a semi join would be moved down to the whole past.
+    older = after.unionByName(before).join(late, F.col("user_id").eqNullSafe(F.col("_user"))).select(*known.columns)
+    return met.where(ordered).select("user_id", "known.*").unionByName(older)
 
 
 def _rematched(known: DataFrame, new: DataFrame) -> DataFrame:
@@ -92,18 +121,24 @@ def run_day(tables: VersionedTables, logins: DataFrame, day: dt.date) -> None:
     version = replace(before, number=day.toordinal())
     arrived = tables.save(orderable(logins).where(utc_date("received_at") == F.lit(day)).select("login_id", "user_id", "event_type", "event_time"), "events")
     new = tables.load("events", [arrived], EVENTS)
-    again = _to_match_again(tables.read(before, "events", EVENTS), new)
-    changed = tables.save(_net(_rematched(again, new)), "current")
+    known = tables.read(before, "events", EVENTS)
+    # Tables that were begun without accounts get them from all their events.
+    ends = tables.read(before, "accounts", ACCOUNTS).select("user_id", "last.*") if "accounts" in before.tables else known
+    accounts = tables.save(_accounts(ends, new), "accounts")
+    again = tables.save(_to_match_again(known, tables.load("accounts", [accounts], ACCOUNTS)), "again")
     change = F.when(F.col("weight") > 0, "added").otherwise("withdrawn")
-    report = tables.load("current", [changed], WEIGHTED).select(F.lit(day).alias("run_day"), change.alias("change"), *MONITOR_COLUMNS)
-    version = tables.add(version, "events", arrived, EVENTS)
-    version = tables.add(version, "current", changed, WEIGHTED, _net)
-    tables.commit(tables.add(version, "changes", tables.save(report, "changes"), CHANGES))
+    changes = _net(_rematched(tables.load("again", [again], EVENTS), new)).select(F.lit(day).alias("run_day"), change.alias("change"), *MONITOR_COLUMNS, "weight")
+    changed = tables.save(changes, "changes")
+    # A run's changes stay in their folder, which is also the newest part of the current results.
+    kept = {"accounts": {"all": accounts}, "changes": before.tables.get("changes", {}) | {str(version.number): changed}}
+    version = tables.add(replace(version, tables=version.tables | kept), "events", arrived, EVENTS)
+    tables.commit(tables.add(version, "current", changed, WEIGHTED, _net, saved_as="changes"))
 
 
 def current(tables: VersionedTables) -> DataFrame:
     """What monitoring reports after the last run: all that was added and not withdrawn."""
-    return _net(tables.read(tables.last(), "current", WEIGHTED)).select(*MONITOR_COLUMNS)
+    parts = tables.last().tables.get("current", {})
+    return _net(tables.load("changes", list(parts.values()), WEIGHTED)).select(*MONITOR_COLUMNS)
 
 
 def daily_runs_query(spark: SparkSession, tables_dir: str) -> DataFrame:

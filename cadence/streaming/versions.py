@@ -93,16 +93,18 @@ class VersionedTables:
         schema: T.StructType | str,
         keep: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         partition_by: tuple[str, ...] = (),
+        saved_as: str | None = None,
     ) -> Version:
         """Make a saved folder part of a table, and merge parts once there are many of one age.
 
-        ``keep`` may leave out rows of merged parts that are no longer needed.
+        ``keep`` may leave out rows of merged parts that are no longer needed. ``saved_as``
+        names the table that the folder was saved for, if two tables share it.
         """
         parts, age = version.tables.get(table, {}) | {f"0.{version.number}": folder}, 0
         while len(same := [x for x in parts if x.startswith(f"{age}.")]) >= MERGE:
-            merged = keep(self.load(table, [parts.pop(x) for x in same], schema))
+            merged = keep(self.load(saved_as or table, [parts.pop(x) for x in same], schema))
             age += 1
-            parts[f"{age}.{version.number}"] = self.save(merged, table, *partition_by)
+            parts[f"{age}.{version.number}"] = self.save(merged, saved_as or table, *partition_by)
         return replace(version, tables=version.tables | {table: parts})
 
 

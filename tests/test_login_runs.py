@@ -57,3 +57,18 @@ def test_query_equals_sql(spark, tmp_path):
     df = login_runs.daily_runs_query(spark, str(tmp_path))
     got, want = spark_rows(df), duck_rows(login_runs.DAILY_RUNS_SQL, str(tmp_path), df.columns)
     assert got == want and len(got) > 100, diff(got, want)
+
+
+def test_only_accounts_with_late_events_need_older_ones(spark, tmp_path):
+    # Made-up logins of 300 accounts over four days; on the last day, one account has an event from the second.
+    days = [(d * 1000 + u, u, "fail", DAY + dt.timedelta(days=d, seconds=u), DAY + dt.timedelta(days=d, seconds=u)) for d in range(4) for u in range(300)]
+    late = (9000, 7, "success", DAY + dt.timedelta(days=1, seconds=9), DAY + dt.timedelta(days=3))
+    logins = spark.createDataFrame([*days, late], SCHEMA)
+    tables = VersionedTables(spark, str(tmp_path))
+    for d in range(4):
+        login_runs.run_day(tables, logins, DAY.date() + dt.timedelta(days=d))
+    before = tables.last(before=(DAY.date() + dt.timedelta(days=3)).toordinal())
+    accounts = tables.read(tables.last(), "accounts", login_runs.ACCOUNTS)
+    again = login_runs._to_match_again(tables.read(before, "events", login_runs.EVENTS), accounts)
+    assert sorted(r.login_id for r in again.collect()) == sorted([1007, *(2000 + u for u in range(300))])
+    assert spark_rows(login_runs.current(tables)) == spark_rows(monitor(orderable(logins)))
