@@ -71,6 +71,7 @@ def split_keys(
     time_value: Column,
     target_rows: int = 1_000_000,
     max_slices: int = 100_000,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """Keys too big for one task, with the times that cut them into slices.
 
@@ -79,10 +80,12 @@ def split_keys(
     thus follow the rows, however unevenly they lie in time, and a recomputation
     gives the same ones. Beyond ``max_slices`` times ``target_rows`` rows in all,
     slices grow instead of their number, so the result stays small enough to
-    broadcast. Columns: the key columns and ``_cuts``, ascending.
+    broadcast. ``n_rows`` is the number of rows, if known. Columns: the key columns
+    and ``_cuts``, ascending.
     """
     each = min(SAMPLES, target_rows)
-    rows = F.greatest(F.lit(float(target_rows)), df.agg(F.count(F.lit(1))).scalar() / F.lit(max_slices))
+    total = F.lit(n_rows) if n_rows is not None else df.agg(F.count(F.lit(1))).scalar()
+    rows = F.greatest(F.lit(float(target_rows)), total / F.lit(max_slices))
     place = F.xxhash64(*key, *order)
     sampled = df.where(F.pmod(place, F.lit(1 << 30)) < F.lit(float(each << 30)) / rows)
     # Copies of one row share their place and cannot be told apart, so they count once.
@@ -99,9 +102,10 @@ def mark_split(
     time_value: Column,
     target_rows: int = 1_000_000,
     max_slices: int = 100_000,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """Add ``_split`` (the key is spread) and ``_bucket`` (the row's time slice, 0 if not)."""
-    hot = split_keys(df, key, order, time_value, target_rows, max_slices)
+    hot = split_keys(df, key, order, time_value, target_rows, max_slices, n_rows)
     hot = hot.select(*[F.col(k).alias(f"_sk{i}") for i, k in enumerate(key)], "_cuts", F.lit(True).alias("_split"))
     cond = None
     for i, k in enumerate(key):
@@ -131,6 +135,7 @@ def navigate(
     earlier: Mapping[str, Column] | None = None,
     sums: Mapping[str, Column] | None = None,
     split: Column | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Attach exact neighbours to every event of each key.
 
@@ -156,6 +161,8 @@ def navigate(
             all rows of the key share one bucket, so only keys marked true
             enter the cross-bucket summary. Omitted: every key may span
             buckets.
+        tasks: how many tasks to deal the buckets over. Omitted: as many
+            as the session's shuffles have.
 
     Returns:
         ``df``'s columns plus ``pos`` (1-based position in the key), the
@@ -178,6 +185,8 @@ def navigate(
         data = data.withColumn(f"_x_{name}", F.coalesce(expr.cast("long"), F.lit(0)))
 
     pk = [*keycols, "_nav_bucket"]
+    if tasks is not None:
+        data = data.repartition(tasks, *pk)
     w = Window.partitionBy(*pk).orderBy(*order)
 
     def local_struct() -> Column:
@@ -192,8 +201,9 @@ def navigate(
         for name in sums:
             rows = rows.withColumn(f"_ls_{name}", F.sum(f"_x_{name}").over(w.rowsBetween(_UNB, 0)))
         rows = rows.withColumn("_loc", local_struct())
-        rows = rows.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*pk)))
-        rows = rows.withColumn("_rd", F.col("_n") - F.col("_rn") + 1)
+        if lag and (split is None or not neighbours):
+            # A slice's last rows have none so far after them; to count the slice would hold all of it once more.
+            rows = rows.withColumn("_tail", F.lead(F.lit(True), lag).over(w).isNull())
         if not neighbours:
             return rows
         for j in range(1, lead + 1):
@@ -227,7 +237,7 @@ def navigate(
     if lead:
         aggs.append(F.array_sort(F.collect_list(F.when(F.col("_rn") <= lead, F.col("_loc")))).alias("_heads"))
     if lag:
-        aggs.append(F.array_sort(F.collect_list(F.when(F.col("_rd") <= lag, F.col("_loc")))).alias("_tails"))
+        aggs.append(F.array_sort(F.collect_list(F.when(F.col("_tail"), F.col("_loc")))).alias("_tails"))
     for name in later:
         aggs.append(F.min(F.when(F.col(f"_pl_{name}"), F.col("_loc"))).alias(f"_first_{name}"))
     for name in earlier:
@@ -292,12 +302,14 @@ def navigate(
     result.append((F.col("_rn") + F.col("_off")).alias("pos"))
     for n in sums:
         result.append((F.col(f"_ls_{n}") + F.col(f"_soff_{n}")).alias(n))
+    inside = F.lit(0)  # how many of the rows that follow lie in the same slice
     for j in range(1, lead + 1):
         result.append(
-            F.when(F.col("_rd") > j, globalize(F.col(f"_lead{j}")))
-            .otherwise(F.try_element_at("_follow", (F.lit(j) - F.col("_rd") + 1).cast("int")))
+            F.when(F.col(f"_lead{j}").isNotNull(), globalize(F.col(f"_lead{j}")))
+            .otherwise(F.try_element_at("_follow", F.lit(j) - inside))
             .alias(f"next_{j}")
         )
+        inside = inside + F.col(f"_lead{j}").isNotNull().cast("int")
     for j in range(1, lag + 1):
         result.append(
             F.when(F.col("_rn") > j, globalize(F.col(f"_lag{j}")))

@@ -32,7 +32,11 @@ from cadence.operators.navigate import mark_split, navigate
 
 # Keys with clearly more rows than this are spread over time slices of about
 # this many; others stay whole. Tune to what one task sorts comfortably.
-TARGET_ROWS = 1_000_000
+TARGET_ROWS = 250_000
+
+# Slices and whole keys are dealt over so many tasks that each gets about this
+# many rows at most. A row takes about 1 KB of a task's memory with its neighbours.
+TASK_ROWS = 250_000
 
 
 @dataclass(frozen=True)
@@ -69,11 +73,22 @@ def spread_navigate(
     ``time_value`` is a long that orders like ``order`` (epoch microseconds
     or milliseconds). Keys below the split size form one bucket each, so they
     need no cross-bucket summary; big keys, a broadcast set of bounded size,
-    are cut into slices of about equally many rows.
+    are cut into slices of about equally many rows. The events are counted first:
+    if the session's shuffles have too few tasks for them, more are used.
     """
-    marked = mark_split(data, list(key), order, time_value, TARGET_ROWS)
+    n_rows = data.count()
+    marked = mark_split(data, list(key), order, time_value, TARGET_ROWS, n_rows=n_rows)
+    tasks = -(-n_rows // TASK_ROWS)
+    usual = int(data.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return navigate(
-        marked, key=list(key), order=order, bucket=F.col("_bucket"), fields=fields, split=F.col("_split"), **nav
+        marked,
+        key=list(key),
+        order=order,
+        bucket=F.col("_bucket"),
+        fields=fields,
+        split=F.col("_split"),
+        tasks=tasks if tasks > usual else None,
+        **nav,
     )
 
 

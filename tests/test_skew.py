@@ -49,3 +49,11 @@ def test_generator_is_deterministic(spark):
     assert spark_rows(a) == spark_rows(b)
     share = a.where("user_id = 0").count() / 5_000
     assert 0.25 < share < 0.35
+
+
+def test_more_rows_get_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(patterns, "TASK_ROWS", 100)
+    rows = spark.range(6400).selectExpr("id % 640 AS key", "id AS n", "timestamp_seconds(id) AS t")
+    nav = patterns.walk(rows, patterns.Keyed(key=("key",), time="t"), ["n"], lead=1, lag=1, later={"even": F.col("n") % 2 == 0})
+    tasks = [r["count"] for r in nav.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 6400 and max(tasks) < 400
