@@ -106,7 +106,11 @@ def mark_split(
 ) -> DataFrame:
     """Add ``_split`` (the key is spread) and ``_bucket`` (the row's time slice, 0 if not)."""
     hot = split_keys(df, key, order, time_value, target_rows, max_slices, n_rows)
-    hot = hot.select(*[F.col(k).alias(f"_sk{i}") for i, k in enumerate(key)], "_cuts", F.lit(True).alias("_split"))
+    # Steps of the binary search for a row's slice, from the largest that the key's cuts allow.
+    steps = F.filter(F.array(*(F.lit(1 << k) for k in reversed(range(20)))), lambda step: step <= F.size("_cuts"))
+    hot = hot.select(
+        *[F.col(k).alias(f"_sk{i}") for i, k in enumerate(key)], "_cuts", steps.alias("_steps"), F.lit(True).alias("_split")
+    )
     cond = None
     for i, k in enumerate(key):
         c = df[k].eqNullSafe(hot[f"_sk{i}"])
@@ -117,10 +121,10 @@ def mark_split(
     def past(cuts: Column, step: Column) -> Column:
         return F.when(F.get("_cuts", cuts + step - 1) < time_value, cuts + step).otherwise(cuts)
 
-    # The number of cuts before the row, by binary search.
-    steps = F.array(*(F.lit(1 << k) for k in reversed(range(20))))
-    bucket = F.when(F.col("_split"), F.aggregate(steps, F.lit(0), past)).otherwise(F.lit(0))
-    return out.withColumn("_bucket", bucket.cast("long")).drop(*[f"_sk{i}" for i in range(len(key))], "_cuts")
+    # The number of cuts before the row; it is never NULL, and saying so spares a filter that would search again.
+    before = F.coalesce(F.aggregate("_steps", F.lit(0), past), F.lit(0))
+    bucket = F.when(F.col("_split"), before).otherwise(F.lit(0))
+    return out.withColumn("_bucket", bucket.cast("long")).drop(*[f"_sk{i}" for i in range(len(key))], "_cuts", "_steps")
 
 
 def navigate(

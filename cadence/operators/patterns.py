@@ -30,14 +30,16 @@ from pyspark.sql import functions as F
 from cadence.functions.time import duration_us, micros
 from cadence.operators.navigate import mark_split, navigate
 
-# Keys with clearly more rows than this are spread over time slices of about
-# this many; others stay whole. Tune to what one task sorts comfortably.
-TARGET_ROWS = 250_000
-
 # Slices and whole keys are dealt over so many tasks that each gets about this
-# many rows at most. A row takes about 1 KB of a task's memory with its neighbours.
+# many rows. A row takes about 1 KB of a task's memory with its neighbours.
 TASK_ROWS = 250_000
 
+# Keys with clearly more rows than this are spread over time slices of about
+# this many; others stay whole. Slices are dealt by hash, so a task must have room
+# for many of them: of slices as large as a task, some tasks get several, and the
+# more slices there are, the more the fullest task gets.
+TARGET_ROWS = 25_000
+
 
 @dataclass(frozen=True)
 class Keyed:
@@ -74,11 +76,12 @@ def spread_navigate(
     or milliseconds). Keys below the split size form one bucket each, so they
     need no cross-bucket summary; big keys, a broadcast set of bounded size,
     are cut into slices of about equally many rows. The events are counted first:
-    if the session's shuffles have too few tasks for them, more are used.
+    if the session's shuffles have too few tasks for them, more are used. Unless one
+    task could hold all events, the number of tasks is fixed, as Spark would merge
+    small shuffle partitions by their compressed size, whatever memory their rows take.
     """
     n_rows = data.count()
     marked = mark_split(data, list(key), order, time_value, TARGET_ROWS, n_rows=n_rows)
-    tasks = -(-n_rows // TASK_ROWS)
     usual = int(data.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return navigate(
         marked,
@@ -87,7 +90,7 @@ def spread_navigate(
         bucket=F.col("_bucket"),
         fields=fields,
         split=F.col("_split"),
-        tasks=tasks if tasks > usual else None,
+        tasks=max(usual, -(-n_rows // TASK_ROWS)) if n_rows > TASK_ROWS else None,
         **nav,
     )
 

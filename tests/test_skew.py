@@ -57,3 +57,10 @@ def test_more_rows_get_more_tasks(spark, monkeypatch):
     nav = patterns.walk(rows, patterns.Keyed(key=("key",), time="t"), ["n"], lead=1, lag=1, later={"even": F.col("n") % 2 == 0})
     tasks = [r["count"] for r in nav.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(tasks) == 6400 and max(tasks) < 400
+
+
+def test_slices_of_a_large_key_are_dealt_evenly(spark):
+    rows = spark.range(2_000_000).selectExpr("id % 1 AS key", "id AS n", "timestamp_seconds(id) AS t")
+    nav = patterns.walk(rows, patterns.Keyed(key=("key",), time="t"), ["n"], lead=1)
+    tasks = [r["count"] for r in nav.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 2_000_000 and max(tasks) < 500_000
