@@ -31,7 +31,7 @@ from cadence.operators.lateness import high_mark
 from cadence.operators.outputs import write_text
 from cadence.operators.patterns import Keyed, gap_under, runs_closed_by, walk
 from cadence.operators.skipping import first_and_last_per_close, first_per_close
-from cadence.session import fresh_dir, work_root
+from cadence.session import fresh_dir, settled
 from cadence.sources.ticker import read_ticker, with_view
 
 THRESHOLD = 19
@@ -337,7 +337,7 @@ def abc_candidates(ticks: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     non-``b`` row, and the start is the row two before x. The ``b`` run
     around x, its island, spans from after the last earlier non-``b`` row
     to t; its candidates are the starts ``lo..hi`` that skip modes choose
-    from.
+    from. ``firsts`` has id and time of the rows s, s+1 and s+2.
     """
     b = flag(F.col("price") < threshold)
     data = ticks.withColumn("_b", b).withColumn("_c", flag(F.col("price") >= threshold))
@@ -353,6 +353,9 @@ def abc_candidates(ticks: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
         F.col("_b") & F.col("close").isNotNull() & F.coalesce(F.col("close._c"), F.lit(False)) & F.col("prev_2").isNotNull()
     )
     p = F.coalesce(F.col("open.pos"), F.lit(0)) + 1
+    firsts = F.array(
+        *(F.struct(F.col(f"{row}id").alias("id"), F.col(f"{row}rowtime").alias("rowtime")) for row in ("prev_2.", "prev_1.", ""))
+    )
     return cands.select(
         "symbol",
         (F.col("pos") - 2).alias("s"),
@@ -366,6 +369,7 @@ def abc_candidates(ticks: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
         (F.col("close.pos") - 1).alias("q"),
         F.greatest(F.lit(1), p - 2).alias("lo"),
         (F.col("close.pos") - 3).alias("hi"),
+        firsts.alias("firsts"),
     )
 
 
@@ -406,24 +410,32 @@ def abc_past_last_row(ticks: DataFrame) -> DataFrame:
     or when the island before it was not kept: along a stretch of islands
     that do not fit, kept and skipped alternate from the last island that
     fits. Two navigations over one row per island compute this exactly.
+    As lo' is at least q, an island is entered at its first, second or third
+    start, and those ticks are at hand in the row of its first candidate.
     """
-    # The candidates feed both the island chain and the final lookup; a
-    # reliable checkpoint in the shared checkpoint folder computes them once.
-    work_root(ticks.sparkSession)
-    c = abc_candidates(ticks).checkpoint(eager=True)
-    islands = c.where(F.col("s") == F.col("lo")).select("symbol", "x_pos", "x_time", "q", "lo", "hi")
+    # Each navigation reads the islands several times; a reliable checkpoint in
+    # the shared checkpoint folder computes them once.
+    c = abc_candidates(ticks)
+    islands = settled(c.where(F.col("s") == F.col("lo")).drop("s", "start_id", "start_time"))
     seq = Keyed(key=("symbol",), time="x_time", tiebreak=("x_pos",))
     nav1 = walk(islands, seq, ["q"], lag=1)
     fits = F.col("prev_1").isNull() | (F.greatest(F.col("lo"), F.col("prev_1.q") + 2) <= F.col("hi"))
-    step1 = nav1.select("symbol", "x_pos", "x_time", "q", "lo", "hi", F.col("prev_1.q").alias("prev_q"), fits.alias("fits"))
+    step1 = nav1.withColumns({"prev_q": F.col("prev_1.q"), "fits": fits}).drop("pos", "prev_1")
     nav2 = walk(step1, seq, ["q"], earlier={"anchor": F.col("fits")})
     k = F.when(F.col("fits"), F.lit(0)).otherwise(F.col("pos") - F.col("anchor.pos"))
     prev_k = F.col("pos") - 1 - F.col("anchor.pos")
     prev_kept = F.col("prev_q").isNotNull() & (F.pmod(prev_k, F.lit(2)) == 0)
     entry = F.when(F.col("fits") & prev_kept, F.greatest(F.col("lo"), F.col("prev_q") + 2)).otherwise(F.col("lo"))
-    kept = nav2.where(F.pmod(k, F.lit(2)) == 0).select(F.col("symbol").alias("_sym"), entry.alias("_s"))
-    joined = c.join(kept, c["symbol"].eqNullSafe(kept["_sym"]) & (c["s"] == kept["_s"]), "inner")
-    return joined.select(*ABC_COLUMNS)
+    kept = nav2.where(F.pmod(k, F.lit(2)) == 0).withColumn("later", (entry - F.col("lo")).cast("int"))
+    start = F.get("firsts", F.col("later"))
+    return kept.select(
+        "symbol",
+        start["id"].alias("start_id"),
+        start["rowtime"].alias("start_time"),
+        (F.col("n_b") - F.col("later")).alias("n_b"),
+        "c_id",
+        "end_time",
+    )
 
 
 def abc_next_row_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,10 +1,13 @@
 """One account holding a third of all rows: only it is spread over buckets, results stay exact."""
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 import cadence.operators.patterns as patterns
 from cadence.operators.navigate import mark_split, split_keys
 from cadence.plans import logins as L
+from cadence.plans.prices import abc_past_last_row
 from cadence.sources.synthetic import synthetic_logins
 from oracle import diff, duck_rows, spark_rows
 
@@ -64,3 +67,17 @@ def test_slices_of_a_large_key_are_dealt_evenly(spark):
     nav = patterns.walk(rows, patterns.Keyed(key=("key",), time="t"), ["n"], lead=1)
     tasks = [r["count"] for r in nav.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(tasks) == 2_000_000 and max(tasks) < 500_000
+
+
+def test_past_last_row_stores_runs_not_ticks(spark):
+    def stored():
+        folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+        return sum(f.stat().st_size for f in folder.rglob("part-*"))
+
+    ticks = spark.range(20_003).selectExpr(
+        "id", "'A' AS symbol", "IF(id BETWEEN 2 AND 20001, 10, 20) AS price", "timestamp_seconds(id) AS rowtime"
+    )
+    before = stored()
+    matches = abc_past_last_row(ticks).select("start_id", "n_b", "c_id").collect()
+    assert [tuple(r) for r in matches] == [(0, 20_000, 20_002)]
+    assert stored() - before < 100_000
